@@ -1,0 +1,18 @@
+"""DuckDB SQL stating what each backfill, ingest and serving job returns.
+
+Each ``sql/<job>.sql`` file reads the tables as views named after them.  The
+statements are deliberately naive (every post copied into its ten windows,
+containment checked against every other match) so that they check the
+Spark plans rather than restate them.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def reference_sql() -> dict[str, str]:
+    """Job name -> SQL text."""
+    folder = resources.files("trendstream.plans") / "sql"
+    return {entry.name[:-4]: entry.read_text(encoding="utf-8")
+            for entry in folder.iterdir() if entry.name.endswith(".sql")}
