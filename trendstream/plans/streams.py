@@ -20,7 +20,9 @@ from trendstream.functions.time import event_time
 from trendstream.operators.geo import country_udf, gazetteer_rows
 from trendstream.session import new_run_dir
 from trendstream.sources.tables import read_table as read_source
-from trendstream.sources.topic import counted_fields, parse_posts, stored_topic_stream
+from trendstream.operators.replay import replay_window_counts
+from trendstream.sources.topic import (counted_fields, parse_posts, stored_topic_stream,
+                                       stored_topic_table)
 from trendstream.streaming import aggregates
 from trendstream.streaming.processor import Processor, enriched_posts, run_to_end, start
 from trendstream.streaming.sinks import (AppendTable, MergeTable, OverwriteTable, read_merged,
@@ -213,3 +215,12 @@ def stream_restart_resume(spark: SparkSession, data_dir: str) -> DataFrame:
         plan = aggregates.hashtag_counts(counted_fields(topic_stream(spark, data_dir)))
         run_to_end(plan, sink, checkpoint, "append", "hashtag_counts_restart")
     return read_table(spark, f"{run}/table", _schema(WINDOW_COUNT_DDL + ", hashtag STRING"))
+
+
+def late_replay_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sliding totals an in-order replay lets through, one micro-batch per broker minute:
+    ``window_start, window_end, num``."""
+    records = stored_topic_table(read_source(spark, data_dir, "topic_records"))
+    events = counted_fields(records, keep=("timestamp",)).select(
+        "sec", F.unix_seconds("timestamp").alias("broker_sec"))
+    return replay_window_counts(events)
