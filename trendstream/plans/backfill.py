@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from trendstream.functions.text import DEFAULT_KEYWORD, mentions_keyword
 from trendstream.operators import counts
+from trendstream.operators.heavy_hitters import window_heavy_hitters
 from trendstream.operators.ranking import top_k_per_group
 from trendstream.operators.windows import bucket_counts
 from trendstream.sources.tables import post_hashtags, post_locations, post_times, read_table
@@ -100,3 +101,11 @@ def top_countries_per_window(spark: SparkSession, data_dir: str, k: int = 20) ->
     ranked = top_k_per_group(per_window, ["window_start"],
                              [F.desc("num"), F.asc("country")], k)
     return ranked.select("window_start", "window_end", "rank", "country", "num")
+
+
+def approx_top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Heavy-hitter hashtags of every sliding window from bounded-memory summaries:
+    ``window_start, hashtag, est``; every tag with at least 1% of a window's
+    occurrences, none under 0.9%, each estimate at most 0.1% of them too high."""
+    occurrences = counts.hashtag_occurrences(post_hashtags(_posts(spark, data_dir)))
+    return window_heavy_hitters(occurrences)
