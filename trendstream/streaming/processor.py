@@ -47,11 +47,13 @@ def enriched_posts(records: DataFrame, gazetteer: DataFrame) -> DataFrame:
     return counted_fields(records).withColumn("country", resolve(F.col("location")))
 
 
-def start(df: DataFrame, sink: Callable, checkpoint: str, output_mode: str, name: str,
+def start(df: DataFrame, sink: Callable, checkpoint: str, output_mode: str, name: str | None,
           trigger: dict | None = None) -> StreamingQuery:
     """Start ``df`` into a ``foreachBatch`` sink with a stable name and checkpoint."""
     writer = (df.writeStream.foreachBatch(sink).outputMode(output_mode)
-              .option("checkpointLocation", checkpoint).queryName(name))
+              .option("checkpointLocation", checkpoint))
+    if name:
+        writer = writer.queryName(name)
     writer = writer.trigger(**(trigger or {"processingTime": UPDATE_PERIOD}))
     return writer.start()
 
