@@ -206,3 +206,47 @@ def refresh_minute_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return (minutes.join(per_minute, BUCKET)
             .select("refresh_id", F.timestamp_seconds(BUCKET).alias("time"),
                     F.col(PARTIAL).alias("value")))
+
+
+DASHBOARD_DDL = ("refresh_id BIGINT, panel STRING, time TIMESTAMP, rank INT, label STRING, "
+                 "value BIGINT")
+
+
+def dashboard_refresh_panels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every logged dashboard refresh answered with its panel's rows:
+    ``refresh_id, panel, time, rank, label, value``.
+
+    ``per_minute`` refreshes get the minute counts of their own viewed range
+    (``time`` is the minute, no rank or label).  The snapshot panels show
+    the feed's latest closed window, as the service's result tables hold it:
+    ``total`` one row (``time`` is the query time), the rankings one row per
+    country or hashtag with its rank.  Each panel's answer is computed once
+    and joined to that panel's refreshes by panel name.
+    """
+    refreshes = read_table(spark, data_dir, "panel_refreshes").select("refresh_id", "panel")
+    series = refresh_minute_series(spark, data_dir).select(
+        "refresh_id", F.lit("per_minute").alias("panel"), "time",
+        F.lit(None).cast("int").alias("rank"), F.lit(None).cast("string").alias("label"),
+        F.col("value").cast("long").alias("value"))
+    total = panel_total(spark, data_dir).select(
+        F.lit("total").alias("panel"), "time", F.lit(None).cast("int").alias("rank"),
+        F.lit(None).cast("string").alias("label"), "value")
+    countries = panel_top_countries(spark, data_dir)
+    answers = [
+        total,
+        countries.select(F.lit("top_countries").alias("panel"),
+                         F.lit(None).cast("timestamp").alias("time"), "rank",
+                         F.col("value").alias("label"), F.col("metric").alias("value")),
+        panel_hashtags(spark, data_dir).select(
+            F.lit("hashtags").alias("panel"), "time", "rank", F.col("value").alias("label"),
+            F.col("metric").alias("value")),
+        panel_country_hashtags(spark, data_dir).select(
+            F.lit("country_hashtags").alias("panel"), "time", "rank",
+            F.col("value").alias("label"), F.col("metric").alias("value")),
+    ]
+    snapshot = answers[0]
+    for a in answers[1:]:
+        snapshot = snapshot.unionByName(a)
+    answered = refreshes.join(snapshot, "panel").select(*[c.split()[0] for c in
+                                                           DASHBOARD_DDL.split(", ")])
+    return answered.unionByName(series)
