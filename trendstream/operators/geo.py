@@ -124,7 +124,10 @@ def attach_country(df: DataFrame, gazetteer: DataFrame, location: str = "locatio
     source = df if locations is None else locations
     distinct_locs = source.select(F.col(location).alias("_loc")).distinct()
     best = _best_matches(distinct_locs, gazetteer)
-    joined = df.join(best, df[location] == best["_loc"], "left")
+    # Null-safe equality: a plain key would let the optimizer infer a not-NULL
+    # filter on the resolved side and push it into that side's scan, which
+    # stops the shuffle shared with ``df`` from being reused.
+    joined = df.join(best, df[location].eqNullSafe(best["_loc"]), "left")
     return (joined
             .withColumn(country, F.coalesce(F.col("_country"), F.lit(UNKNOWN)))
             .drop("_loc", "_country"))
