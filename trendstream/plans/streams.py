@@ -25,8 +25,9 @@ from trendstream.sources.topic import (counted_fields, parse_posts, stored_topic
                                        stored_topic_table)
 from trendstream.streaming import aggregates
 from trendstream.streaming.processor import Processor, enriched_posts, run_to_end, start
-from trendstream.streaming.sinks import (AppendTable, MergeTable, OverwriteTable, read_merged,
-                                         read_row_log, read_table)
+from trendstream.sources.topic import quarantine_reason
+from trendstream.streaming.sinks import (AppendTable, MergeTable, OverwriteTable, QuarantineSplit,
+                                         read_merged, read_row_log, read_table)
 
 TRACKED_COUNTRY = "Ukraine"
 
@@ -224,3 +225,26 @@ def late_replay_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     events = counted_fields(records, keep=("timestamp",)).select(
         "sec", F.unix_seconds("timestamp").alias("broker_sec"))
     return replay_window_counts(events)
+
+
+QUARANTINE_DDL = "partition INT, offset BIGINT, value STRING, reason STRING"
+PARSED_DDL = ("partition INT, offset BIGINT, id BIGINT, created_at BIGINT, text STRING, "
+              "user_id BIGINT, location STRING, hashtags ARRAY<STRING>, corrupt BOOLEAN")
+
+
+def quarantine_stream(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Split the status topic into a quarantine table (with reasons) and parsed posts.
+
+    Returns both tables read back after the run: ``(quarantined, parsed)``.
+    """
+    run = new_run_dir(spark, "quarantine")
+    sink = QuarantineSplit(f"{run}/quarantine", f"{run}/parsed", quarantine_reason, parse_posts,
+                           row_log=f"{run}/row_log")
+    run_to_end(topic_stream(spark, data_dir), sink, f"{run}/checkpoint", "append", "quarantine")
+    return (read_table(spark, f"{run}/quarantine", _schema(QUARANTINE_DDL)),
+            read_table(spark, f"{run}/parsed", _schema(PARSED_DDL)))
+
+
+def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantine table of the streamed split: ``partition, offset, value, reason``."""
+    return quarantine_stream(spark, data_dir)[0]
