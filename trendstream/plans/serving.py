@@ -25,7 +25,7 @@ from trendstream.operators.latest import (ChosenWindow, bucket_summary, choose_w
                                           created_at_between)
 from trendstream.operators.ranking import rank_all, top_k
 from trendstream.operators.windows import BUCKET, MINUTE_SECONDS, PARTIAL, bucket_counts
-from trendstream.sources.tables import post_hashtags, post_locations, post_times, read_table
+from trendstream.sources.tables import post_hashtags, post_times, read_table
 
 TRACKED_COUNTRY = "Ukraine"
 TOP_COUNTRIES = 20
