@@ -1,4 +1,4 @@
-"""Running a job's reference SQL in DuckDB and comparing rows with Spark's."""
+"""Running a job's expected-result SQL in DuckDB and comparing rows with Spark's."""
 
 from __future__ import annotations
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     """Job name -> SQL text."""
     folder = resources.files("trendstream.plans") / "sql"
     return {entry.name[:-4]: entry.read_text(encoding="utf-8")

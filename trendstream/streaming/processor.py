@@ -83,7 +83,7 @@ class Processor:
     def plans(self) -> dict[str, DataFrame]:
         posts = enriched_posts(self.records, self.gazetteer)
         return {
-            "total_tweet_count": aggregates.total_count(posts),
+            "total_tweet_count": aggregates.total_count(posts, keep_bounds=True),
             "tweet_counts_per_minute": aggregates.minute_counts(posts),
             "hashtag_counts": aggregates.hashtag_counts(posts),
             "nationality_counts": aggregates.country_counts(posts),
