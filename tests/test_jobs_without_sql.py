@@ -67,3 +67,15 @@ def test_dashboard_answers_are_the_panels(spark):
     n = refreshes.filter(F.col("panel") == "top_countries").count()
     assert answers.filter(F.col("panel") == "top_countries").count() == \
         n * serving.panel_top_countries(spark, d).count()
+
+
+def test_dry_run_prints_instead_of_writing(spark, tmp_path, capfd):
+    from trendstream.plans.streams import topic_stream
+    from trendstream.streaming.processor import Processor
+    d = data_dir("sf0.001")
+    processor = Processor(spark, topic_stream(spark, d), read_table(spark, d, "gazetteer"),
+                          str(tmp_path / "tables"), str(tmp_path / "checkpoints"), dry_run=True)
+    processor.run_until_caught_up()
+    assert not (tmp_path / "tables").exists()
+    preview = streams.console_preview(spark, d)
+    assert preview.count() >= 1

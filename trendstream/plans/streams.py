@@ -24,7 +24,8 @@ from trendstream.operators.replay import replay_window_counts
 from trendstream.sources.topic import (counted_fields, parse_posts, stored_topic_stream,
                                        stored_topic_table)
 from trendstream.streaming import aggregates
-from trendstream.streaming.processor import Processor, enriched_posts, run_to_end, start
+from trendstream.streaming.processor import (Processor, console, enriched_posts, run_to_end,
+                                             start)
 from trendstream.sources.topic import quarantine_reason
 from trendstream.streaming.sinks import (AppendTable, MergeTable, OverwriteTable, QuarantineSplit,
                                          read_merged, read_row_log, read_table)
@@ -177,10 +178,8 @@ def console_preview(spark: SparkSession, data_dir: str, rows_per_batch: int = 20
     """
     run = new_run_dir(spark, "console_preview")
     plan = aggregates.minute_counts(counted_fields(topic_stream(spark, data_dir)))
-    query = (plan.writeStream.format("console").outputMode("complete")
-             .option("truncate", "false").option("numRows", str(rows_per_batch))
-             .option("checkpointLocation", f"{run}/checkpoint").queryName("console_preview")
-             .trigger(availableNow=True).start())
+    query = console(plan, f"{run}/checkpoint", "complete", "console_preview",
+                    {"availableNow": True}, rows_per_batch)
     query.awaitTermination()
     progress = [(p["batchId"], p["numInputRows"]) for p in query.recentProgress]
     return spark.createDataFrame(progress, "batch_id BIGINT, input_rows BIGINT")

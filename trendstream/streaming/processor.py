@@ -58,6 +58,17 @@ def start(df: DataFrame, sink: Callable, checkpoint: str, output_mode: str, name
     return writer.start()
 
 
+def console(df: DataFrame, checkpoint: str, output_mode: str, name: str | None,
+            trigger: dict | None = None, rows_per_batch: int = 20) -> StreamingQuery:
+    """Print each micro-batch of ``df`` to standard output, untruncated (a dry run)."""
+    writer = (df.writeStream.format("console").outputMode(output_mode)
+              .option("truncate", "false").option("numRows", str(rows_per_batch))
+              .option("checkpointLocation", checkpoint))
+    if name:
+        writer = writer.queryName(name)
+    return writer.trigger(**(trigger or {"processingTime": UPDATE_PERIOD})).start()
+
+
 def run_to_end(df: DataFrame, sink: Callable, checkpoint: str, output_mode: str,
                name: str) -> StreamingQuery:
     """Process all input available now (and the watermark's final batch), then stop."""
@@ -78,6 +89,7 @@ class Processor:
     country: str = "Ukraine"
     sink_factory: Callable[[str, str], Callable] | None = None
     row_log: str | None = None
+    dry_run: bool = False         # print every batch to standard output instead of writing
     queries: dict[str, StreamingQuery] = field(default_factory=dict)
 
     def plans(self) -> dict[str, DataFrame]:
@@ -106,8 +118,11 @@ class Processor:
     def start_all(self, trigger: dict | None = None) -> dict[str, StreamingQuery]:
         for table, plan in self.plans().items():
             checkpoint = f"{self.checkpoints_root.rstrip('/')}/{table}"
-            self.queries[table] = start(plan, self._sink(table), checkpoint, TABLES[table],
-                                        table, trigger)
+            if self.dry_run:
+                self.queries[table] = console(plan, checkpoint, TABLES[table], table, trigger)
+            else:
+                self.queries[table] = start(plan, self._sink(table), checkpoint, TABLES[table],
+                                            table, trigger)
         return self.queries
 
     def run(self) -> None:
