@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendstream.functions.text import tokens
-from trendstream.session import BROADCAST_MAX_ROWS, broadcast_if_small
+from trendstream.session import BROADCAST_MAX_ROWS
 
 UNKNOWN = "Unknown"
 COUNTRY_KIND = "country"
@@ -71,8 +71,9 @@ def _best_matches(distinct_locs: DataFrame, gazetteer: DataFrame,
     shuffle from being reused.
     """
     entries = _gazetteer_entries(gazetteer)
-    max_tokens = entries.agg(F.max("n_tokens")).first()[0] or 0
-    if max_tokens == 0:
+    # One small job gives both the longest name and the size check for the broadcast.
+    rows, max_tokens = entries.agg(F.count(F.lit(1)), F.max("n_tokens")).first()
+    if not max_tokens:
         return distinct_locs.select("_loc", F.lit(None).cast("string").alias("_country")) \
             .filter(F.lit(False))
     grams = (distinct_locs
@@ -81,7 +82,7 @@ def _best_matches(distinct_locs: DataFrame, gazetteer: DataFrame,
              .select("_loc", F.col("g.start").alias("_s"),
                      (F.col("g.start") + F.col("g.len")).alias("_e"),
                      F.col("g.gram").alias("_gram")))
-    lookup = broadcast_if_small(entries, broadcast_max_rows)
+    lookup = F.broadcast(entries) if rows <= broadcast_max_rows else entries
     matches = grams.join(lookup, grams["_gram"] == lookup["name"], "inner")
 
     by_start = Window.partitionBy("_loc").orderBy("_s").rangeBetween(Window.unboundedPreceding, -1)
