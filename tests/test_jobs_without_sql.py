@@ -55,18 +55,56 @@ def test_row_log_matches_rows_written(spark):
     assert per_table["total_tweet_count"] == streams.stream_total_count(spark, d).count()
 
 
-def test_dashboard_answers_are_the_panels(spark):
+def _floor60(x):
+    return x - x % 60
+
+
+def test_dashboard_answers_match_a_brute_force_replay(spark):
     d = data_dir(ODD)
     answers = serving.dashboard_refresh_panels(spark, d)
-    refreshes = read_table(spark, d, "panel_refreshes")
     per_minute = answers.filter(F.col("panel") == "per_minute").select("refresh_id", "time", "value")
     _same(per_minute, serving.refresh_minute_series(spark, d))
-    n = refreshes.filter(F.col("panel") == "hashtags").count()
-    hashtags = answers.filter(F.col("panel") == "hashtags").select("rank", "label", "value")
-    assert hashtags.count() == n * serving.panel_hashtags(spark, d).count()
-    n = refreshes.filter(F.col("panel") == "top_countries").count()
-    assert answers.filter(F.col("panel") == "top_countries").count() == \
-        n * serving.panel_top_countries(spark, d).count()
+
+    posts = [(int(r.c / 1000) if r.c is not None else None, r.tags)
+             for r in read_table(spark, d, "posts").select(
+                 F.col("CreatedAt").alias("c"),
+                 F.transform("HashtagEntities", lambda e: e.Text).alias("tags")).collect()]
+    posts = [(s, t) for s, t in posts if s is not None]
+    refreshes = read_table(spark, d, "panel_refreshes").collect()
+
+    def chosen(t, qualifies):
+        seen = [s for s, _ in posts if s <= t]
+        if not seen:
+            return None
+        e0 = _floor60(max(seen) - 600)
+        before = [s for s, tags in posts if s < e0 and qualifies(tags)]
+        if not before:
+            return None
+        end = min(e0, _floor60(max(before)) + 600)
+        return end - 600, end
+
+    expected, got = {}, {}
+    for r in refreshes:
+        t = int(r.issued_at.timestamp())
+        if r.panel == "total":
+            w = chosen(t, lambda tags: True)
+            if w:
+                expected[(r.refresh_id, 1)] = (None, sum(1 for s, _ in posts if w[0] <= s < w[1]))
+        if r.panel == "hashtags":
+            w = chosen(t, lambda tags: bool(tags))
+            if w:
+                counts = {}
+                for s, tags in posts:
+                    if w[0] <= s < w[1]:
+                        for tag in tags or []:
+                            counts[tag] = counts.get(tag, 0) + 1
+                order = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0] is None,
+                                                               (kv[0] or "").encode()))
+                for rank, (tag, n) in enumerate(order, start=1):
+                    expected[(r.refresh_id, rank)] = (tag, n)
+    for row in answers.filter(F.col("panel").isin("total", "hashtags")).collect():
+        got[(row.refresh_id, row["rank"] or 1)] = (row.label, row.value)
+    assert got == expected
 
 
 def test_dry_run_prints_instead_of_writing(spark, tmp_path, capfd):

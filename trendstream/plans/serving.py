@@ -14,18 +14,21 @@ from __future__ import annotations
 import datetime as dt
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trendstream.functions.entities import explode_hashtags
 from trendstream.functions.time import floor_to
+from trendstream.operators import counts as backfill_counts
+from trendstream.operators.asof import as_of_max
 from trendstream.operators.geo import attach_country
 from trendstream.operators.latest import (ChosenWindow, bucket_summary, choose_window,
                                           created_at_between)
-from trendstream.operators.ranking import rank_all, top_k
-from trendstream.operators.windows import BUCKET, MINUTE_SECONDS, PARTIAL, bucket_counts
-from trendstream.sources.tables import post_hashtags, post_times, read_table
+from trendstream.operators.ranking import rank_all, top_k, top_k_per_group
+from trendstream.operators.windows import (BUCKET, MINUTE_SECONDS, PARTIAL, WINDOW_SECONDS,
+                                           bucket_counts)
+from trendstream.sources.tables import post_hashtags, post_locations, post_times, read_table
 
 TRACKED_COUNTRY = "Ukraine"
 TOP_COUNTRIES = 20
@@ -208,45 +211,113 @@ def refresh_minute_series(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.col(PARTIAL).alias("value")))
 
 
-DASHBOARD_DDL = ("refresh_id BIGINT, panel STRING, time TIMESTAMP, rank INT, label STRING, "
-                 "value BIGINT")
+DASHBOARD_COLUMNS = ["refresh_id", "panel", "time", "rank", "label", "value", "window_start",
+                     "window_end"]
 
 
-def dashboard_refresh_panels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every logged dashboard refresh answered with its panel's rows:
-    ``refresh_id, panel, time, rank, label, value``.
+def _chosen_windows(refreshes: DataFrame, seconds: DataFrame) -> DataFrame:
+    """The latest closed window each refresh sees: ``refresh_id, start, end`` (epoch seconds).
 
-    ``per_minute`` refreshes get the minute counts of their own viewed range
-    (``time`` is the minute, no rank or label).  The snapshot panels show
-    the feed's latest closed window, as the service's result tables hold it:
-    ``total`` one row (``time`` is the query time), the rankings one row per
-    country or hashtag with its rank.  Each panel's answer is computed once
-    and joined to that panel's refreshes by panel name.
+    ``refreshes`` has ``refresh_id, t`` (issue time, epoch seconds); ``seconds``
+    one row per event second with posts, ``sec, qualifies``.  As of time t the
+    watermark is the latest event second at or before t minus the delay; the
+    window is the latest closed one holding a qualifying second.
     """
-    refreshes = read_table(spark, data_dir, "panel_refreshes").select("refresh_id", "panel")
+    latest = as_of_max(refreshes, "refresh_id", "t", seconds, "sec", "sec") \
+        .filter(F.col("as_of_max").isNotNull())
+    with_e0 = latest.select("refresh_id",
+                            floor_to(F.col("as_of_max") - WINDOW_SECONDS, 60).alias("_e0"))
+    before = as_of_max(with_e0, "refresh_id", "_e0", seconds.filter("qualifies"), "sec", "sec",
+                       strict=True).filter(F.col("as_of_max").isNotNull())
+    end = F.least(F.col("_e0"), floor_to(F.col("as_of_max"), 60) + WINDOW_SECONDS)
+    return (with_e0.join(before, "refresh_id")
+            .select("refresh_id", (end - WINDOW_SECONDS).alias("start"), end.alias("end")))
+
+
+def _event_seconds(events: DataFrame, qualifies) -> DataFrame:
+    return (events.filter(F.col("sec").isNotNull()).groupBy("sec")
+            .agg(F.coalesce(F.max(qualifies), F.lit(False)).alias("qualifies")))
+
+
+def _answer(chosen: DataFrame, refreshes: DataFrame, panel: str, per_window: DataFrame) -> DataFrame:
+    """Join each refresh's chosen window with that window's rows
+    (``_start`` seconds, ``rank, label, value``)."""
+    return (chosen.join(refreshes, "refresh_id")
+            .join(per_window, F.col("start") == F.col("_start"))
+            .select("refresh_id", F.lit(panel).alias("panel"), F.col("issued_at").alias("time"),
+                    F.col("rank").cast("int"), F.col("label").cast("string"),
+                    F.col("value").cast("long"), F.timestamp_seconds("start").alias("window_start"),
+                    F.timestamp_seconds("end").alias("window_end")))
+
+
+def _ranked_per_window(counts: DataFrame, key: str, chosen: DataFrame, k: int | None) -> DataFrame:
+    """Per chosen window, its keys ranked by count (ties by key, NULL last)."""
+    starts = chosen.select(F.col("start").alias("_start")).distinct()
+    window_counts = counts.select(F.unix_seconds("window_start").alias("_start"),
+                                  F.col(key).alias("label"), F.col("num").alias("value"))
+    wanted = window_counts.join(starts, "_start", "left_semi")
+    order = [F.desc("value"), F.asc_nulls_last("label")]
+    if k:
+        return top_k_per_group(wanted, ["_start"], order, k)
+    return wanted.withColumn("rank", F.row_number().over(
+        Window.partitionBy("_start").orderBy(*order)))
+
+
+def dashboard_refresh_panels(spark: SparkSession, data_dir: str,
+                             country: str = TRACKED_COUNTRY) -> DataFrame:
+    """Every logged dashboard refresh answered with the rows its panel showed at its issue time:
+    ``refresh_id, panel, time, rank, label, value, window_start, window_end``.
+
+    A snapshot panel shows the latest window closed as of ``issued_at`` (the
+    watermark being the latest event time up to then, minus 10 minutes):
+    ``total`` one row, ``top_countries`` the top 20, ``hashtags`` and
+    ``country_hashtags`` every tag ranked; ``time`` is the issue time.  A
+    ``per_minute`` refresh gets the minute counts of its own range (``time`` is
+    the minute).  Each refresh's window comes from as-of maxima over
+    per-second summaries, and rankings are computed only for windows that
+    some refresh shows.
+    """
+    posts = _posts(spark, data_dir)
+    gazetteer = read_table(spark, data_dir, "gazetteer")
+    log = read_table(spark, data_dir, "panel_refreshes").select(
+        "refresh_id", "panel", "issued_at", F.unix_seconds("issued_at").alias("t"))
+    tagged = post_hashtags(posts)
+    any_post = _event_seconds(tagged, F.lit(True))
+    with_tag = _event_seconds(tagged, F.size("hashtags") > 0)
+    per_location = (tagged.filter(F.col("sec").isNotNull())
+                    .groupBy("location", "sec")
+                    .agg(F.coalesce(F.max(F.size("hashtags") > 0), F.lit(False)).alias("qualifies")))
+    ukraine = (attach_country(per_location, gazetteer, locations=per_location)
+               .filter(F.col("country") == country)
+               .groupBy("sec").agg(F.max("qualifies").alias("qualifies")))
+
+    def chosen_for(panel: str, seconds: DataFrame) -> DataFrame:
+        return _chosen_windows(log.filter(F.col("panel") == panel).select("refresh_id", "t"),
+                               seconds)
+
+    totals = backfill_counts.total_counts(post_times(posts)).select(
+        F.unix_seconds("window_start").alias("_start"), F.lit(None).alias("rank"),
+        F.lit(None).alias("label"), F.col("num").alias("value"))
+    answers = [_answer(chosen_for("total", any_post), log, "total", totals)]
+    chosen = chosen_for("top_countries", any_post)
+    countries = backfill_counts.country_counts(post_locations(posts), gazetteer)
+    answers.append(_answer(chosen, log, "top_countries",
+                           _ranked_per_window(countries, "country", chosen, TOP_COUNTRIES)))
+    chosen = chosen_for("hashtags", with_tag)
+    answers.append(_answer(chosen, log, "hashtags",
+                           _ranked_per_window(backfill_counts.hashtag_counts(tagged), "hashtag",
+                                              chosen, None)))
+    chosen = chosen_for("country_hashtags", ukraine)
+    answers.append(_answer(chosen, log, "country_hashtags",
+                           _ranked_per_window(backfill_counts.country_hashtag_counts(
+                               tagged, gazetteer, country), "hashtag", chosen, None)))
     series = refresh_minute_series(spark, data_dir).select(
         "refresh_id", F.lit("per_minute").alias("panel"), "time",
         F.lit(None).cast("int").alias("rank"), F.lit(None).cast("string").alias("label"),
-        F.col("value").cast("long").alias("value"))
-    total = panel_total(spark, data_dir).select(
-        F.lit("total").alias("panel"), "time", F.lit(None).cast("int").alias("rank"),
-        F.lit(None).cast("string").alias("label"), "value")
-    countries = panel_top_countries(spark, data_dir)
-    answers = [
-        total,
-        countries.select(F.lit("top_countries").alias("panel"),
-                         F.lit(None).cast("timestamp").alias("time"), "rank",
-                         F.col("value").alias("label"), F.col("metric").alias("value")),
-        panel_hashtags(spark, data_dir).select(
-            F.lit("hashtags").alias("panel"), "time", "rank", F.col("value").alias("label"),
-            F.col("metric").alias("value")),
-        panel_country_hashtags(spark, data_dir).select(
-            F.lit("country_hashtags").alias("panel"), "time", "rank",
-            F.col("value").alias("label"), F.col("metric").alias("value")),
-    ]
-    snapshot = answers[0]
-    for a in answers[1:]:
-        snapshot = snapshot.unionByName(a)
-    answered = refreshes.join(snapshot, "panel").select(*[c.split()[0] for c in
-                                                           DASHBOARD_DDL.split(", ")])
-    return answered.unionByName(series)
+        F.col("value").cast("long").alias("value"),
+        F.lit(None).cast("timestamp").alias("window_start"),
+        F.lit(None).cast("timestamp").alias("window_end"))
+    out = series
+    for a in answers:
+        out = out.unionByName(a)
+    return out.select(*DASHBOARD_COLUMNS)
