@@ -7,6 +7,8 @@ locations (country resolution).
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,5 +33,15 @@ def mentions_keyword(text: str | Column, keyword: str = DEFAULT_KEYWORD) -> Colu
 
     '#UKRAINE' and "Ukraine's" match 'ukraine'; 'Ukrainian' does not.  NULL text
     gives false, so a filter on it drops the row.
+
+    A plain substring test runs first and rejects most texts cheaply; the token
+    test is then one regular-expression scan (the keyword not touching another
+    letter or digit) rather than splitting the whole text into tokens.
     """
-    return F.coalesce(F.array_contains(tokens(text), F.lit(keyword.lower())), F.lit(False))
+    word = keyword.lower()
+    lowered = F.lower(_col(text))
+    if word and all(ch.isalnum() for ch in word):
+        whole = lowered.rlike(r"(?<![\p{L}\p{N}])" + re.escape(word) + r"(?![\p{L}\p{N}])")
+    else:
+        whole = F.array_contains(tokens(text), F.lit(word))
+    return F.coalesce(lowered.contains(word) & whole, F.lit(False))

@@ -22,8 +22,7 @@ A tag is reported when ``est >= support * N``.
 
 from __future__ import annotations
 
-from collections import OrderedDict
-
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,11 +36,17 @@ SALTS = 64
 SUMMARY_DDL = "key BIGINT, hashtag STRING, cnt BIGINT"
 
 
-def _reduce(counts: dict, k: int) -> dict:
-    if len(counts) <= k:
-        return counts
-    cut = sorted(counts.values(), reverse=True)[k]
-    return {h: c - cut for h, c in counts.items() if c > cut}
+def _reduce_frame(summary: pd.DataFrame, k: int) -> pd.DataFrame:
+    """Cut every key's summary in ``summary`` (``key, hashtag, cnt``) to at most k counters."""
+    sizes = summary.groupby("key", sort=False)["cnt"].transform("size")
+    over = summary[sizes > k]
+    if over.empty:
+        return summary
+    over = over.sort_values(["key", "cnt"], ascending=[True, False])
+    position = over.groupby("key", sort=False).cumcount()
+    cut = over[position == k].set_index("key")["cnt"]
+    over = over.assign(cnt=over["cnt"] - over["key"].map(cut))
+    return pd.concat([summary[sizes <= k], over[over["cnt"] > 0]], ignore_index=True)
 
 
 def merge_summaries(frame: pd.DataFrame, k: int = COUNTERS) -> pd.DataFrame:
@@ -59,26 +64,22 @@ def merge_summaries(frame: pd.DataFrame, k: int = COUNTERS) -> pd.DataFrame:
 
 def _partition_summaries(k: int, max_open_buckets: int):
     def summarize(batches):
-        open_buckets: OrderedDict[int, dict] = OrderedDict()
-
-        def flush(bucket):
-            counts = open_buckets.pop(bucket)
-            return pd.DataFrame({"key": bucket, "hashtag": list(counts.keys()),
-                                 "cnt": list(counts.values())},
-                                columns=["key", "hashtag", "cnt"]).astype({"cnt": "int64"})
-
+        state = pd.DataFrame({"key": pd.Series(dtype="int64"),
+                              "hashtag": pd.Series(dtype=object),
+                              "cnt": pd.Series(dtype="int64")})
         for batch in batches:
-            for (bucket, tag), n in batch.groupby(["key", "hashtag"], sort=False).size().items():
-                counts = open_buckets.get(bucket)
-                if counts is None:
-                    if len(open_buckets) >= max_open_buckets:
-                        yield flush(next(iter(open_buckets)))
-                    counts = open_buckets[bucket] = {}
-                counts[tag] = counts.get(tag, 0) + int(n)
-            for bucket in list(open_buckets):
-                open_buckets[bucket] = _reduce(open_buckets[bucket], k)
-        for bucket in list(open_buckets):
-            yield flush(bucket)
+            counts = batch.groupby(["key", "hashtag"], sort=False).size().rename("cnt").reset_index()
+            state = (pd.concat([state, counts], ignore_index=True)
+                     .groupby(["key", "hashtag"], sort=False, as_index=False)["cnt"].sum())
+            state = _reduce_frame(state, k)
+            keys = state["key"].unique()
+            if len(keys) > max_open_buckets:
+                # Flush the oldest buckets; a bucket seen again later starts a new summary.
+                done = state["key"].isin(np.sort(keys)[: len(keys) - max_open_buckets])
+                yield state[done]
+                state = state[~done]
+        if len(state):
+            yield state
     return summarize
 
 

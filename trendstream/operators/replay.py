@@ -9,12 +9,13 @@ ending at or before the final watermark have been emitted.
 This computes that outcome for a whole replay with joins and windows instead
 of one micro-batch per broker minute:
 
-1. per batch, the latest event time (a small table, one row per batch);
-2. each batch's watermark, an exclusive running maximum over the batches in
-   two levels, within a day and across days, so that no single task sees the
-   whole history;
-3. rows counted per (batch, event minute), fanned out to their windows, and
-   kept where the window is still open at the batch's watermark.
+1. one pass over the records: count and latest second per (batch, event
+   minute), checkpointed as a small table;
+2. each batch's watermark from it, an exclusive running maximum over the
+   batches in two levels, within a day and across days, so that no single
+   task sees the whole history;
+3. the per-minute counts fanned out to their windows and kept where the
+   window is still open at the batch's watermark.
 """
 
 from __future__ import annotations
@@ -24,14 +25,16 @@ from pyspark.sql import functions as F
 
 from trendstream.functions.time import floor_to
 from trendstream.operators.windows import (DELAY_SECONDS, SLIDE_SECONDS, WINDOW_SECONDS)
-from trendstream.session import broadcast_if_small
+from trendstream.session import broadcast_if_small, checkpoint_root
 
 DAY_SECONDS = 86400
 
 
-def batch_watermarks(events: DataFrame, delay_seconds: int = DELAY_SECONDS) -> DataFrame:
-    """``batch, watermark`` (epoch seconds; NULL for the first batch) from ``batch, sec`` rows."""
-    per_batch = (events.groupBy("batch").agg(F.max("sec").alias("batch_max"))
+def batch_watermarks(events: DataFrame, delay_seconds: int = DELAY_SECONDS,
+                     seconds: str = "sec") -> DataFrame:
+    """``batch, batch_max, watermark`` (epoch seconds; NULL watermark for the first batch)
+    from rows with ``batch`` and an event-seconds column."""
+    per_batch = (events.groupBy("batch").agg(F.max(seconds).alias("batch_max"))
                  .withColumn("day", F.floor(F.col("batch") / DAY_SECONDS)))
     earlier_today = Window.partitionBy("day").orderBy("batch") \
         .rowsBetween(Window.unboundedPreceding, -1)
@@ -54,17 +57,21 @@ def replay_window_counts(events: DataFrame, size_seconds: int = WINDOW_SECONDS,
     ``events`` has ``sec`` (event time, epoch seconds) and ``broker_sec``
     (broker time, epoch seconds); rows without an event time are ignored.
     """
+    checkpoint_root(events.sparkSession)
     timed = (events.filter(F.col("sec").isNotNull() & F.col("broker_sec").isNotNull())
              .select("sec", floor_to("broker_sec", batch_seconds).alias("batch")))
-    marks = batch_watermarks(timed, delay_seconds)
-    final = marks.agg(F.max("batch_max")).first()[0]
+    # One pass over the records: counts and latest second per (batch, event minute),
+    # a small table that the watermarks and the counts both read.
+    partials = (timed.groupBy("batch", floor_to("sec", slide_seconds).alias("bucket"))
+                .agg(F.count(F.lit(1)).alias("n"), F.max("sec").alias("max_sec"))
+                .checkpoint())
+    marks = batch_watermarks(partials, delay_seconds, seconds="max_sec")
+    final = partials.agg(F.max("max_sec")).first()[0]
     if final is None:
         return events.sparkSession.createDataFrame(
             [], "window_start TIMESTAMP, window_end TIMESTAMP, num BIGINT")
     final_mark = final - delay_seconds
     span = size_seconds - slide_seconds
-    partials = (timed.groupBy("batch", floor_to("sec", slide_seconds).alias("bucket"))
-                .agg(F.count(F.lit(1)).alias("n")))
     open_windows = (partials.join(marks.select("batch", "watermark"), "batch")
                     .select("n", "watermark",
                             F.explode(F.sequence(F.col("bucket") - span, F.col("bucket"),
