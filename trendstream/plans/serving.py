@@ -28,6 +28,7 @@ from trendstream.operators.latest import (ChosenWindow, bucket_summary, choose_w
 from trendstream.operators.ranking import rank_all, top_k, top_k_per_group
 from trendstream.operators.windows import (BUCKET, MINUTE_SECONDS, PARTIAL, WINDOW_SECONDS,
                                            bucket_counts)
+from trendstream.session import checkpoint_root
 from trendstream.sources.tables import post_hashtags, post_locations, post_times, read_table
 
 TRACKED_COUNTRY = "Ukraine"
@@ -186,6 +187,7 @@ def refresh_minute_series(spark: SparkSession, data_dir: str) -> DataFrame:
     with every minute.
     """
     posts = _posts(spark, data_dir)
+    checkpoint_root(spark)
     per_minute = bucket_counts(post_times(posts), "sec", (), MINUTE_SECONDS).checkpoint()
     span = per_minute.agg(F.min(BUCKET), F.max(BUCKET)).first()
     if span[0] is None:

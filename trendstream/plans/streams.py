@@ -22,7 +22,7 @@ from trendstream.session import new_run_dir
 from trendstream.sources.tables import read_table as read_source
 from trendstream.operators.replay import replay_window_counts
 from trendstream.sources.topic import (counted_fields, parse_posts, stored_topic_stream,
-                                       stored_topic_table)
+                                       stored_topic_table, subscribe)
 from trendstream.streaming import aggregates
 from trendstream.streaming.processor import (Processor, console, enriched_posts, run_to_end,
                                              start)
@@ -247,3 +247,15 @@ def quarantine_stream(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
 def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine table of the streamed split: ``partition, offset, value, reason``."""
     return quarantine_stream(spark, data_dir)[0]
+
+
+def topic_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subscribe to the status topic from its earliest offset, with no per-batch limit, and
+    land its raw records unchanged: ``key, value, partition, offset, timestamp``."""
+    run = new_run_dir(spark, "topic_source")
+    records = subscribe(topic_stream(spark, data_dir))
+    query = (records.writeStream.format("parquet").option("path", f"{run}/table")
+             .option("checkpointLocation", f"{run}/checkpoint").outputMode("append")
+             .queryName("topic_source").trigger(availableNow=True).start())
+    query.awaitTermination()
+    return spark.read.schema(records.schema).parquet(f"{run}/table")
