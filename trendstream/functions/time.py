@@ -36,16 +36,7 @@ def event_time(created_at_ms: str | Column) -> Column:
     return F.timestamp_seconds(epoch_seconds(created_at_ms))
 
 
-def seconds_of(ts: str | Column) -> Column:
-    """Whole epoch seconds of a timestamp (floor)."""
-    return F.unix_seconds(_col(ts))
-
-
 def floor_to(seconds: str | Column, width_seconds: int) -> Column:
     """Floor epoch seconds to a multiple of ``width_seconds`` since the epoch."""
     s = _col(seconds)
     return s - F.pmod(s, F.lit(width_seconds).cast("long"))
-
-
-def as_timestamp(seconds: str | Column) -> Column:
-    return F.timestamp_seconds(_col(seconds))

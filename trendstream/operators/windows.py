@@ -87,9 +87,3 @@ def window_counts(events: DataFrame, seconds: str | Column, keys: Sequence[str]
     partials = bucket_counts(events, seconds, keys, slide_seconds, weight)
     return windows_from_buckets(partials, keys, size_seconds, slide_seconds)
 
-
-def closed_before(watermark_seconds: int | None, window_end: str = "window_end") -> Column:
-    """Windows whose end is at or before the watermark (epoch seconds)."""
-    if watermark_seconds is None:
-        return F.lit(False)
-    return F.col(window_end) <= F.timestamp_seconds(F.lit(watermark_seconds).cast("long"))
