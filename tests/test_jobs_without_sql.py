@@ -117,3 +117,26 @@ def test_dry_run_prints_instead_of_writing(spark, tmp_path, capfd):
     assert not (tmp_path / "tables").exists()
     preview = streams.console_preview(spark, d)
     assert preview.count() >= 1
+
+
+def test_shared_parse_gives_the_same_tables(spark, tmp_path):
+    from trendstream.plans.streams import topic_stream
+    from trendstream.streaming.processor import Processor
+    from trendstream.streaming.sinks import read_merged, read_table as read_result
+    from pyspark.sql.types import StructType
+    d = data_dir(ODD)
+    gazetteer = read_table(spark, d, "gazetteer")
+    direct = Processor(spark, topic_stream(spark, d), gazetteer, str(tmp_path / "a"),
+                       str(tmp_path / "ca"))
+    shared = Processor(spark, topic_stream(spark, d), gazetteer, str(tmp_path / "b"),
+                       str(tmp_path / "cb"), landed_path=str(tmp_path / "landed"))
+    direct.run_until_caught_up()
+    shared.run_until_caught_up()
+    schema = StructType.fromDDL("num BIGINT, start TIMESTAMP, end TIMESTAMP, hashtag STRING")
+    for table in ["hashtag_counts", "ukrainian_hashtag_counts"]:
+        _same(read_result(spark, direct.table_path(table), schema),
+              read_result(spark, shared.table_path(table), schema))
+    keys = ["start", "nationality"]
+    schema = StructType.fromDDL("num BIGINT, start TIMESTAMP, nationality STRING")
+    _same(read_merged(spark, direct.table_path("nationality_counts"), keys, schema),
+          read_merged(spark, shared.table_path("nationality_counts"), keys, schema))

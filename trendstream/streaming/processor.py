@@ -3,7 +3,9 @@
 ``Processor`` declares the parsed, country-enriched post stream once and
 starts one streaming query per result table, each with its own stable
 checkpoint folder and query name, so a restart resumes from committed offsets
-and state instead of replaying the topic.  ``run`` blocks until any query
+and state instead of replaying the topic.  With ``landed_path`` the messages
+are parsed and enriched once by a landing query (an exactly-once file sink)
+and the five counts stream from that table, instead of each parsing the topic.  ``run`` blocks until any query
 stops, as a long-running service does; ``run_until_caught_up`` drains the
 available input (a replay) and returns.
 """
@@ -90,10 +92,25 @@ class Processor:
     sink_factory: Callable[[str, str], Callable] | None = None
     row_log: str | None = None
     dry_run: bool = False         # print every batch to standard output instead of writing
+    landed_path: str | None = None  # parse and enrich once into this table; counts read it
     queries: dict[str, StreamingQuery] = field(default_factory=dict)
 
-    def plans(self) -> dict[str, DataFrame]:
+    def _land(self, trigger: dict | None) -> DataFrame:
+        """Start the landing query and return a stream over the landed posts."""
         posts = enriched_posts(self.records, self.gazetteer)
+        checkpoint = f"{self.checkpoints_root.rstrip('/')}/landed_posts"
+        writer = (posts.writeStream.format("parquet").option("path", self.landed_path)
+                  .option("checkpointLocation", checkpoint).outputMode("append")
+                  .queryName("landed_posts")
+                  .trigger(**(trigger or {"processingTime": UPDATE_PERIOD})))
+        self.queries["landed_posts"] = writer.start()
+        if trigger and trigger.get("availableNow"):
+            self.queries["landed_posts"].awaitTermination()
+        return self.spark.readStream.schema(posts.schema).parquet(self.landed_path)
+
+    def plans(self, posts: DataFrame | None = None) -> dict[str, DataFrame]:
+        if posts is None:
+            posts = enriched_posts(self.records, self.gazetteer)
         return {
             "total_tweet_count": aggregates.total_count(posts, keep_bounds=True),
             "tweet_counts_per_minute": aggregates.minute_counts(posts),
@@ -116,7 +133,8 @@ class Processor:
         return AppendTable(self.table_path(table), row_log=self.row_log)
 
     def start_all(self, trigger: dict | None = None) -> dict[str, StreamingQuery]:
-        for table, plan in self.plans().items():
+        posts = self._land(trigger) if self.landed_path else None
+        for table, plan in self.plans(posts).items():
             checkpoint = f"{self.checkpoints_root.rstrip('/')}/{table}"
             if self.dry_run:
                 self.queries[table] = console(plan, checkpoint, TABLES[table], table, trigger)
