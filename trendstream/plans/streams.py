@@ -148,10 +148,13 @@ def batch_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trend_stream_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole processor over the topic; report each result table's rows and total count:
-    ``table, rows, num``."""
+    ``table, rows, num``.
+
+    The topic is read and parsed once into a landing table that feeds all five counts.
+    """
     run = new_run_dir(spark, "processor")
     processor = Processor(spark, topic_stream(spark, data_dir), _gazetteer(spark, data_dir),
-                          f"{run}/tables", f"{run}/checkpoints")
+                          f"{run}/tables", f"{run}/checkpoints", landed_path=f"{run}/landed")
     processor.run_until_caught_up()
     parts = []
     for table in ["total_tweet_count", "tweet_counts_per_minute", "hashtag_counts",
