@@ -91,3 +91,22 @@ def test_heavy_hitters_bounds_hold_with_small_summaries(spark):
     for (w, h), c in counts.items():
         if c * 100 >= support * totals[w]:
             assert (w, h) in got
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark):
+    d = data_dir("odd")
+
+    def epochs():
+        totals = backfill.sliding_totals(spark, d).select(
+            F.unix_seconds("window_start").alias("s"), "num")
+        times = ingest.event_time(spark, d).select("Id", F.unix_seconds("event_time").alias("s"))
+        return sorted(map(tuple, totals.collect())), sorted(map(tuple, times.collect()),
+                                                           key=lambda r: (r[0], r[1] or 0))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        in_utc = epochs()
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        assert epochs() == in_utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
