@@ -284,8 +284,9 @@ def dashboard_refresh_panels(spark: SparkSession, data_dir: str,
     log = read_table(spark, data_dir, "panel_refreshes").select(
         "refresh_id", "panel", "issued_at", F.unix_seconds("issued_at").alias("t"))
     tagged = post_hashtags(posts)
-    any_post = _event_seconds(tagged, F.lit(True))
+    # One per-second summary serves both kinds of panel: any post, or a post with a tag.
     with_tag = _event_seconds(tagged, F.size("hashtags") > 0)
+    any_post = with_tag.select("sec", F.lit(True).alias("qualifies"))
     per_location = (tagged.filter(F.col("sec").isNotNull())
                     .groupBy("location", "sec")
                     .agg(F.coalesce(F.max(F.size("hashtags") > 0), F.lit(False)).alias("qualifies")))
