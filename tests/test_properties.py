@@ -110,3 +110,17 @@ def test_results_do_not_depend_on_the_session_time_zone(spark):
         assert epochs() == in_utc
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_rank_within_groups_equals_row_number(spark):
+    from trendstream.operators.ranking import rank_within
+    rng = random.Random(9)
+    # Built rows: one group holds most rows, plus small groups and a NULL label.
+    rows = [("hot" if rng.random() < 0.7 else f"g{rng.randint(0, 20)}", f"t{i}", rng.randint(1, 30))
+            for i in range(4000)] + [("g1", None, 7), (None, "x", 3), (None, "y", 3)]
+    df = spark.createDataFrame(rows, "grp string, label string, n long").repartition(9)
+    order = [F.desc("n"), F.asc_nulls_last("label")]
+    mine = rank_within(df, ["grp"], order).select("grp", "label", "n", "rank")
+    expected = df.withColumn("rank", F.row_number().over(Window.partitionBy("grp").orderBy(*order)))
+    assert mine.count() == len(rows)
+    assert mine.exceptAll(expected.select("grp", "label", "n", "rank")).count() == 0

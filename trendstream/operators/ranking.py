@@ -32,25 +32,47 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, rank: str = "rank") ->
     return best.withColumn(rank, F.row_number().over(Window.orderBy(*order)))
 
 
-def rank_all(df: DataFrame, order: Sequence[Column], rank: str = "rank") -> DataFrame:
-    """Every row with its position 1..n by ``order``, without gathering rows in one task.
+def rank_within(df: DataFrame, group: Sequence[str], order: Sequence[Column],
+                rank: str = "rank") -> DataFrame:
+    """Every row with its position 1..n within its group by ``order``, without gathering a
+    group in one task.
 
-    The rows are range-partitioned and sorted.  Each row's position is its
-    index within its partition plus the sizes of all earlier partitions, from
-    a table with one row per partition.  The sorted rows are checkpointed so
-    that counting the partitions and numbering the rows see the same order.
-    ``order`` must be total (no ties) for the ranking to be repeatable.
+    The rows are range-partitioned and sorted by (group, order), so even a group
+    holding most rows is spread over many partitions.  A row's position is its
+    index among its group's rows in its partition plus the count of its group's
+    rows in all earlier partitions, read from a table with one row per
+    (partition, group).  The sorted rows are checkpointed so that counting and
+    numbering see the same order.  ``order`` must be total within a group for
+    the ranking to be repeatable.
     """
     checkpoint_root(df.sparkSession)
-    numbered = (df.orderBy(*order)
+    keys = [F.col(g) for g in group]
+    numbered = (df.orderBy(*keys, *order)
                 .withColumn("_pid", F.spark_partition_id())
                 .withColumn("_row_id", F.monotonically_increasing_id())
                 .checkpoint(eager=True))
-    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (numbered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
-               .select("_pid", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset")))
-    # One row per partition: bounded by the partition count, safe to broadcast.
-    local_index = F.col("_row_id") - F.shiftleft(F.col("_pid").cast("long"), 33)
-    return (numbered.join(F.broadcast(offsets), "_pid")
-            .withColumn(rank, (F.col("_offset") + local_index + 1).cast("int"))
-            .drop("_pid", "_row_id", "_offset"))
+    earlier = Window.partitionBy(*group).orderBy("_pid") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    # One row per (partition, group): bounded by partitions plus groups.
+    pieces = (numbered.groupBy("_pid", *group)
+              .agg(F.count(F.lit(1)).alias("_size"), F.min("_row_id").alias("_first"))
+              .withColumn("_offset", F.coalesce(F.sum("_size").over(earlier), F.lit(0)))
+              .select(F.col("_pid").alias("_piece_pid"),
+                      *[F.col(g).alias(f"_piece_{i}") for i, g in enumerate(group)],
+                      "_first", "_offset"))
+    same_piece = [numbered["_pid"] == pieces["_piece_pid"]] + \
+        [numbered[g].eqNullSafe(pieces[f"_piece_{i}"]) for i, g in enumerate(group)]
+    joined = numbered.join(pieces if group else F.broadcast(pieces), same_piece) \
+        .drop("_piece_pid", *[f"_piece_{i}" for i in range(len(group))])
+    return (joined
+            .withColumn(rank, (F.col("_offset") + F.col("_row_id") - F.col("_first") + 1)
+                        .cast("int"))
+            .drop("_pid", "_row_id", "_offset", "_first"))
+
+
+def rank_all(df: DataFrame, order: Sequence[Column], rank: str = "rank") -> DataFrame:
+    """Every row with its position 1..n by ``order`` (``rank_within`` with one group).
+
+    Only the per-partition table (one row per partition) is broadcast.
+    """
+    return rank_within(df, (), order, rank)

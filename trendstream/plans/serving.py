@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,7 +25,7 @@ from trendstream.operators.asof import as_of_max
 from trendstream.operators.geo import attach_country
 from trendstream.operators.latest import (ChosenWindow, bucket_summary, choose_window,
                                           created_at_between)
-from trendstream.operators.ranking import rank_all, top_k, top_k_per_group
+from trendstream.operators.ranking import rank_all, rank_within, top_k, top_k_per_group
 from trendstream.operators.windows import (BUCKET, MINUTE_SECONDS, PARTIAL, WINDOW_SECONDS,
                                            bucket_counts)
 from trendstream.session import checkpoint_root
@@ -261,8 +261,7 @@ def _ranked_per_window(counts: DataFrame, key: str, chosen: DataFrame, k: int |
     order = [F.desc("value"), F.asc_nulls_last("label")]
     if k:
         return top_k_per_group(wanted, ["_start"], order, k)
-    return wanted.withColumn("rank", F.row_number().over(
-        Window.partitionBy("_start").orderBy(*order)))
+    return rank_within(wanted, ["_start"], order)
 
 
 def dashboard_refresh_panels(spark: SparkSession, data_dir: str,
