@@ -124,3 +124,18 @@ def test_rank_within_groups_equals_row_number(spark):
     expected = df.withColumn("rank", F.row_number().over(Window.partitionBy("grp").orderBy(*order)))
     assert mine.count() == len(rows)
     assert mine.exceptAll(expected.select("grp", "label", "n", "rank")).count() == 0
+
+
+def test_as_of_max_equals_brute_force(spark):
+    from trendstream.operators.asof import as_of_max
+    rng = random.Random(5)
+    # Built points and probes, negative times and probes before every point included.
+    points = [(rng.randint(-4000, 20000), rng.randint(-50, 1000)) for _ in range(500)]
+    probes = [(i, rng.randint(-8000, 25000)) for i in range(300)]
+    pts = spark.createDataFrame(points, "t long, v long")
+    prb = spark.createDataFrame(probes, "id long, t long")
+    for strict in (False, True):
+        got = {r.id: r.as_of_max for r in as_of_max(prb, "id", "t", pts, "t", "v", strict).collect()}
+        for i, t in probes:
+            vals = [v for pt, v in points if (pt < t if strict else pt <= t)]
+            assert got[i] == (max(vals) if vals else None)

@@ -1,9 +1,14 @@
 """As-of maxima: for each probe time, the largest value among points at or before it.
 
-Points and probes are put in one time order and a running maximum is taken in
-two levels: within each hour, and across the hours before it (one row per
-hour).  No task ever holds more than an hour of points and its probes, and
-no probe is compared with every point.
+Probes never enter a window function, and no task holds more than an hour of
+seconds:
+
+1. every hour that has points is expanded to its 3,600 seconds, and a running
+   maximum is taken within the hour (a window over at most 3,600 rows);
+2. a table with one row per hour, for hours with points or probes, gives the
+   maximum of all earlier hours;
+3. each probe looks up its own second (or its hour, when the hour has no
+   points) with equi-joins.
 """
 
 from __future__ import annotations
@@ -17,28 +22,35 @@ HOUR_SECONDS = 3600
 
 
 def as_of_max(probes: DataFrame, probe_id: str, probe_time: str, points: DataFrame,
-              point_time: str, value: str, strict: bool = False,
-              span_seconds: int = HOUR_SECONDS) -> DataFrame:
+              point_time: str, value: str, strict: bool = False) -> DataFrame:
     """``probe_id, as_of_max``: max of ``value`` over points with time <= probe time
-    (``<`` when ``strict``); NULL when there is none.  Times are epoch seconds."""
-    pts = points.select(F.col(point_time).cast("long").alias("_t"), F.lit(0).alias("_kind"),
-                        F.col(value).cast("long").alias("_v"),
-                        F.lit(None).cast("long").alias("_probe"))
-    # A strict probe sorts before points of the same second, a non-strict one after.
-    probe_kind = -1 if strict else 1
-    prb = probes.select(F.col(probe_time).cast("long").alias("_t"),
-                        F.lit(probe_kind).alias("_kind"), F.lit(None).cast("long").alias("_v"),
-                        F.col(probe_id).cast("long").alias("_probe"))
-    span = F.floor(F.col("_t") / span_seconds)
-    rows = pts.unionByName(prb).withColumn("_span", span)
-    so_far = Window.partitionBy("_span").orderBy("_t", "_kind") \
+    (``<`` when ``strict``); NULL when there is none.  Times are whole epoch seconds."""
+    hour = HOUR_SECONDS
+    pts = (points.groupBy(F.col(point_time).cast("long").alias("_t"))
+           .agg(F.max(F.col(value).cast("long")).alias("_v")))
+    # A strict probe at t looks up second t - 1.
+    prb = probes.select(F.col(probe_id).alias("_probe"),
+                        (F.col(probe_time).cast("long") - (1 if strict else 0)).alias("_q"))
+    prb = prb.withColumn("_hour", F.floor(F.col("_q") / hour))
+
+    point_hours = pts.select(F.floor(F.col("_t") / hour).alias("_hour")).distinct()
+    seconds = point_hours.select("_hour", F.explode(F.sequence(
+        F.col("_hour") * hour, F.col("_hour") * hour + (hour - 1))).alias("_t"))
+    so_far = Window.partitionBy("_hour").orderBy("_t") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    within = rows.withColumn("_within", F.max("_v").over(so_far)).filter(F.col("_kind") != 0)
-    # One row per hour that has points or probes: the maximum of all hours before it.
-    span_max = pts.groupBy(span.alias("_span")).agg(F.max("_v").alias("_span_max"))
-    hours = span_max.join(prb.select(span.alias("_span")).distinct(), "_span", "full")
-    earlier = Window.orderBy("_span").rowsBetween(Window.unboundedPreceding, -1)
-    prior = hours.select("_span", F.max("_span_max").over(earlier).alias("_prior"))
-    return (within.join(broadcast_if_small(prior), "_span", "left")
-            .select(F.col("_probe").alias(probe_id),
-                    F.greatest("_within", "_prior").alias("as_of_max")))
+    within = (seconds.join(pts, "_t", "left")
+              .withColumn("_within", F.max("_v").over(so_far))
+              .select("_t", "_hour", "_within"))
+
+    hour_max = pts.groupBy(F.floor(F.col("_t") / hour).alias("_hour")) \
+        .agg(F.max("_v").alias("_hour_max"))
+    hours = hour_max.join(prb.select("_hour").distinct(), "_hour", "full")
+    earlier = Window.orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per hour with points or probes: small enough for one task.
+    prior = hours.select("_hour", F.max("_hour_max").over(earlier).alias("_prior"))
+
+    looked_up = (prb.join(within, prb["_q"] == within["_t"], "left")
+                 .drop(within["_hour"])
+                 .join(broadcast_if_small(prior), "_hour", "left"))
+    return looked_up.select(F.col("_probe").alias(probe_id),
+                            F.greatest("_within", "_prior").alias("as_of_max"))
