@@ -76,10 +76,11 @@ def test_heavy_hitters_bounds_hold_with_small_summaries(spark):
     # Built rows: a few heavy tags over a long tail, spread over 30 minutes.
     tags = ["heavy"] * 40 + ["mid"] * 10 + [f"tail{i}" for i in range(300)]
     rows = [(rng.randint(0, 1800), rng.choice(tags)) for _ in range(20000)]
-    df = spark.createDataFrame(rows, "sec long, hashtag string").repartition(6)
+    df = spark.createDataFrame(rows, "sec long, hashtag string").repartition(9)
     k, support = 30, 2
+    # Fan-in 2 over 9 partitions merges through a tree of several levels.
     got = {(r.window_start, r.hashtag): r.est
-           for r in window_heavy_hitters(df, k=k, support_percent=support).collect()}
+           for r in window_heavy_hitters(df, k=k, support_percent=support, fan_in=2).collect()}
     exact = window_counts(df, "sec", ["hashtag"]).collect()
     totals = {}
     for r in exact:

@@ -12,8 +12,8 @@ Stages, each with bounded memory per task:
 
 1. every input partition summarizes its rows per one-minute bucket, holding
    at most ``max_open_buckets`` summaries and flushing the oldest beyond that;
-2. the summaries of a bucket are merged, first within salted groups and then
-   per bucket, so no group holds more than (fan-in x k) counters;
+2. the summaries of a bucket are merged in a tree of fixed fan-in, so no
+   merge group holds more than (fan-in x k) counters;
 3. each window merges the summaries of its ten buckets.
 
 The exact occurrence count N per window comes from a plain aggregate.
@@ -32,7 +32,7 @@ from trendstream.operators.windows import SLIDE_SECONDS, WINDOW_SECONDS, windows
 
 COUNTERS = 999           # error at most N / 1000
 SUPPORT_PERCENT = 1      # report tags with est >= 1% of a window's occurrences
-SALTS = 64
+FAN_IN = 64             # summaries merged per group
 SUMMARY_DDL = "key BIGINT, hashtag STRING, cnt BIGINT"
 
 
@@ -50,16 +50,20 @@ def _reduce_frame(summary: pd.DataFrame, k: int) -> pd.DataFrame:
 
 
 def merge_summaries(frame: pd.DataFrame, k: int = COUNTERS) -> pd.DataFrame:
-    """Merge the summaries in ``frame`` (``key, hashtag, cnt``; one key) into one."""
+    """Merge the summaries in ``frame`` (``key, hashtag, cnt`` and any other group
+    columns, constant within the frame) into one."""
+    groups = [c for c in frame.columns if c not in ("hashtag", "cnt")]
     if frame.empty:
-        return frame[["key", "hashtag", "cnt"]]
-    key = frame["key"].iloc[0]
+        return frame[[*groups, "hashtag", "cnt"]]
     summed = frame.groupby("hashtag", sort=False)["cnt"].sum()
     if len(summed) > k:
         cut = summed.nlargest(k + 1).iloc[-1]
         summed = summed[summed > cut] - cut
-    return pd.DataFrame({"key": key, "hashtag": summed.index.astype(object),
-                         "cnt": summed.values.astype("int64")})
+    out = pd.DataFrame({"hashtag": summed.index.astype(object),
+                        "cnt": summed.values.astype("int64")})
+    for c in groups:
+        out.insert(len(out.columns) - 2, c, frame[c].iloc[0])
+    return out[[*groups, "hashtag", "cnt"]]
 
 
 def _partition_summaries(k: int, max_open_buckets: int):
@@ -84,23 +88,34 @@ def _partition_summaries(k: int, max_open_buckets: int):
 
 
 def bucket_summaries(occurrences: DataFrame, k: int = COUNTERS,
-                     slide_seconds: int = SLIDE_SECONDS, max_open_buckets: int = 64) -> DataFrame:
-    """One summary per slide-aligned bucket: ``key`` (bucket seconds), ``hashtag, cnt``."""
+                     slide_seconds: int = SLIDE_SECONDS, max_open_buckets: int = 64,
+                     fan_in: int = FAN_IN) -> DataFrame:
+    """One summary per slide-aligned bucket: ``key`` (bucket seconds), ``hashtag, cnt``.
+
+    The partition summaries of a bucket are merged in a tree: ``fan_in``
+    partitions at a time, level after level, so no merge group holds more than
+    ``fan_in * k`` counters however many partitions the input has.
+    """
     rows = occurrences.select(floor_to("sec", slide_seconds).alias("key"), "hashtag")
-    partial = rows.mapInPandas(_partition_summaries(k, max_open_buckets), SUMMARY_DDL)
+    width = rows.rdd.getNumPartitions()
+    summaries = (rows.mapInPandas(_partition_summaries(k, max_open_buckets), SUMMARY_DDL)
+                 .withColumn("_node", F.spark_partition_id().cast("long")))
 
     def merge(frame: pd.DataFrame) -> pd.DataFrame:
         return merge_summaries(frame, k)
 
-    salted = (partial.withColumn("_salt", F.pmod(F.spark_partition_id(), F.lit(SALTS)))
-              .groupBy("key", "_salt").applyInPandas(merge, SUMMARY_DDL))
-    return salted.groupBy("key").applyInPandas(merge, SUMMARY_DDL)
+    while width > fan_in:
+        summaries = (summaries.withColumn("_node", F.floor(F.col("_node") / fan_in))
+                     .groupBy("key", "_node")
+                     .applyInPandas(merge, "key BIGINT, _node BIGINT, hashtag STRING, cnt BIGINT"))
+        width = -(-width // fan_in)
+    return summaries.drop("_node").groupBy("key").applyInPandas(merge, SUMMARY_DDL)
 
 
 def window_heavy_hitters(occurrences: DataFrame, k: int = COUNTERS,
                          support_percent: int = SUPPORT_PERCENT,
                          size_seconds: int = WINDOW_SECONDS,
-                         slide_seconds: int = SLIDE_SECONDS) -> DataFrame:
+                         slide_seconds: int = SLIDE_SECONDS, fan_in: int = FAN_IN) -> DataFrame:
     """Per sliding window, the tags with ``est >= support_percent% of N``:
     ``window_start, hashtag, est`` with ``c <= est <= c + N / (k + 1)``.
 
@@ -108,7 +123,7 @@ def window_heavy_hitters(occurrences: DataFrame, k: int = COUNTERS,
     """
     occ = occurrences.filter(F.col("sec").isNotNull() & F.col("hashtag").isNotNull())
     span = size_seconds - slide_seconds
-    per_bucket = bucket_summaries(occ, k, slide_seconds)
+    per_bucket = bucket_summaries(occ, k, slide_seconds, fan_in=fan_in)
 
     def merge(frame: pd.DataFrame) -> pd.DataFrame:
         return merge_summaries(frame, k)
