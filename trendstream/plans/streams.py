@@ -18,21 +18,23 @@ from pyspark.sql import types as T
 
 from trendstream.functions.time import event_time
 from trendstream.operators.geo import country_udf, gazetteer_rows
+from trendstream.operators.replay import replay_window_counts
 from trendstream.session import new_run_dir
 from trendstream.sources.tables import read_table as read_source
-from trendstream.operators.replay import replay_window_counts
-from trendstream.sources.topic import (counted_fields, parse_posts, stored_topic_stream,
-                                       stored_topic_table, subscribe)
+from trendstream.sources.topic import (counted_fields, parse_posts, quarantine_reason,
+                                       stored_topic_stream, stored_topic_table, subscribe)
 from trendstream.streaming import aggregates
 from trendstream.streaming.processor import (Processor, console, enriched_posts, run_to_end,
                                              start)
-from trendstream.sources.topic import quarantine_reason
 from trendstream.streaming.sinks import (AppendTable, MergeTable, OverwriteTable, QuarantineSplit,
                                          read_merged, read_row_log, read_table)
 
 TRACKED_COUNTRY = "Ukraine"
 
 WINDOW_COUNT_DDL = "num BIGINT, start TIMESTAMP, end TIMESTAMP, min_start TIMESTAMP"
+QUARANTINE_DDL = "partition INT, offset BIGINT, value STRING, reason STRING"
+PARSED_DDL = ("partition INT, offset BIGINT, id BIGINT, created_at BIGINT, text STRING, "
+              "user_id BIGINT, location STRING, hashtags ARRAY<STRING>, corrupt BOOLEAN")
 
 
 def _schema(ddl: str) -> T.StructType:
@@ -229,11 +231,6 @@ def late_replay_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay_window_counts(events)
 
 
-QUARANTINE_DDL = "partition INT, offset BIGINT, value STRING, reason STRING"
-PARSED_DDL = ("partition INT, offset BIGINT, id BIGINT, created_at BIGINT, text STRING, "
-              "user_id BIGINT, location STRING, hashtags ARRAY<STRING>, corrupt BOOLEAN")
-
-
 def quarantine_stream(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Split the status topic into a quarantine table (with reasons) and parsed posts.
 
