@@ -217,28 +217,29 @@ DASHBOARD_COLUMNS = ["refresh_id", "panel", "time", "rank", "label", "value", "w
                      "window_end"]
 
 
-def _chosen_windows(refreshes: DataFrame, seconds: DataFrame) -> DataFrame:
+def _chosen_windows(refreshes: DataFrame, clocks: DataFrame, qualifying: DataFrame) -> DataFrame:
     """The latest closed window each refresh sees: ``refresh_id, start, end`` (epoch seconds).
 
-    ``refreshes`` has ``refresh_id, t`` (issue time, epoch seconds); ``seconds``
-    one row per event second with posts, ``sec, qualifies``.  As of time t the
-    watermark is the latest event second at or before t minus the delay; the
-    window is the latest closed one holding a qualifying second.
+    ``refreshes`` has ``refresh_id, t`` (issue time, epoch seconds) and the keys
+    ``clock`` and ``kind`` naming which posts set its watermark and which make
+    a window count.  ``clocks`` has ``clock, sec`` and ``qualifying`` has
+    ``kind, sec``: one row per event second.  As of time t the watermark is the
+    latest event second at or before t minus the window length; the window is
+    the latest closed one holding a qualifying second.
     """
-    latest = as_of_max(refreshes, "refresh_id", "t", seconds, "sec", "sec") \
-        .filter(F.col("as_of_max").isNotNull())
-    with_e0 = latest.select("refresh_id",
-                            floor_to(F.col("as_of_max") - WINDOW_SECONDS, 60).alias("_e0"))
-    before = as_of_max(with_e0, "refresh_id", "_e0", seconds.filter("qualifies"), "sec", "sec",
-                       strict=True).filter(F.col("as_of_max").isNotNull())
+    latest = (as_of_max(refreshes, "refresh_id", "t", clocks, "sec", "sec", keys=["clock"])
+              .filter(F.col("as_of_max").isNotNull())
+              .select("refresh_id",
+                      floor_to(F.col("as_of_max") - WINDOW_SECONDS, 60).alias("_e0")))
+    probes = refreshes.select("refresh_id", "kind").join(latest, "refresh_id")
+    before = (as_of_max(probes, "refresh_id", "_e0", qualifying, "sec", "sec", strict=True,
+                        keys=["kind"])
+              .filter(F.col("as_of_max").isNotNull()).select("refresh_id", "as_of_max"))
     end = F.least(F.col("_e0"), floor_to(F.col("as_of_max"), 60) + WINDOW_SECONDS)
-    return (with_e0.join(before, "refresh_id")
-            .select("refresh_id", (end - WINDOW_SECONDS).alias("start"), end.alias("end")))
-
-
-def _event_seconds(events: DataFrame, qualifies) -> DataFrame:
-    return (events.filter(F.col("sec").isNotNull()).groupBy("sec")
-            .agg(F.coalesce(F.max(qualifies), F.lit(False)).alias("qualifies")))
+    # One row per refresh, read by several joins: materialized once.
+    return (latest.join(before, "refresh_id")
+            .select("refresh_id", (end - WINDOW_SECONDS).alias("start"), end.alias("end"))
+            .checkpoint())
 
 
 def _answer(chosen: DataFrame, refreshes: DataFrame, panel: str, per_window: DataFrame) -> DataFrame:
@@ -283,33 +284,53 @@ def dashboard_refresh_panels(spark: SparkSession, data_dir: str,
     log = read_table(spark, data_dir, "panel_refreshes").select(
         "refresh_id", "panel", "issued_at", F.unix_seconds("issued_at").alias("t"))
     tagged = post_hashtags(posts)
-    # One per-second summary serves both kinds of panel: any post, or a post with a tag.
-    with_tag = _event_seconds(tagged, F.size("hashtags") > 0)
-    any_post = with_tag.select("sec", F.lit(True).alias("qualifies"))
+    checkpoint_root(spark)
+    # One pass over the posts: per (location, second), whether a post there has a tag.
+    # Every as-of lookup below reads these small summaries, so they are materialized.
     per_location = (tagged.filter(F.col("sec").isNotNull())
                     .groupBy("location", "sec")
-                    .agg(F.coalesce(F.max(F.size("hashtags") > 0), F.lit(False)).alias("qualifies")))
-    ukraine = (attach_country(per_location, gazetteer, locations=per_location)
+                    .agg(F.coalesce(F.max(F.size("hashtags") > 0), F.lit(False)).alias("qualifies"))
+                    .checkpoint())
+    with_tag = (per_location.groupBy("sec").agg(F.max("qualifies").alias("qualifies"))
+                .checkpoint())
+    ukraine = (attach_country(per_location, gazetteer)
                .filter(F.col("country") == country)
-               .groupBy("sec").agg(F.max("qualifies").alias("qualifies")))
-
-    def chosen_for(panel: str, seconds: DataFrame) -> DataFrame:
-        return _chosen_windows(log.filter(F.col("panel") == panel).select("refresh_id", "t"),
-                               seconds)
+               .groupBy("sec").agg(F.max("qualifies").alias("qualifies"))
+               .checkpoint())
+
+    # Which posts set each panel's watermark ("clock") and which make a window count ("kind").
+    clocks = with_tag.select(F.lit("all").alias("clock"), "sec").unionByName(
+        ukraine.select(F.lit("country").alias("clock"), "sec"))
+    qualifying = (with_tag.select(F.lit("any").alias("kind"), "sec")
+                  .unionByName(with_tag.filter("qualifies").select(F.lit("tag").alias("kind"), "sec"))
+                  .unionByName(ukraine.filter("qualifies")
+                               .select(F.lit("country_tag").alias("kind"), "sec")))
+    panel_keys = {"total": ("all", "any"), "top_countries": ("all", "any"),
+                  "hashtags": ("all", "tag"), "country_hashtags": ("country", "country_tag")}
+    clock_of = F.create_map(*[x for k, (c, _) in panel_keys.items() for x in (F.lit(k), F.lit(c))])
+    kind_of = F.create_map(*[x for k, (_, q) in panel_keys.items() for x in (F.lit(k), F.lit(q))])
+    snapshot = (log.filter(F.col("panel").isin(*panel_keys))
+                .select("refresh_id", "t", clock_of[F.col("panel")].alias("clock"),
+                        kind_of[F.col("panel")].alias("kind")))
+    all_chosen = _chosen_windows(snapshot, clocks, qualifying)
+
+    def chosen_for(panel: str) -> DataFrame:
+        mine = log.filter(F.col("panel") == panel).select("refresh_id")
+        return all_chosen.join(mine, "refresh_id", "left_semi")
 
     totals = backfill_counts.total_counts(post_times(posts)).select(
         F.unix_seconds("window_start").alias("_start"), F.lit(None).alias("rank"),
         F.lit(None).alias("label"), F.col("num").alias("value"))
-    answers = [_answer(chosen_for("total", any_post), log, "total", totals)]
-    chosen = chosen_for("top_countries", any_post)
+    answers = [_answer(chosen_for("total"), log, "total", totals)]
+    chosen = chosen_for("top_countries")
     countries = backfill_counts.country_counts(post_locations(posts), gazetteer)
     answers.append(_answer(chosen, log, "top_countries",
                            _ranked_per_window(countries, "country", chosen, TOP_COUNTRIES)))
-    chosen = chosen_for("hashtags", with_tag)
+    chosen = chosen_for("hashtags")
     answers.append(_answer(chosen, log, "hashtags",
                            _ranked_per_window(backfill_counts.hashtag_counts(tagged), "hashtag",
                                               chosen, None)))
-    chosen = chosen_for("country_hashtags", ukraine)
+    chosen = chosen_for("country_hashtags")
     answers.append(_answer(chosen, log, "country_hashtags",
                            _ranked_per_window(backfill_counts.country_hashtag_counts(
                                tagged, gazetteer, country), "hashtag", chosen, None)))
