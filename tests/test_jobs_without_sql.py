@@ -140,3 +140,24 @@ def test_shared_parse_gives_the_same_tables(spark, tmp_path):
     schema = StructType.fromDDL("num BIGINT, start TIMESTAMP, nationality STRING")
     _same(read_merged(spark, direct.table_path("nationality_counts"), keys, schema),
           read_merged(spark, shared.table_path("nationality_counts"), keys, schema))
+
+
+def test_rocksdb_state_gives_the_same_counts(spark, tmp_path):
+    from pyspark.sql.types import StructType
+    from trendstream.plans.streams import topic_stream
+    from trendstream.streaming.processor import Processor
+    from trendstream.streaming.sinks import read_table as read_result
+    d = data_dir("sf0.001")
+    before = spark.conf.get("spark.sql.streaming.stateStore.providerClass", None)
+    try:
+        processor = Processor(spark, topic_stream(spark, d), read_table(spark, d, "gazetteer"),
+                              str(tmp_path / "t"), str(tmp_path / "c"), rocksdb_state=True)
+        processor.run_until_caught_up()
+    finally:
+        if before:
+            spark.conf.set("spark.sql.streaming.stateStore.providerClass", before)
+        else:
+            spark.conf.unset("spark.sql.streaming.stateStore.providerClass")
+    schema = StructType.fromDDL("num BIGINT, start TIMESTAMP, end TIMESTAMP, hashtag STRING")
+    got = read_result(spark, processor.table_path("hashtag_counts"), schema)
+    _same(got, streams.stream_hashtag_counts(spark, d).select(*schema.fieldNames()))

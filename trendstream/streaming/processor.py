@@ -29,6 +29,10 @@ log = logging.getLogger("trendstream.processor")
 
 UPDATE_PERIOD = "60 seconds"
 
+# State kept off the JVM heap, for counts with many keys (hashtag by window).
+ROCKSDB_STATE_STORE = ("org.apache.spark.sql.execution.streaming.state."
+                       "RocksDBStateStoreProvider")
+
 # Result table -> (output mode, how batches are written)
 TABLES = {
     "total_tweet_count": "append",
@@ -93,6 +97,7 @@ class Processor:
     row_log: str | None = None
     dry_run: bool = False         # print every batch to standard output instead of writing
     landed_path: str | None = None  # parse and enrich once into this table; counts read it
+    rocksdb_state: bool = False   # keep window state in RocksDB instead of on the heap
     queries: dict[str, StreamingQuery] = field(default_factory=dict)
 
     def _land(self, trigger: dict | None) -> DataFrame:
@@ -133,6 +138,10 @@ class Processor:
         return AppendTable(self.table_path(table), row_log=self.row_log)
 
     def start_all(self, trigger: dict | None = None) -> dict[str, StreamingQuery]:
+        if self.rocksdb_state:
+            # Read when a query first starts; a checkpoint keeps the provider it began with.
+            self.spark.conf.set("spark.sql.streaming.stateStore.providerClass",
+                                ROCKSDB_STATE_STORE)
         posts = self._land(trigger) if self.landed_path else None
         for table, plan in self.plans(posts).items():
             checkpoint = f"{self.checkpoints_root.rstrip('/')}/{table}"
