@@ -81,3 +81,19 @@ def test_encode_then_parse_is_lossless(spark, tmp_path):
     encoded = feed.encode_json(posts)
     back = encoded.select(F.from_json("value", posts.schema).alias("p")).select("p.*")
     assert back.exceptAll(posts).count() == 0 and posts.exceptAll(back).count() == 0
+
+
+def test_nested_wrong_type_keeps_siblings_and_counts_match_narrow_parse(spark):
+    # Made-up messages with a mistyped field inside a struct and inside an array element.
+    messages = [json.dumps({"Id": 1, "CreatedAt": 5000,
+                            "User": {"Location": "Kyiv", "FollowersCount": "many"}}),
+                json.dumps({"Id": 2, "CreatedAt": 6000, "User": {"Location": "Lviv"},
+                            "HashtagEntities": [{"Text": "a", "Start": "first"}]})]
+    records = _records(spark, messages)
+    full = {r.offset: r for r in topic.parse_posts(records).collect()}
+    narrow = {r.offset: r for r in topic.counted_fields(records, keep=("offset",)).collect()}
+    assert full[0].location == "Kyiv" and full[0].corrupt
+    assert full[1].hashtags == ["a"] and full[1].corrupt
+    for offset in (0, 1):
+        assert (full[offset].location, full[offset].hashtags) == \
+            (narrow[offset].location, narrow[offset].hashtags)
