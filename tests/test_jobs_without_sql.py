@@ -161,3 +161,18 @@ def test_rocksdb_state_gives_the_same_counts(spark, tmp_path):
     schema = StructType.fromDDL("num BIGINT, start TIMESTAMP, end TIMESTAMP, hashtag STRING")
     got = read_result(spark, processor.table_path("hashtag_counts"), schema)
     _same(got, streams.stream_hashtag_counts(spark, d).select(*schema.fieldNames()))
+
+
+def test_per_minute_panel_range_is_inclusive(spark):
+    import datetime as dt
+    from trendstream.plans import backfill
+    d = data_dir("sf0.001")
+    minutes = sorted(r.window_start for r in backfill.minute_counts(spark, d).collect())
+    lo, hi = minutes[3], minutes[10]
+    counts = {r.window_start: r.num for r in backfill.minute_counts(spark, d).collect()}
+    got = [(r.time, r.value) for r in serving.panel_per_minute(spark, d, lo=lo, hi=hi).collect()]
+    assert got == [(m, counts[m]) for m in minutes if lo <= m <= hi]
+    # Bounds inside a minute: that minute's start is outside [lo, hi].
+    half = dt.timedelta(seconds=30)
+    got = [r.time for r in serving.panel_per_minute(spark, d, lo=lo + half, hi=hi + half).collect()]
+    assert got == [m for m in minutes if lo + half <= m <= hi + half]
