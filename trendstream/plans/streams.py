@@ -191,23 +191,30 @@ def console_preview(spark: SparkSession, data_dir: str, rows_per_batch: int = 20
 
 
 def land_parsed_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse and enrich every status message once and land it as a shared table.
+    """Parse and enrich every status message once and land it as a shared table:
+    ``partition, offset, id, event_time, text, location, country, hashtags, corrupt``.
 
     The file sink appends each micro-batch exactly once (its log and the
-    checkpoint make a restart neither lose nor repeat rows).
+    checkpoint make a restart neither lose nor repeat rows).  The table is
+    partitioned by event date, so readers of a time range skip other days.
     """
     run = new_run_dir(spark, "parsed_posts")
     resolve = country_udf(gazetteer_rows(_gazetteer(spark, data_dir)))
     parsed = parse_posts(topic_stream(spark, data_dir))
+    columns = ["partition", "offset", "id", "event_time", "text", "location", "country",
+               "hashtags", "corrupt"]
     landed = parsed.select(
-        "partition", "offset", "id",
-        event_time("created_at").alias("event_time"),
+        "partition", "offset", "id", event_time("created_at").alias("event_time"),
         "text", "location", resolve(F.col("location")).alias("country"), "hashtags", "corrupt")
-    query = (landed.writeStream.format("parquet").option("path", f"{run}/table")
+    # The UTC calendar day, whatever the session time zone.
+    utc_day = F.date_from_unix_date(F.floor(F.unix_seconds("event_time") / 86400).cast("int"))
+    query = (landed.withColumn("event_date", utc_day)
+             .writeStream.format("parquet").partitionBy("event_date")
+             .option("path", f"{run}/table")
              .option("checkpointLocation", f"{run}/checkpoint").outputMode("append")
              .queryName("parsed_posts").trigger(availableNow=True).start())
     query.awaitTermination()
-    return spark.read.parquet(f"{run}/table")
+    return spark.read.parquet(f"{run}/table").select(*columns)
 
 
 def stream_restart_resume(spark: SparkSession, data_dir: str) -> DataFrame:
