@@ -176,3 +176,15 @@ def test_per_minute_panel_range_is_inclusive(spark):
     half = dt.timedelta(seconds=30)
     got = [r.time for r in serving.panel_per_minute(spark, d, lo=lo + half, hi=hi + half).collect()]
     assert got == [m for m in minutes if lo + half <= m <= hi + half]
+
+
+def test_published_topics_hold_their_messages(spark, tmp_path):
+    from trendstream.sources.feed import publish_to_files
+    d = data_dir(ODD)
+    messages = ingest.feed_to_topics(spark, d)
+    out = str(tmp_path / "topics")
+    publish_to_files(messages, out)
+    statuses = spark.read.parquet(f"{out}/topic=tweets")
+    deletes = spark.read.parquet(f"{out}/topic=tweets-delete")
+    _same(statuses, messages.filter(F.col("topic") == "tweets").drop("topic"))
+    _same(deletes, messages.filter(F.col("topic") == "tweets-delete").drop("topic"))
