@@ -140,3 +140,20 @@ def test_as_of_max_equals_brute_force(spark):
         for i, t in probes:
             vals = [v for pt, v in points if (pt < t if strict else pt <= t)]
             assert got[i] == (max(vals) if vals else None)
+
+
+def test_heavy_hitter_guarantees_on_feed_data(spark):
+    d = data_dir("odd")
+    exact = backfill.sliding_hashtag_counts(spark, d).filter(F.col("hashtag").isNotNull()).collect()
+    totals, counts = {}, {}
+    for r in exact:
+        totals[r.window_start] = totals.get(r.window_start, 0) + r.num
+        counts[(r.window_start, r.hashtag)] = r.num
+    got = {(r.window_start, r.hashtag): r.est for r in backfill.approx_top_hashtags(spark, d).collect()}
+    for (w, h), est in got.items():
+        c = counts.get((w, h), 0)
+        assert c <= est <= c + 0.001 * totals[w]
+        assert c >= 0.009 * totals[w]
+    for (w, h), c in counts.items():
+        if c >= 0.01 * totals[w]:
+            assert (w, h) in got
