@@ -8,6 +8,8 @@ The same operators run on tables (backfills, serving queries) and on streams
 - ``operators``  windowed counts, country resolution, ranking, heavy hitters
 - ``plans``      whole jobs over a data folder: backfills and serving panels
 - ``streaming``  streaming counts, result-table sinks and the processor
+
+``python -m trendstream`` runs any job over a data folder or serves the processor.
 """
 
 __version__ = "0.1.0"
