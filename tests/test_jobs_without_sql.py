@@ -188,3 +188,27 @@ def test_published_topics_hold_their_messages(spark, tmp_path):
     deletes = spark.read.parquet(f"{out}/topic=tweets-delete")
     _same(statuses, messages.filter(F.col("topic") == "tweets").drop("topic"))
     _same(deletes, messages.filter(F.col("topic") == "tweets-delete").drop("topic"))
+
+
+def test_monitor_records_every_batch(spark, tmp_path):
+    import time
+    from trendstream.plans.streams import topic_stream
+    from trendstream.streaming.monitor import BatchMonitor
+    from trendstream.streaming.processor import Processor
+    d = data_dir("sf0.001")
+    monitor = BatchMonitor(interval_ms=1)
+    processor = Processor(spark, topic_stream(spark, d), read_table(spark, d, "gazetteer"),
+                          str(tmp_path / "t"), str(tmp_path / "c"), monitor=monitor)
+    try:
+        processor.run_until_caught_up()
+        time.sleep(2)
+        progress = monitor.progress(spark).collect()
+    finally:
+        spark.streams.removeListener(monitor)
+    assert {r.query for r in progress} == {"total_tweet_count", "tweet_counts_per_minute",
+                                           "hashtag_counts", "nationality_counts",
+                                           "ukrainian_hashtag_counts"}
+    # Input rows are the records read from the source, before the topic filter.
+    assert sum(r.input_rows for r in progress if r.query == "hashtag_counts") == \
+        read_table(spark, d, "topic_records").count()
+    assert all(r.overran for r in progress if r.duration_ms > 1)

@@ -64,8 +64,10 @@ def main(argv: list[str] | None = None) -> int:
     from trendstream.sources.topic import kafka_topic_stream
     from trendstream.streaming.processor import Processor
     records = kafka_topic_stream(spark, args.bootstrap_servers, args.topic)
+    from trendstream.streaming.monitor import BatchMonitor
     Processor(spark, records, spark.read.parquet(args.gazetteer), args.tables, args.checkpoints,
-              landed_path=args.landed, dry_run=args.dry_run, rocksdb_state=args.rocksdb).run()
+              landed_path=args.landed, dry_run=args.dry_run, rocksdb_state=args.rocksdb,
+              monitor=BatchMonitor()).run()
     return 0
 
 

@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from trendstream.operators.geo import country_udf, gazetteer_rows
 from trendstream.sources.topic import counted_fields
 from trendstream.streaming import aggregates
+from trendstream.streaming.monitor import BatchMonitor
 from trendstream.streaming.sinks import AppendTable, MergeTable, OverwriteTable
 
 log = logging.getLogger("trendstream.processor")
@@ -98,6 +99,7 @@ class Processor:
     dry_run: bool = False         # print every batch to standard output instead of writing
     landed_path: str | None = None  # parse and enrich once into this table; counts read it
     rocksdb_state: bool = False   # keep window state in RocksDB instead of on the heap
+    monitor: BatchMonitor | None = None  # records every batch; warns when one overruns
     queries: dict[str, StreamingQuery] = field(default_factory=dict)
 
     def _land(self, trigger: dict | None) -> DataFrame:
@@ -138,6 +140,8 @@ class Processor:
         return AppendTable(self.table_path(table), row_log=self.row_log)
 
     def start_all(self, trigger: dict | None = None) -> dict[str, StreamingQuery]:
+        if self.monitor is not None:
+            self.spark.streams.addListener(self.monitor)
         if self.rocksdb_state:
             # Read when a query first starts; a checkpoint keeps the provider it began with.
             self.spark.conf.set("spark.sql.streaming.stateStore.providerClass",
