@@ -127,14 +127,15 @@ def panel_top_countries(spark: SparkSession, data_dir: str, k: int = TOP_COUNTRI
                    .groupBy(F.col("country").alias("value"))
                    .agg(F.sum("n").alias("metric")))
     ranked = top_k(per_country, [F.desc("metric"), F.asc("value")], k)
-    return ranked.select(F.col("rank").cast("int"), "value", "metric")
+    return ranked.select(F.col("rank").cast("int"), "value", "metric").orderBy("rank")
 
 
 def _ranked_hashtags(occurrences: DataFrame, stamp: float) -> DataFrame:
     per_tag = occurrences.groupBy(F.col("hashtag").alias("value")) \
         .agg(F.count(F.lit(1)).alias("metric"))
     ranked = rank_all(per_tag, [F.desc("metric"), F.asc_nulls_last("value")])
-    return ranked.select(_ts_literal(stamp).alias("time"), "rank", "value", "metric")
+    return ranked.select(_ts_literal(stamp).alias("time"), "rank", "value", "metric") \
+        .orderBy("rank")
 
 
 def panel_hashtags(spark: SparkSession, data_dir: str, as_of: TimeLike = None) -> DataFrame:
@@ -175,7 +176,8 @@ def panel_country_hashtags(spark: SparkSession, data_dir: str, country: str = TR
             .filter(F.col("country") == country))
     per_tag = kept.groupBy(F.col("hashtag").alias("value")).agg(F.sum("n").alias("metric"))
     ranked = rank_all(per_tag, [F.desc("metric"), F.asc_nulls_last("value")])
-    return ranked.select(_ts_literal(stamp).alias("time"), "rank", "value", "metric")
+    return ranked.select(_ts_literal(stamp).alias("time"), "rank", "value", "metric") \
+        .orderBy("rank")
 
 
 def refresh_minute_series(spark: SparkSession, data_dir: str) -> DataFrame:
