@@ -212,3 +212,21 @@ def test_monitor_records_every_batch(spark, tmp_path):
     assert sum(r.input_rows for r in progress if r.query == "hashtag_counts") == \
         read_table(spark, d, "topic_records").count()
     assert all(r.overran for r in progress if r.duration_ms > 1)
+
+
+def test_service_ends_as_a_whole_when_one_query_stops(spark, tmp_path):
+    import threading
+    import time
+    from trendstream.plans.streams import topic_stream
+    from trendstream.streaming.processor import Processor
+    d = data_dir("sf0.001")
+    processor = Processor(spark, topic_stream(spark, d), read_table(spark, d, "gazetteer"),
+                          str(tmp_path / "t"), str(tmp_path / "c"))
+    runner = threading.Thread(target=processor.run)
+    runner.start()
+    while len(processor.queries) < 5 or not all(q.isActive for q in processor.queries.values()):
+        time.sleep(0.5)
+    processor.queries["hashtag_counts"].stop()
+    runner.join(timeout=120)
+    assert not runner.is_alive()
+    assert not any(q.isActive for q in processor.queries.values())

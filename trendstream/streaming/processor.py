@@ -157,12 +157,19 @@ class Processor:
         return self.queries
 
     def run(self) -> None:
-        """Start every count on the update period and block until any of them stops."""
+        """Start every count on the update period and block until any of them stops;
+        then stop the others, so the service ends as a whole."""
+        # Queries that ended earlier in this session must not count as "any".
+        self.spark.streams.resetTerminated()
         self.start_all()
-        self.spark.streams.awaitAnyTermination()
-        for table, q in self.queries.items():
-            if q.exception():
-                log.error("query %s stopped: %s", table, q.exception())
+        try:
+            self.spark.streams.awaitAnyTermination()
+        finally:
+            for table, q in self.queries.items():
+                if q.isActive:
+                    q.stop()
+                elif q.exception():
+                    log.error("query %s stopped: %s", table, q.exception())
 
     def run_until_caught_up(self) -> None:
         """Drain the available input through all five counts concurrently, then return."""
