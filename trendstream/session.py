@@ -1,4 +1,5 @@
-"""Session-level helpers: where durable job state lives, and size-checked broadcasts."""
+"""Session-level helpers: where durable job state lives, stored intermediate tables, and
+size-checked broadcasts."""
 
 from __future__ import annotations
 
@@ -12,26 +13,61 @@ from pyspark.sql import functions as F
 # instead of being broadcast to every executor.
 BROADCAST_MAX_ROWS = 1_000_000
 
+# Folders that this process made under the checkpoint root.
+_run_dirs: list[str] = []
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared folder for checkpoints and job-owned tables.
 
-    The cluster names it in ``spark.checkpoint.dir``.  Only when the session has
-    none (a local test session) is a private temporary folder set up.
+    The cluster names it in ``spark.checkpoint.dir``.  A local session without
+    one gets a private temporary folder.  On a cluster that would be a folder
+    other machines cannot read, so a missing setting is an error there.
     """
-    current = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    current = context.getCheckpointDir()
     if current:
         return current
-    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    configured = context.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise ValueError("spark.checkpoint.dir must name a folder that the driver and all "
+                             "executors share")
         configured = tempfile.mkdtemp(prefix="trendstream-")
-    spark.sparkContext.setCheckpointDir(configured)
-    return spark.sparkContext.getCheckpointDir() or configured
+    context.setCheckpointDir(configured)
+    return context.getCheckpointDir() or configured
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for one run of job ``name``."""
-    return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    path = f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    _run_dirs.append(path)
+    return path
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet in a fresh run folder and read back.
+
+    It cuts lineage: later steps reread the shared files instead of repeating
+    the work, also after an executor is lost, and Spark knows the table's size
+    when it picks a join.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def remove_run_dirs(spark: SparkSession) -> int:
+    """Delete the run folders this process made (stored tables, stream state); return how many.
+
+    Call it once the results that read them are written or no longer needed.
+    """
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    removed = 0
+    while _run_dirs:
+        path = jvm.org.apache.hadoop.fs.Path(_run_dirs.pop())
+        removed += bool(path.getFileSystem(conf).delete(path, True))
+    return removed
 
 
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
