@@ -8,44 +8,45 @@ from pyspark.sql import functions as F
 from trendstream.session import stored
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Hang every larger neighbour of a node on the smallest node around it."""
-    both = edges.unionByName(edges.select(F.col("low").alias("high"), F.col("high").alias("low")))
-    least = both.groupBy("high").agg(F.min("low").alias("root"))
-    least = least.select(F.col("high").alias("centre"), F.least("high", "root").alias("root"))
-    return (both.select(F.col("high").alias("centre"), F.col("low").alias("high"))
-            .filter(F.col("high") > F.col("centre"))
-            .join(least, "centre").select("high", F.col("root").alias("low")).distinct())
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Hang a node and its smaller neighbours on the smallest of them."""
-    least = edges.groupBy("high").agg(F.min("low").alias("root"))
-    moved = (edges.join(least, "high").filter(F.col("low") > F.col("root"))
-             .select(F.col("low").alias("high"), F.col("root").alias("low")))
-    return moved.unionByName(least.withColumnRenamed("root", "low")).distinct()
-
-
 def connected_components(links: DataFrame) -> DataFrame:
     """``node, component``: each linked node with the smallest node it can reach.
 
     ``links`` has two columns of comparable ids; direction, repeats and self-links
     do not matter, links with a null end are ignored, and nodes without links are not
-    in the result.  Large-star and small-star steps alternate until every node hangs
-    directly on its smallest node.  Each step combines before it shuffles, so a node with
-    very many links is no single task's work.
+    in the result.
+
+    In each round every node moves to the first of itself and its neighbours, and links follow
+    their ends until none is left.  The smallest id is first in one round, which settles stars at
+    once; the next round's order is random, so that a long chain shrinks by a constant
+    share.  Neighbours are compared before the shuffle, so a node with very many
+    links is no single task's work.
     """
     a, b = links.columns
-    edges = (links.filter(F.col(a) != F.col(b))
-             .select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).distinct())
-    edges = stored(edges, "links")
-    state = None
+    edges = links.filter(F.col(a) != F.col(b)).select(F.col(a).alias("a"), F.col(b).alias("b"))
+    placed = None
+    turn = 0
     while True:
-        now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))
-                        ).first()
-        if now == state or not now[0]:
+        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+
+        def order(node, turn=turn):
+            return F.xxhash64(node, F.lit(turn)) if turn % 2 else F.col(node)
+
+        best = both.groupBy("a").agg(F.min_by("b", order("b")).alias("b"),
+                                     F.min(order("b")).alias("rank"))
+        moves = stored(best.select(F.col("a").alias("at"), F.when(
+            F.col("rank") < order("a"), F.col("b")).otherwise(F.col("a")).alias("to")), "moves")
+        placed = moves.select(F.col("at").alias("node"), F.col("to").alias("place")) \
+            if placed is None else placed.join(moves, F.col("place") == F.col("at"), "left") \
+            .select("node", F.coalesce("to", "place").alias("place"))
+        first, second = moves.toDF("a", "new_a"), moves.toDF("b", "new_b")
+        edges = stored(edges.join(first, "a").join(second, "b").filter("new_a != new_b")
+                       .select(F.least("new_a", "new_b").alias("a"),
+                               F.greatest("new_a", "new_b").alias("b")).distinct(), "links")
+        turn += 1
+        if edges.isEmpty():
             break
-        state = now
-        edges = stored(_small_star(_large_star(edges)), "links")
-    return edges.select(F.col("high").alias("node"), F.col("low").alias("component")).unionByName(
-        edges.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct())
+        if turn % 4 == 0:
+            placed = stored(placed, "places")
+    placed = stored(placed, "places")
+    return placed.join(placed.groupBy("place").agg(F.min("node").alias("component")), "place") \
+        .select("node", "component")
