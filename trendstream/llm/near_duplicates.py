@@ -5,7 +5,7 @@ one-permutation MinHash signature: one hash pass fills all bins, and an empty bi
 from a bin that a hash sequence of its own picks.  Bands of the signature put classes into buckets.  In a
 bucket, members are compared with one centre only, never all with all.  Links count once
 the full shingle sets confirm them.  Buckets whose members are still in several groups get
-other centres, until a whole pass links nothing more.
+more centres, for two passes at least and until one confirms no more than one in a thousand of the pairs it compares.
 """
 
 from __future__ import annotations
@@ -32,6 +32,8 @@ from trendstream.sources.tables import read_table
 BANDS = 32
 ROWS = 4
 BINS = BANDS * ROWS
+# New centres per bucket and pass: buckets of up to four members are compared in full.
+CENTRES = 3
 # For each bin, the order in which it asks other bins when it is empty.
 _PROBES = np.argsort(mix(np.arange(BINS * BINS)).reshape(BINS, BINS), axis=1)
 
@@ -155,28 +157,33 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     groups = stored(connected_components(links), "groups")
     passes = 0
     while True:
-        # Buckets with members of several groups: all of those against another centre.
+        # Buckets with members of several groups: those of other groups against more centres.
         placed = (members.join(groups, "node", "left")
                   .select("bucket", "node", "centre", F.coalesce("component", "node").alias("group")))
-        order = F.struct(F.xxhash64("node", F.lit(passes)), "node", "group") if passes else \
-            F.struct(F.when(F.col("node") == F.col("centre"), 0).otherwise(1), "node", "group")
-        mixed = (placed.groupBy("bucket").agg(F.min("group").alias("_a"), F.max("group").alias("_b"),
-                                              F.min(order).alias("_c"))
-                 .filter("_a < _b").select("bucket", F.col("_c.node").alias("centre"),
-                                           F.col("_c.group").alias("centre_group")))
+        orders = [F.xxhash64("node", F.lit(CENTRES * passes + i)) for i in range(CENTRES)]
+        if not passes:  # so far, a member was compared with the centre of one bucket only
+            orders[0] = F.when(F.col("node") == F.col("centre"), 0).otherwise(1)
+        mixed = (placed.groupBy("bucket").agg(
+            F.min("group").alias("_a"), F.max("group").alias("_b"),
+            *[F.min_by(c, o).alias(f"{c}{i}") for i, o in enumerate(orders)
+              for c in ("node", "group")]).filter("_a < _b")
+            .select("bucket", F.explode(F.array_distinct(F.array(*[
+                F.struct(F.col(f"node{i}").alias("centre"), F.col(f"group{i}").alias("centre_group"))
+                for i in range(CENTRES)]))).alias("c")).select("bucket", "c.*"))
         pairs = (placed.drop("centre").join(mixed, "bucket").filter("group != centre_group")
-                 .select("node", "centre").distinct()
+                 .select(F.greatest("node", "centre").alias("node"),
+                         F.least("node", "centre").alias("centre")).distinct()
                  .join(tested, ["node", "centre"], "left_anti"))
         pairs = stored(pairs, "pairs")
         more = stored(_confirmed(pairs, texts, size, percent), "links")
-        passes += 1
-        if more.isEmpty():
-            if passes > 2:
-                break
-        else:
+        found = more.count()
+        if found:
             links = links.unionByName(more)
             groups = stored(connected_components(links), "groups")
+        if passes and 1000 * found <= pairs.count():
+            break
         tested = tested.unionByName(pairs)
+        passes += 1
     component = F.coalesce("component", "node", "doc_id")
     return (signatures.drop("bands").join(classes.select("digest", "node"), "digest", "left")
             .join(groups, "node", "left")
