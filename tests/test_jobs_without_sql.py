@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from pyspark.sql import functions as F
 
 from conftest import data_dir
@@ -115,8 +116,11 @@ def test_dry_run_prints_instead_of_writing(spark, tmp_path, capfd):
                           str(tmp_path / "tables"), str(tmp_path / "checkpoints"), dry_run=True)
     processor.run_until_caught_up()
     assert not (tmp_path / "tables").exists()
-    preview = streams.console_preview(spark, d)
-    assert preview.count() >= 1
+    sys.stdout.flush()
+    capfd.readouterr()
+    preview = streams.console_preview(spark, d).collect()
+    lines = [x for x in capfd.readouterr().out.splitlines() if "\t" in x]
+    assert len(preview) >= 1 and len(lines) == sum(r.rows for r in preview) > 20
 
 
 def test_shared_parse_gives_the_same_tables(spark, tmp_path):

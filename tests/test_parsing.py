@@ -97,3 +97,15 @@ def test_nested_wrong_type_keeps_siblings_and_counts_match_narrow_parse(spark):
     for offset in (0, 1):
         assert (full[offset].location, full[offset].hashtags) == \
             (narrow[offset].location, narrow[offset].hashtags)
+
+
+def test_a_message_cut_anywhere_has_no_fields(spark):
+    whole = json.dumps({"Id": 1, "CreatedAt": 5000, "HashtagEntities": [{"Text": "a", "Start": 1}],
+                        "Text": "x", "User": {"Id": 3, "Location": "Kyiv"}})
+    # Made-up defects: every cut, text after the end, and single quotes.
+    broken = [whole[:i] for i in range(1, len(whole))] + [whole + " x", "{'Id': 1, 'CreatedAt': 5}"]
+    records = _records(spark, broken)
+    for r in topic.parse_posts(records).collect():
+        assert r.corrupt and (r.id, r.created_at, r.text, r.location, r.hashtags) == (None,) * 5
+    assert topic.counted_fields(records).filter(
+        "sec IS NOT NULL OR location IS NOT NULL OR hashtags IS NOT NULL").isEmpty()

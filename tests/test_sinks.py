@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql.types import StructType
 
+from trendstream.streaming import sinks
 from trendstream.streaming.sinks import (AppendTable, MergeTable, OverwriteTable, read_merged,
                                          read_row_log, read_table)
 
@@ -49,3 +51,14 @@ def test_overwrite_keeps_last_non_empty_batch(spark, tmp_path):
     sink(_batch(spark, [(2, "w2", "b"), (3, "w2", "c")]), 1)
     sink(_batch(spark, []), 2)
     assert _rows(read_table(spark, path, StructType.fromDDL(DDL))) == [(2, "w2", "b"), (3, "w2", "c")]
+
+
+def test_a_damaged_table_is_an_error_and_a_missing_one_is_empty(spark, tmp_path):
+    from pyspark.sql.types import LongType, StructType
+    schema = StructType().add("num", LongType())
+    assert sinks.read_table(spark, str(tmp_path / "none"), schema).count() == 0
+    (tmp_path / "bad").mkdir()
+    # Made-up damage: not a Parquet file.
+    (tmp_path / "bad" / "part-0.parquet").write_bytes(b"not parquet at all")
+    with pytest.raises(Exception, match="."):
+        sinks.read_table(spark, str(tmp_path / "bad"), schema).count()

@@ -176,18 +176,18 @@ def trend_stream_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-def console_preview(spark: SparkSession, data_dir: str, rows_per_batch: int = 20) -> DataFrame:
+def console_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dry run: print each micro-batch of the per-minute count to standard output, untruncated.
 
-    Returns the per-minute count the dry run printed from, read as a table.
+    Returns how many rows each micro-batch printed: ``batch_id, rows``.
     """
     run = new_run_dir(spark, "console_preview")
     plan = aggregates.minute_counts(counted_fields(topic_stream(spark, data_dir)))
+    printed: list[tuple[int, int]] = []
     query = console(plan, f"{run}/checkpoint", "complete", "console_preview",
-                    {"availableNow": True}, rows_per_batch)
+                    {"availableNow": True}, printed)
     query.awaitTermination()
-    progress = [(p["batchId"], p["numInputRows"]) for p in query.recentProgress]
-    return spark.createDataFrame(progress, "batch_id BIGINT, input_rows BIGINT")
+    return spark.createDataFrame(printed, "batch_id BIGINT, rows BIGINT")
 
 
 def land_parsed_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,7 +214,7 @@ def land_parsed_posts(spark: SparkSession, data_dir: str) -> DataFrame:
              .option("checkpointLocation", f"{run}/checkpoint").outputMode("append")
              .queryName("parsed_posts").trigger(availableNow=True).start())
     query.awaitTermination()
-    return spark.read.parquet(f"{run}/table").select(*columns)
+    return spark.read.schema(landed.schema).parquet(f"{run}/table").select(*columns)
 
 
 def stream_restart_resume(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,10 +66,19 @@ def decode_payload(records: DataFrame) -> DataFrame:
     return records.select(F.col("value").cast("string").alias("value"))
 
 
+def _whole(value_text: Column) -> Column:
+    """True when the text is one complete JSON value, with nothing missing and nothing after it."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), value_text, F.lit("]"))) == 1,
+                      F.lit(False))
+
+
 def _parsed(value_text: Column, full: bool) -> Column:
+    """The message's fields; NULL unless it is complete, as the reader would keep what
+    stands before a cut."""
     schema = with_corrupt_column(post_schema() if full else counting_schema())
-    return F.from_json(value_text, schema, {"mode": "PERMISSIVE",
-                                            "columnNameOfCorruptRecord": CORRUPT_COLUMN})
+    return F.from_json(F.when(_whole(value_text), value_text), schema,
+                       {"mode": "PERMISSIVE", "allowSingleQuotes": "false",
+                        "columnNameOfCorruptRecord": CORRUPT_COLUMN})
 
 
 def parse_posts(records: DataFrame) -> DataFrame:
@@ -80,9 +89,11 @@ def parse_posts(records: DataFrame) -> DataFrame:
     and ``corrupt``; a field of the wrong type is NULL and flags the message,
     the others are kept.  Names are case-sensitive; unknown fields are ignored.
     """
-    p = _parsed(F.col("value").cast("string"), full=True)
+    value = F.col("value").cast("string")
+    broken = (F.length(value) > 0) & ~_whole(value)
     return (records
-            .select("partition", "offset", p.alias("p"))
+            .select("partition", "offset", _parsed(value, full=True).alias("p"),
+                    F.coalesce(broken, F.lit(False)).alias("broken"))
             .select("partition", "offset",
                     F.col("p.Id").alias("id"),
                     F.col("p.CreatedAt").alias("created_at"),
@@ -90,7 +101,7 @@ def parse_posts(records: DataFrame) -> DataFrame:
                     F.col("p.User.Id").alias("user_id"),
                     F.col("p.User.Location").alias("location"),
                     hashtag_texts("p.HashtagEntities").alias("hashtags"),
-                    F.coalesce(F.col(f"p.{CORRUPT_COLUMN}").isNotNull(), F.lit(False))
+                    (F.col("broken") | F.col(f"p.{CORRUPT_COLUMN}").isNotNull())
                     .alias("corrupt")))
 
 
@@ -120,9 +131,7 @@ def quarantine_reason(records: DataFrame) -> DataFrame:
     """
     text = F.col("value").cast("string")
     parsed = _parsed(text, full=True)
-    # Valid JSON whose top level is an object: '$' extracts the whole document
-    # only when it parses.
-    is_object = text.rlike(r"^\s*\{") & F.get_json_object(text, "$").isNotNull()
+    is_object = text.rlike(r"^\s*\{") & _whole(text)
     reason = (F.when(F.col("value").isNull() | (F.length(F.col("value")) == 0), "empty")
               .when(~is_object, "not_object")
               .when(F.col(f"p.{CORRUPT_COLUMN}").isNotNull(), "wrong_type")

@@ -66,10 +66,22 @@ def start(df: DataFrame, sink: Callable, checkpoint: str, output_mode: str, name
 
 
 def console(df: DataFrame, checkpoint: str, output_mode: str, name: str | None,
-            trigger: dict | None = None, rows_per_batch: int = 20) -> StreamingQuery:
-    """Print each micro-batch of ``df`` to standard output, untruncated (a dry run)."""
-    writer = (df.writeStream.format("console").outputMode(output_mode)
-              .option("truncate", "false").option("numRows", str(rows_per_batch))
+            trigger: dict | None = None,
+            printed: list[tuple[int, int]] | None = None) -> StreamingQuery:
+    """Print every row of each micro-batch of ``df`` to standard output, untruncated (a dry run).
+
+    Rows are fetched one partition at a time.  ``printed`` gets each batch's id and row count.
+    """
+    def show(batch: DataFrame, batch_id: int) -> None:
+        print(f"Batch {batch_id}: {', '.join(batch.columns)}")
+        rows = 0
+        for row in batch.toLocalIterator():
+            print(*row, sep="\t")
+            rows += 1
+        if printed is not None:
+            printed.append((batch_id, rows))
+
+    writer = (df.writeStream.foreachBatch(show).outputMode(output_mode)
               .option("checkpointLocation", checkpoint))
     if name:
         writer = writer.queryName(name)

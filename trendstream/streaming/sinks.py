@@ -20,6 +20,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -109,11 +110,14 @@ class JdbcTable(_BatchSink):
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
+    """False for a missing or empty table; any other failure to read it is raised."""
     try:
         spark.read.parquet(path).schema
         return True
-    except Exception:
-        return False
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
