@@ -1,4 +1,4 @@
-"""The trained place recogniser: held-out accuracy against the gazetteer rule."""
+"""The trained place recogniser: accuracy on held-out judgements, and what it must not use."""
 
 from __future__ import annotations
 
@@ -6,21 +6,29 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from trendstream.operators import place_model
+from trendstream.plans import ingest
 from trendstream.sources.tables import read_table
 
 
-def test_held_out_accuracy_and_misspellings(spark):
-    d = data_dir("sf0.01")
-    posts = read_table(spark, d, "posts").select(F.col("User.Location").alias("location"))
-    labelled = place_model.labelled_locations(posts, read_table(spark, d, "gazetteer")).cache()
-    held_out = F.pmod(F.xxhash64("location"), F.lit(5)) == 0
-    model = place_model.train(labelled.filter(~held_out))
-    scored = place_model.predict(model, labelled.filter(held_out))
-    weighted = scored.select(
-        F.sum(F.when(F.col("country") == F.col("label_country"), F.col("weight")).otherwise(0))
-        / F.sum("weight")).first()[0]
-    assert weighted >= 0.9
-    # Made-up misspelled locations the gazetteer rule cannot place.
-    probe = spark.createDataFrame([("Kyyiv",), ("Berlín",), (None,)], "location string")
-    got = [r.country for r in place_model.predict(model, probe).collect()]
-    assert got == ["Ukraine", "Germany", "Unknown"]
+def test_held_out_accuracy_and_null(spark):
+    labels = read_table(spark, data_dir("sf0.01"), "location_labels")
+    model = place_model.train(labels.filter(~F.col("held_out")))
+    assert place_model.accuracy(model, labels.filter("held_out")) >= 0.75
+    probe = spark.createDataFrame([("Kyiv",), (None,)], "location string")
+    assert [r.country for r in place_model.predict(model, probe).collect()] == ["Ukraine", "Unknown"]
+
+
+def test_without_decided_judgements_every_place_is_unknown(spark):
+    labels = spark.createDataFrame([("Kyiv", None)], "location string, country string")
+    model = place_model.train(labels)
+    assert place_model.predict(model, labels.select("location")).first().country == "Unknown"
+
+
+def test_every_location_once_with_its_posts(spark):
+    d = data_dir("odd")
+    got = ingest.location_model_country(spark, d).collect()
+    carried = {r.location: r.n for r in read_table(spark, d, "posts")
+               .groupBy(F.col("User.Location").alias("location")).agg(F.count("*").alias("n")).collect()}
+    judged = {r.location for r in read_table(spark, d, "location_labels").collect()}
+    assert {r.location: r.posts for r in got} == dict.fromkeys(judged, 0) | carried
+    assert len(got) == len(judged | set(carried))

@@ -1,12 +1,9 @@
 """A trained place recogniser: country of a free-text location from a text classifier.
 
-The gazetteer rule only knows the names it lists.  This model learns from the
-feed itself instead: each distinct profile location is labelled by the
-gazetteer rule (``Unknown`` included) and weighted by how many posts carry it.
-A multinomial Naive Bayes classifier is trained on character n-grams and word
-tokens of the lower-cased text.  It then scores every location, including
-ones the rule cannot place, such as misspellings and flag emoji seen next to
-a country's name elsewhere in the feed.
+The gazetteer rule only knows the names it lists.  This model learns from locations that
+people read and assigned to a country, ``Unknown`` included.  A multinomial Naive Bayes
+classifier is trained on character n-grams and word tokens of the lower-cased text, so it also
+places misspellings and towns that no list names.  Differing judgements of one text all count.
 
 Training is a distributed aggregation (feature counts per class) and scoring
 is a per-row JVM transform; no row-at-a-time Python runs.
@@ -23,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendstream.functions.text import tokens
-from trendstream.operators.geo import UNKNOWN, resolve_locations
+from trendstream.operators.geo import UNKNOWN
 
 # Hashed feature space; the model holds one weight per feature and country.
 FEATURES = 1 << 16
@@ -43,41 +40,46 @@ def _pipeline() -> Pipeline:
     terms = SQLTransformer(
         statement="SELECT *, concat(_bigrams, _trigrams, _words) AS _terms FROM __THIS__")
     hashing = HashingTF(inputCol="_terms", outputCol="features", numFeatures=FEATURES)
-    bayes = NaiveBayes(modelType="multinomial", smoothing=SMOOTHING, weightCol="weight")
+    bayes = NaiveBayes(modelType="multinomial", smoothing=SMOOTHING)
     return Pipeline(stages=[bigrams, trigrams, terms, hashing, bayes])
 
 
 @dataclass
 class PlaceModel:
-    """A fitted recogniser: the scoring pipeline and the country of each class index."""
+    """A fitted recogniser (none without training rows) and the country of each class index."""
 
-    pipeline: PipelineModel
+    pipeline: PipelineModel | None
     countries: list[str]
 
 
-def labelled_locations(posts: DataFrame, gazetteer: DataFrame) -> DataFrame:
-    """Distinct non-NULL locations with their post count and gazetteer-rule country:
-    ``location, weight, label_country``."""
-    per_location = (posts.filter(F.col("location").isNotNull())
-                    .groupBy("location").agg(F.count(F.lit(1)).cast("double").alias("weight")))
-    resolved = resolve_locations(per_location.filter(F.col("weight") > 0), gazetteer)
-    return (per_location.join(resolved, "location")
-            .select("location", "weight", F.col("country").alias("label_country")))
-
-
-def train(labelled: DataFrame) -> PlaceModel:
-    """Fit the recogniser on ``location, weight, label_country`` rows."""
-    indexer = StringIndexer(inputCol="label_country", outputCol="label").fit(labelled)
-    pipeline = _pipeline().fit(_terms(indexer.transform(labelled), "location"))
+def train(labels: DataFrame) -> PlaceModel:
+    """Fit the recogniser on ``location, country`` judgements; undecided (NULL) ones are left out."""
+    decided = labels.filter(F.col("location").isNotNull() & F.col("country").isNotNull()) \
+        .select("location", "country")
+    if decided.isEmpty():
+        return PlaceModel(None, [])
+    indexer = StringIndexer(inputCol="country", outputCol="label",
+                            stringOrderType="alphabetAsc").fit(decided)
+    pipeline = _pipeline().fit(_terms(indexer.transform(decided), "location"))
     return PlaceModel(pipeline, list(indexer.labels))
 
 
 def predict(model: PlaceModel, df: DataFrame, location: str = "location",
             country: str = "country") -> DataFrame:
     """``df`` with the model's ``country`` for its ``location``; NULL gives ``Unknown``."""
+    if model.pipeline is None:
+        return df.withColumn(country, F.lit(UNKNOWN))
     scored = model.pipeline.transform(_terms(df, location))
     named = IndexToString(inputCol="prediction", outputCol="_predicted",
                           labels=model.countries).transform(scored)
     out = named.withColumn(country, F.when(F.col(location).isNull(), F.lit(UNKNOWN))
                            .otherwise(F.col("_predicted")))
     return out.select(*df.columns, country)
+
+
+def accuracy(model: PlaceModel, labels: DataFrame) -> float | None:
+    """Share of the decided judgements in ``labels`` whose country the model guesses."""
+    decided = labels.filter(F.col("country").isNotNull()) \
+        .select("location", F.col("country").alias("judged"))
+    return predict(model, decided).agg(
+        F.avg((F.col("country") == F.col("judged")).cast("double"))).first()[0]
