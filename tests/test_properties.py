@@ -73,22 +73,21 @@ def test_top_k_per_group_keeps_k_best(spark):
 
 def test_heavy_hitters_bounds_hold_with_small_summaries(spark):
     rng = random.Random(11)
-    # Built rows: a few heavy tags over a long tail, spread over 30 minutes.
-    tags = ["heavy"] * 40 + ["mid"] * 10 + [f"tail{i}" for i in range(300)]
-    rows = [(rng.randint(0, 1800), rng.choice(tags)) for _ in range(20000)]
+    # Built rows: a few heavy tags over a tail much longer than a sketch, spread over 30 minutes.
+    tags = ["heavy"] * 400 + ["mid"] * 100 + [f"tail{i}" for i in range(2000)]
+    rows = [(rng.randint(0, 1800), rng.choice(tags)) for _ in range(20000)] + [(5, None)] * 50
     df = spark.createDataFrame(rows, "sec long, hashtag string").repartition(9)
-    k, support = 30, 2
-    # Fan-in 2 over 9 partitions merges through a tree of several levels.
+    support, error = 3, 3.5 / 512     # 384 tracked tags need a sketch of 512
     got = {(r.window_start, r.hashtag): r.est
-           for r in window_heavy_hitters(df, k=k, support_percent=support, fan_in=2).collect()}
-    exact = window_counts(df, "sec", ["hashtag"]).collect()
+           for r in window_heavy_hitters(df, tracked=384, support_percent=support).collect()}
+    exact = window_counts(df.filter("hashtag IS NOT NULL"), "sec", ["hashtag"]).collect()
     totals = {}
     for r in exact:
         totals[r.window_start] = totals.get(r.window_start, 0) + r.num
     counts = {(r.window_start, r.hashtag): r.num for r in exact}
     for (w, h), est in got.items():
         c = counts.get((w, h), 0)
-        assert c <= est <= c + totals[w] / (k + 1)
+        assert c <= est <= c + error * totals[w]
     for (w, h), c in counts.items():
         if c * 100 >= support * totals[w]:
             assert (w, h) in got

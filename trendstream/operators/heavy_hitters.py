@@ -1,145 +1,46 @@
-"""Heavy-hitter hashtags per sliding window with bounded memory (Misra-Gries summaries).
+"""Heavy-hitter hashtags per sliding window, from Spark's bounded-memory frequent-items sketch.
 
-A summary keeps at most ``k`` counters.  Merging two summaries adds their
-counters and, when more than ``k`` remain, subtracts the (k+1)-th largest
-value from every counter and drops those that are no longer positive.  For
-any merge tree over a stream of N items the kept counter ``m(h)`` satisfies
-``c(h) - D <= m(h) <= c(h)`` with ``D = (N - sum of counters) / (k + 1)``
-(mergeable summaries, Agarwal et al. 2012).  So ``est = m(h) + floor(D)``
-is an over-estimate by at most ``N / (k + 1)``.
-
-Stages, each with bounded memory per task:
-
-1. every input partition summarizes its rows per one-minute bucket, holding
-   at most ``max_open_buckets`` summaries and flushing the oldest beyond that;
-2. the summaries of a bucket are merged in a tree of fixed fan-in, so no
-   merge group holds more than (fan-in x k) counters;
-3. each window merges the summaries of its ten buckets.
-
-The exact occurrence count N per window comes from a plain aggregate.
-A tag is reported when ``est >= support * N``.
+One sketch is built per minute with map-side partial aggregation, and each window combines
+the sketches of its ten minutes, so no task holds more than a sketch's items per minute or
+window, however many tags there are.  A sketch never counts a tag too low, and too high by at
+most ``3.5 / size`` of the window's occurrences, ``size`` being the least power of two from
+``tracked / 0.75``.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendstream.functions.time import floor_to
-from trendstream.operators.windows import SLIDE_SECONDS, WINDOW_SECONDS, windows_from_buckets
+from trendstream.operators.windows import (BUCKET, PARTIAL, SLIDE_SECONDS, WINDOW_SECONDS,
+                                           bucket_counts)
 
-COUNTERS = 999           # error at most N / 1000
+TRACKED = 3000           # estimates at most 0.09% of a window's occurrences too high
 SUPPORT_PERCENT = 1      # report tags with est >= 1% of a window's occurrences
-FAN_IN = 64             # summaries merged per group
-SUMMARY_DDL = "key BIGINT, hashtag STRING, cnt BIGINT"
-
-
-def _reduce_frame(summary: pd.DataFrame, k: int) -> pd.DataFrame:
-    """Cut every key's summary in ``summary`` (``key, hashtag, cnt``) to at most k counters."""
-    sizes = summary.groupby("key", sort=False)["cnt"].transform("size")
-    over = summary[sizes > k]
-    if over.empty:
-        return summary
-    over = over.sort_values(["key", "cnt"], ascending=[True, False])
-    position = over.groupby("key", sort=False).cumcount()
-    cut = over[position == k].set_index("key")["cnt"]
-    over = over.assign(cnt=over["cnt"] - over["key"].map(cut))
-    return pd.concat([summary[sizes <= k], over[over["cnt"] > 0]], ignore_index=True)
-
-
-def merge_summaries(frame: pd.DataFrame, k: int = COUNTERS) -> pd.DataFrame:
-    """Merge the summaries in ``frame`` (``key, hashtag, cnt`` and any other group
-    columns, constant within the frame) into one."""
-    groups = [c for c in frame.columns if c not in ("hashtag", "cnt")]
-    if frame.empty:
-        return frame[[*groups, "hashtag", "cnt"]]
-    summed = frame.groupby("hashtag", sort=False)["cnt"].sum()
-    if len(summed) > k:
-        cut = summed.nlargest(k + 1).iloc[-1]
-        summed = summed[summed > cut] - cut
-    out = pd.DataFrame({"hashtag": summed.index.astype(object),
-                        "cnt": summed.values.astype("int64")})
-    for c in groups:
-        out.insert(len(out.columns) - 2, c, frame[c].iloc[0])
-    return out[[*groups, "hashtag", "cnt"]]
-
-
-def _partition_summaries(k: int, max_open_buckets: int):
-    def summarize(batches):
-        state = pd.DataFrame({"key": pd.Series(dtype="int64"),
-                              "hashtag": pd.Series(dtype=object),
-                              "cnt": pd.Series(dtype="int64")})
-        for batch in batches:
-            counts = batch.groupby(["key", "hashtag"], sort=False).size().rename("cnt").reset_index()
-            state = (pd.concat([state, counts], ignore_index=True)
-                     .groupby(["key", "hashtag"], sort=False, as_index=False)["cnt"].sum())
-            state = _reduce_frame(state, k)
-            keys = state["key"].unique()
-            if len(keys) > max_open_buckets:
-                # Flush the oldest buckets; a bucket seen again later starts a new summary.
-                done = state["key"].isin(np.sort(keys)[: len(keys) - max_open_buckets])
-                yield state[done]
-                state = state[~done]
-        if len(state):
-            yield state
-    return summarize
 
 
-def bucket_summaries(occurrences: DataFrame, k: int = COUNTERS,
-                     slide_seconds: int = SLIDE_SECONDS, max_open_buckets: int = 64,
-                     fan_in: int = FAN_IN) -> DataFrame:
-    """One summary per slide-aligned bucket: ``key`` (bucket seconds), ``hashtag, cnt``.
-
-    The partition summaries of a bucket are merged in a tree: ``fan_in``
-    partitions at a time, level after level, so no merge group holds more than
-    ``fan_in * k`` counters however many partitions the input has.
-    """
-    rows = occurrences.select(floor_to("sec", slide_seconds).alias("key"), "hashtag")
-    width = rows.rdd.getNumPartitions()
-    summaries = (rows.mapInPandas(_partition_summaries(k, max_open_buckets), SUMMARY_DDL)
-                 .withColumn("_node", F.spark_partition_id().cast("long")))
-
-    def merge(frame: pd.DataFrame) -> pd.DataFrame:
-        return merge_summaries(frame, k)
-
-    while width > fan_in:
-        summaries = (summaries.withColumn("_node", F.floor(F.col("_node") / fan_in))
-                     .groupBy("key", "_node")
-                     .applyInPandas(merge, "key BIGINT, _node BIGINT, hashtag STRING, cnt BIGINT"))
-        width = -(-width // fan_in)
-    return summaries.drop("_node").groupBy("key").applyInPandas(merge, SUMMARY_DDL)
-
-
-def window_heavy_hitters(occurrences: DataFrame, k: int = COUNTERS,
+def window_heavy_hitters(occurrences: DataFrame, tracked: int = TRACKED,
                          support_percent: int = SUPPORT_PERCENT,
                          size_seconds: int = WINDOW_SECONDS,
-                         slide_seconds: int = SLIDE_SECONDS, fan_in: int = FAN_IN) -> DataFrame:
-    """Per sliding window, the tags with ``est >= support_percent% of N``:
-    ``window_start, hashtag, est`` with ``c <= est <= c + N / (k + 1)``.
+                         slide_seconds: int = SLIDE_SECONDS) -> DataFrame:
+    """Per sliding window, the tags estimated at ``support_percent`` of its occurrences or more:
+    ``window_start, hashtag, est``.
 
-    ``occurrences`` has ``sec`` (event seconds) and a non-NULL ``hashtag``.
+    ``occurrences`` has ``sec`` (event seconds) and ``hashtag``; NULL tags are left out.
+    The support must exceed twice the sketch's error for every such tag to be found.
     """
-    occ = occurrences.filter(F.col("sec").isNotNull() & F.col("hashtag").isNotNull())
-    span = size_seconds - slide_seconds
-    per_bucket = bucket_summaries(occ, k, slide_seconds, fan_in=fan_in)
-
-    def merge(frame: pd.DataFrame) -> pd.DataFrame:
-        return merge_summaries(frame, k)
-
-    per_window = (per_bucket
-                  .select(F.explode(F.sequence(F.col("key") - span, F.col("key"),
-                                               F.lit(slide_seconds).cast("long"))).alias("key"),
-                          "hashtag", "cnt")
-                  .groupBy("key").applyInPandas(merge, SUMMARY_DDL))
-    kept = per_window.groupBy("key").agg(F.sum("cnt").alias("kept"))
-    totals = windows_from_buckets(
-        occ.groupBy(floor_to("sec", slide_seconds).alias("_bucket"))
-        .agg(F.count(F.lit(1)).alias("_n")), (), size_seconds, slide_seconds, out="total") \
-        .select(F.unix_seconds("window_start").alias("key"), "total")
-    slack = F.floor((F.col("total") - F.col("kept")) / (k + 1)).cast("long")
-    return (per_window.join(kept, "key").join(totals, "key")
-            .withColumn("est", F.col("cnt") + slack)
-            .filter(F.col("est") * 100 >= F.col("total") * support_percent)
-            .select(F.timestamp_seconds("key").alias("window_start"), "hashtag", "est"))
+    sketch = F.expr(f"approx_top_k_accumulate(hashtag, {int(tracked)})").alias("sketch")
+    per_bucket = bucket_counts(occurrences.filter(F.col("hashtag").isNotNull()), "sec", (),
+                               slide_seconds, extra_aggs=[sketch])
+    starts = F.sequence(F.col(BUCKET) - (size_seconds - slide_seconds), F.col(BUCKET),
+                        F.lit(slide_seconds).cast("long"))
+    per_window = (per_bucket.select(F.explode(starts).alias("start"), PARTIAL, "sketch")
+                  .groupBy("start")
+                  .agg(F.sum(PARTIAL).alias("total"),
+                       F.expr(f"approx_top_k_combine(sketch, {int(tracked)})").alias("sketch")))
+    return (per_window
+            .select("start", "total", F.explode(
+                F.expr(f"approx_top_k_estimate(sketch, {int(tracked)})")).alias("tag"))
+            .filter(F.col("tag.count") * 100 >= F.col("total") * support_percent)
+            .select(F.timestamp_seconds("start").alias("window_start"),
+                    F.col("tag.item").alias("hashtag"), F.col("tag.count").alias("est")))
