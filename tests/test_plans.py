@@ -42,3 +42,8 @@ def test_window_counts_aggregate_before_fanning_out(spark):
     count_at = plan.index("[partial_count(1)]")
     fan_out = re.search(r"\(\d+\) Generate\nInput.*\nArguments: explode\(sequence", plan)
     assert fan_out and count_at < fan_out.start() < plan.index("partial_sum")
+
+
+def test_country_is_chosen_before_hashtags_are_exploded(spark):
+    plan = _plan(backfill.country_hashtag_counts(spark, data_dir("sf0.01")))
+    assert plan.index("LeftSemi") < plan.index("posexplode")

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+import time
 
 from trendstream.streaming.serve import latest_value, minute_series, window_ranking
 
@@ -28,3 +30,21 @@ def test_latest_value_and_series(spark):
     assert latest_value(table, as_of=T).first().value == 4
     series = [r.value for r in minute_series(table, T - m, T).collect()]
     assert series == [6, 4]
+
+
+def test_newest_window_in_the_repeated_hour_of_summer_time(spark):
+    # 05:30 and 06:30 UTC are both 01:30 in New York on the day summer time ends.
+    rows = [(1, 1762061400, "older"), (2, 1762065000, "newer")]
+    table = spark.createDataFrame(rows, "num long, s long, hashtag string") \
+        .selectExpr("num", "timestamp_seconds(s) AS start", "hashtag")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    machine_zone = os.environ.get("TZ")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        os.environ["TZ"] = "America/New_York"
+        time.tzset()
+        assert [r.value for r in window_ranking(table, "hashtag").collect()] == ["newer"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        os.environ.pop("TZ") if machine_zone is None else os.environ.update(TZ=machine_zone)
+        time.tzset()

@@ -6,6 +6,8 @@ depends on the session time zone and never passes through a local-time string.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,6 +17,23 @@ MIN_EPOCH_SECOND = -62135596800
 MAX_EPOCH_SECOND = 253402300799
 
 
+TimeLike = dt.datetime | int | float | None
+
+
+def epoch_of(value: TimeLike) -> float | None:
+    """A time as epoch seconds; one without a zone is read as UTC."""
+    if value is None or isinstance(value, (int, float)):
+        return value
+    if value.tzinfo is None:
+        value = value.replace(tzinfo=dt.timezone.utc)
+    return value.timestamp()
+
+
+def timestamp_literal(seconds: float) -> Column:
+    """Epoch seconds as a timestamp, whatever the zone of the machine or session."""
+    return F.timestamp_micros(F.lit(int(round(seconds * 1_000_000))))
+
+
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendstream.functions.entities import explode_hashtags
-from trendstream.operators.geo import attach_country
+from trendstream.operators.geo import attach_country, posts_of_country
 from trendstream.operators.windows import (BUCKET, MINUTE_SECONDS, PARTIAL, SLIDE_SECONDS,
                                            WINDOW_SECONDS, bucket_counts, windows_from_buckets)
 
@@ -79,8 +79,28 @@ def country_hashtag_counts(posts: DataFrame, gazetteer: DataFrame, country: str
                            slide_seconds: int = SLIDE_SECONDS) -> DataFrame:
     """Hashtag occurrences per window over posts of one author country:
     ``window_start, window_end, hashtag, num``."""
-    partials = bucket_counts(hashtag_occurrences(posts, ("sec", "location")), "sec",
-                             ["location", "hashtag"], slide_seconds)
-    by_country = _country_partials(partials, gazetteer, ["hashtag"]) \
-        .filter(F.col("country") == country).drop("country")
-    return windows_from_buckets(by_country, ["hashtag"], size_seconds, slide_seconds)
+    return hashtag_counts(posts_of_country(posts, gazetteer, country), size_seconds, slide_seconds)
+
+
+def hashtag_changes(posts: DataFrame, size_seconds: int = WINDOW_SECONDS,
+                    slide_seconds: int = SLIDE_SECONDS) -> DataFrame:
+    """Hashtag occurrences per window next to those of the window one slide earlier:
+    ``window_start, window_end, hashtag, num, previous, delta``.
+
+    A bucket counts in the windows that contain it and, as ``previous``, in those one slide
+    later, so one aggregation gives both; a tag that vanished still has its row.
+    """
+    partials = bucket_counts(hashtag_occurrences(posts), "sec", ["hashtag"], slide_seconds)
+    first, last = F.col(BUCKET) - (size_seconds - slide_seconds), F.col(BUCKET)
+    starts = F.sequence(first, last + slide_seconds, F.lit(slide_seconds).cast("long"))
+
+    def total(inside):
+        return F.sum(F.when(inside, F.col(PARTIAL)).otherwise(0))
+
+    return (partials.select("hashtag", PARTIAL, BUCKET, F.explode(starts).alias("_start"))
+            .groupBy("hashtag", "_start")
+            .agg(total(F.col("_start") <= last).alias("num"),
+                 total(F.col("_start") > first).alias("previous"))
+            .select(F.timestamp_seconds("_start").alias("window_start"),
+                    F.timestamp_seconds(F.col("_start") + size_seconds).alias("window_end"),
+                    "hashtag", "num", "previous", (F.col("num") - F.col("previous")).alias("delta")))

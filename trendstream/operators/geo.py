@@ -134,6 +134,16 @@ def attach_country(df: DataFrame, gazetteer: DataFrame, location: str = "locatio
             .drop("_loc", "_country"))
 
 
+def posts_of_country(posts: DataFrame, gazetteer: DataFrame, country: str) -> DataFrame:
+    """The rows of ``posts`` whose ``location`` resolves to ``country``.
+
+    Only the country's distinct locations are joined with the posts.
+    """
+    wanted = (resolve_locations(posts, gazetteer).filter(F.col("country") == country)
+              .select(F.col("location").alias("_wanted")))
+    return posts.join(wanted, F.col("location").eqNullSafe(F.col("_wanted")), "left_semi")
+
+
 # ---------------------------------------------------------------------------
 # Row form, for streams
 # ---------------------------------------------------------------------------

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from trendstream.functions.text import DEFAULT_KEYWORD, mentions_keyword
 from trendstream.operators import counts
 from trendstream.operators.heavy_hitters import window_heavy_hitters
-from trendstream.operators.ranking import top_k_per_group
+from trendstream.operators.ranking import rank_within, top_k_per_group
 from trendstream.operators.windows import bucket_counts
 from trendstream.sources.tables import post_hashtags, post_locations, post_times, read_table
 
@@ -95,6 +95,17 @@ def top_hashtags_per_window(spark: SparkSession, data_dir: str, k: int = 10) ->
     return ranked.select("window_start", "window_end", "rank", "hashtag", "num")
 
 
+def hashtag_trend_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sliding window's hashtags by how much their count rose over the window a minute
+    earlier: ``window_start, window_end, rank, hashtag, num, previous, delta``.
+
+    New tags have ``previous`` 0 and vanished ones ``num`` 0; ties rank by hashtag, NULL last.
+    """
+    changes = counts.hashtag_changes(post_hashtags(_posts(spark, data_dir)))
+    ranked = rank_within(changes, ["window_start"], [F.desc("delta"), F.asc_nulls_last("hashtag")])
+    return ranked.select("window_start", "window_end", "rank", "hashtag", "num", "previous", "delta")
+
+
 def top_countries_per_window(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The k author countries with most posts in every sliding window."""
     per_window = sliding_country_counts(spark, data_dir)

@@ -1,8 +1,8 @@
 """Serving jobs: the dashboard's panels, answered straight from the posts table.
 
-The four snapshot panels show the latest closed 10-minute window.  Choosing it
-takes one pass over the post times (a per-minute summary).  Reading its rows
-then uses a literal creation-time range, which the scan pushes down, so only
+The four snapshot panels show the latest closed 10-minute window.  It is chosen
+from the post times, then by reading backwards until a post qualifies.  Reading
+its rows uses a literal creation-time range, which the scan pushes down, so only
 the files and row groups of that window are read.
 
 ``as_of`` is the query time stamped on a panel.  When not given it is the
@@ -11,7 +11,6 @@ feed's clock, the latest event time in the data, so results are repeatable.
 
 from __future__ import annotations
 
-import datetime as dt
 import math
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,12 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trendstream.functions.entities import explode_hashtags
-from trendstream.functions.time import floor_to
+from trendstream.functions.time import TimeLike, epoch_of, floor_to, timestamp_literal
 from trendstream.operators import counts as backfill_counts
 from trendstream.operators.asof import as_of_max
-from trendstream.operators.geo import attach_country
-from trendstream.operators.latest import (ChosenWindow, bucket_summary, choose_window,
-                                          created_at_between)
+from trendstream.operators.geo import attach_country, posts_of_country
+from trendstream.operators.latest import ChosenWindow, choose_window, created_at_between
 from trendstream.operators.ranking import rank_all, rank_within, top_k, top_k_per_group
 from trendstream.operators.windows import (BUCKET, MINUTE_SECONDS, PARTIAL, WINDOW_SECONDS,
                                            bucket_counts)
@@ -35,21 +33,6 @@ TRACKED_COUNTRY = "Ukraine"
 TOP_COUNTRIES = 20
 VIEW_SECONDS = 3600     # the dashboard's default viewed range: the last hour
 
-TimeLike = dt.datetime | int | float | None
-
-
-def _epoch(value: TimeLike) -> float | None:
-    if value is None or isinstance(value, (int, float)):
-        return value
-    if value.tzinfo is None:
-        value = value.replace(tzinfo=dt.timezone.utc)
-    return value.timestamp()
-
-
-def _ts_literal(seconds: float) -> F.Column:
-    return F.timestamp_micros(F.lit(int(round(seconds * 1_000_000))))
-
-
 def _posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "posts")
 
@@ -65,6 +48,11 @@ def _in_window(posts: DataFrame, window: ChosenWindow) -> DataFrame:
     return post_hashtags(near).filter(F.col("sec").between(window.start, window.end - 1))
 
 
+def _tagged(posts: DataFrame) -> DataFrame:
+    """Post projection of the posts with hashtags."""
+    return post_hashtags(posts).filter(F.size("hashtags") > 0)
+
+
 def _empty(spark: SparkSession, ddl: str) -> DataFrame:
     return spark.createDataFrame([], T.StructType.fromDDL(ddl))
 
@@ -77,13 +65,13 @@ def panel_total(spark: SparkSession, data_dir: str, as_of: TimeLike = None) -> D
     """Posts in the latest closed window, stamped with the query time:
     ``time, value, window_start, window_end`` (no row without event times)."""
     posts = _posts(spark, data_dir)
-    window = choose_window(bucket_summary(post_times(posts), "sec"))
+    window = choose_window(posts)
     if window is None:
         return _empty(spark, PANEL_TOTAL_DDL)
-    stamp = _epoch(as_of) if as_of is not None else window.watermark + 600
+    stamp = epoch_of(as_of) if as_of is not None else window.watermark + 600
     return (_in_window(posts, window)
             .agg(F.count(F.lit(1)).alias("value"))
-            .select(_ts_literal(stamp).alias("time"), "value",
+            .select(timestamp_literal(stamp).alias("time"), "value",
                     F.timestamp_seconds(F.lit(window.start)).alias("window_start"),
                     F.timestamp_seconds(F.lit(window.end)).alias("window_end")))
 
@@ -95,14 +83,14 @@ def panel_per_minute(spark: SparkSession, data_dir: str, lo: TimeLike = None, hi
     By default ``hi`` is ``as_of`` and ``lo`` one hour before it.
     """
     posts = _posts(spark, data_dir)
-    hi_s = _epoch(hi)
+    hi_s = epoch_of(hi)
     if hi_s is None:
-        hi_s = _epoch(as_of)
+        hi_s = epoch_of(as_of)
     if hi_s is None:
         hi_s = _feed_clock(posts)
         if hi_s is None:
             return _empty(spark, "time TIMESTAMP, value BIGINT")
-    lo_s = _epoch(lo) if lo is not None else hi_s - VIEW_SECONDS
+    lo_s = epoch_of(lo) if lo is not None else hi_s - VIEW_SECONDS
     first = math.ceil(lo_s / MINUTE_SECONDS) * MINUTE_SECONDS
     last = math.floor(hi_s / MINUTE_SECONDS) * MINUTE_SECONDS
     if last < first:
@@ -118,7 +106,7 @@ def panel_top_countries(spark: SparkSession, data_dir: str, k: int = TOP_COUNTRI
     """The k author countries with most posts in the latest closed window:
     ``rank, value`` (country), ``metric`` (posts)."""
     posts = _posts(spark, data_dir)
-    window = choose_window(bucket_summary(post_times(posts), "sec"))
+    window = choose_window(posts)
     if window is None:
         return _empty(spark, "rank INT, value STRING, metric BIGINT")
     per_location = (_in_window(posts, window).groupBy("location")
@@ -134,7 +122,7 @@ def _ranked_hashtags(occurrences: DataFrame, stamp: float) -> DataFrame:
     per_tag = occurrences.groupBy(F.col("hashtag").alias("value")) \
         .agg(F.count(F.lit(1)).alias("metric"))
     ranked = rank_all(per_tag, [F.desc("metric"), F.asc_nulls_last("value")])
-    return ranked.select(_ts_literal(stamp).alias("time"), "rank", "value", "metric") \
+    return ranked.select(timestamp_literal(stamp).alias("time"), "rank", "value", "metric") \
         .orderBy("rank")
 
 
@@ -145,11 +133,10 @@ def panel_hashtags(spark: SparkSession, data_dir: str, as_of: TimeLike = None) -
     Posts without tags advance the watermark; the window must hold a tag.
     """
     posts = _posts(spark, data_dir)
-    summary = bucket_summary(post_hashtags(posts), "sec", F.size("hashtags") > 0)
-    window = choose_window(summary)
+    window = choose_window(posts, qualifying=_tagged)
     if window is None:
         return _empty(spark, PANEL_RANKING_DDL)
-    stamp = _epoch(as_of) if as_of is not None else window.watermark + 600
+    stamp = epoch_of(as_of) if as_of is not None else window.watermark + 600
     occurrences = explode_hashtags(_in_window(posts, window), "hashtags", ["sec"])
     return _ranked_hashtags(occurrences, stamp)
 
@@ -163,21 +150,17 @@ def panel_country_hashtags(spark: SparkSession, data_dir: str, country: str = TR
     """
     posts = _posts(spark, data_dir)
     gazetteer = read_table(spark, data_dir, "gazetteer")
-    summary = bucket_summary(post_hashtags(posts), "sec", F.size("hashtags") > 0,
-                             keys=("location",))
-    located = attach_country(summary, gazetteer, locations=summary.filter(F.col("rows") > 0))
-    window = choose_window(located.filter(F.col("country") == country))
+
+    def in_country(near: DataFrame) -> DataFrame:
+        return posts_of_country(post_locations(near), gazetteer, country)
+
+    window = choose_window(posts, in_country, lambda near: posts_of_country(
+        _tagged(near), gazetteer, country))
     if window is None:
         return _empty(spark, PANEL_RANKING_DDL)
-    stamp = _epoch(as_of) if as_of is not None else _feed_clock(posts)
-    occurrences = explode_hashtags(_in_window(posts, window), "hashtags", ["location"])
-    per_location = occurrences.groupBy("location", "hashtag").agg(F.count(F.lit(1)).alias("n"))
-    kept = (attach_country(per_location, gazetteer)
-            .filter(F.col("country") == country))
-    per_tag = kept.groupBy(F.col("hashtag").alias("value")).agg(F.sum("n").alias("metric"))
-    ranked = rank_all(per_tag, [F.desc("metric"), F.asc_nulls_last("value")])
-    return ranked.select(_ts_literal(stamp).alias("time"), "rank", "value", "metric") \
-        .orderBy("rank")
+    stamp = epoch_of(as_of) if as_of is not None else _feed_clock(posts)
+    kept = posts_of_country(_in_window(posts, window), gazetteer, country)
+    return _ranked_hashtags(explode_hashtags(kept, "hashtags", ["sec"]), stamp)
 
 
 def refresh_minute_series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 Each function takes a result table as a DataFrame (Parquet, JDBC or any other
 source) and returns the rows one panel shows.  Rankings first select a single
 window, the newest in the table, so a key never appears twice, and break ties
-by key.
+by key.  Times without a zone are read as UTC.
 """
 
 from __future__ import annotations
@@ -11,31 +11,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendstream.functions.time import TimeLike, epoch_of, timestamp_literal
 from trendstream.operators.ranking import rank_all, top_k
 
 
 def latest_value(table: DataFrame, value: str = "num", order: str = "window_end",
-                 as_of=None) -> DataFrame:
+                 as_of: TimeLike = None) -> DataFrame:
     """The newest non-NULL ``value`` by ``order``, stamped with the query time: ``time, value``."""
-    stamp = F.current_timestamp() if as_of is None else F.lit(as_of).cast("timestamp")
+    stamp = F.current_timestamp() if as_of is None else timestamp_literal(epoch_of(as_of))
     return (table.filter(F.col(value).isNotNull())
             .agg(F.max_by(value, order).alias("value"), F.count(F.lit(1)).alias("_rows"))
             .filter(F.col("_rows") > 0)
             .select(stamp.alias("time"), "value"))
 
 
-def minute_series(table: DataFrame, lo, hi, start: str = "window_start",
+def minute_series(table: DataFrame, lo: TimeLike, hi: TimeLike, start: str = "window_start",
                   value: str = "num") -> DataFrame:
     """Per-minute values whose window start lies in ``[lo, hi]``: ``time, value`` by time."""
-    lo_c, hi_c = F.lit(lo).cast("timestamp"), F.lit(hi).cast("timestamp")
-    return (table.filter(F.col(start).between(lo_c, hi_c))
+    return (table.filter(F.col(start).between(timestamp_literal(epoch_of(lo)),
+                                              timestamp_literal(epoch_of(hi))))
             .select(F.col(start).alias("time"), F.col(value).alias("value"))
             .orderBy("time"))
 
 
 def _newest_window(table: DataFrame, start: str) -> DataFrame:
-    newest = table.agg(F.max(start)).first()[0]
-    return table.filter(F.col(start) == F.lit(newest)) if newest is not None else table.limit(0)
+    # As a number: a local datetime is ambiguous in the hour that summer time's end repeats.
+    newest = table.agg(F.unix_micros(F.max(start))).first()[0]
+    return table.filter(F.col(start) == F.timestamp_micros(F.lit(newest).cast("long")))
 
 
 def window_ranking(table: DataFrame, key: str, k: int | None = None, start: str = "start",
