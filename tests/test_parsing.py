@@ -67,10 +67,11 @@ def test_parse_flags_and_keeps_fields(spark):
 
 
 def test_quarantine_reasons(spark):
-    got = {r.offset: r.reason for r in topic.quarantine_reason(_records(spark, MESSAGES)).collect()}
+    got = {r.offset: r.reason for r in topic.judged_posts(_records(spark, MESSAGES)).collect()}
     assert got == {0: None, 1: "not_object", 2: "not_object", 3: "empty", 4: "empty",
                    5: "wrong_type", 6: "wrong_type", 7: "no_event_time", 8: None}
-    kept = {r.offset for r in topic.accepted(_records(spark, MESSAGES)).collect()}
+    kept = {r.offset for r in topic.judged_posts(_records(spark, MESSAGES))
+            .filter("reason IS NULL").collect()}
     assert kept == {0, 8}
 
 

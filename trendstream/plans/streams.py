@@ -21,7 +21,7 @@ from trendstream.operators.geo import country_udf, gazetteer_rows
 from trendstream.operators.replay import replay_window_counts
 from trendstream.session import new_run_dir
 from trendstream.sources.tables import read_table as read_source
-from trendstream.sources.topic import (counted_fields, parse_posts, quarantine_reason,
+from trendstream.sources.topic import (counted_fields, judged_posts, parse_posts,
                                        stored_topic_stream, stored_topic_table, subscribe)
 from trendstream.streaming import aggregates
 from trendstream.streaming.processor import (Processor, console, enriched_posts, run_to_end,
@@ -244,7 +244,7 @@ def quarantine_stream(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
     Returns both tables read back after the run: ``(quarantined, parsed)``.
     """
     run = new_run_dir(spark, "quarantine")
-    sink = QuarantineSplit(f"{run}/quarantine", f"{run}/parsed", quarantine_reason, parse_posts,
+    sink = QuarantineSplit(f"{run}/quarantine", f"{run}/parsed", judged_posts,
                            row_log=f"{run}/row_log")
     run_to_end(topic_stream(spark, data_dir), sink, f"{run}/checkpoint", "append", "quarantine")
     return (read_table(spark, f"{run}/quarantine", _schema(QUARANTINE_DDL)),

@@ -81,6 +81,16 @@ def _parsed(value_text: Column, full: bool) -> Column:
                         "columnNameOfCorruptRecord": CORRUPT_COLUMN})
 
 
+def _lifted(parsed: str) -> list[Column]:
+    """The counted fields of a parsed message."""
+    return [F.col(f"{parsed}.Id").alias("id"),
+            F.col(f"{parsed}.CreatedAt").alias("created_at"),
+            F.col(f"{parsed}.Text").alias("text"),
+            F.col(f"{parsed}.User.Id").alias("user_id"),
+            F.col(f"{parsed}.User.Location").alias("location"),
+            hashtag_texts(f"{parsed}.HashtagEntities").alias("hashtags")]
+
+
 def parse_posts(records: DataFrame) -> DataFrame:
     """Parse each message by the fixed post schema and lift the counted fields.
 
@@ -94,13 +104,7 @@ def parse_posts(records: DataFrame) -> DataFrame:
     return (records
             .select("partition", "offset", _parsed(value, full=True).alias("p"),
                     F.coalesce(broken, F.lit(False)).alias("broken"))
-            .select("partition", "offset",
-                    F.col("p.Id").alias("id"),
-                    F.col("p.CreatedAt").alias("created_at"),
-                    F.col("p.Text").alias("text"),
-                    F.col("p.User.Id").alias("user_id"),
-                    F.col("p.User.Location").alias("location"),
-                    hashtag_texts("p.HashtagEntities").alias("hashtags"),
+            .select("partition", "offset", *_lifted("p"),
                     (F.col("broken") | F.col(f"p.{CORRUPT_COLUMN}").isNotNull())
                     .alias("corrupt")))
 
@@ -121,8 +125,9 @@ def counted_fields(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
                     hashtag_texts("p.HashtagEntities").alias("hashtags")))
 
 
-def quarantine_reason(records: DataFrame) -> DataFrame:
-    """``partition, offset, value, reason`` for every record; reason NULL when the record is fine.
+def judged_posts(records: DataFrame) -> DataFrame:
+    """Every record parsed once, with the ``reason`` it cannot be counted, NULL when it is fine:
+    ``partition, offset, value, reason`` and the fields of ``parse_posts``.
 
     Reasons, first match wins: ``empty`` (NULL or zero-length value),
     ``not_object`` (not JSON, or not an object at top level), ``wrong_type``
@@ -137,16 +142,11 @@ def quarantine_reason(records: DataFrame) -> DataFrame:
               .when(F.col(f"p.{CORRUPT_COLUMN}").isNotNull(), "wrong_type")
               .when(F.col("p.CreatedAt").isNull(), "no_event_time"))
     return (records.select("partition", "offset", text.alias("value"), parsed.alias("p"))
-            .select("partition", "offset", "value", reason.alias("reason")))
+            .select("partition", "offset", "value", reason.alias("reason"), *_lifted("p"),
+                    F.lit(False).alias("corrupt")))
 
 
 def quarantined(records: DataFrame) -> DataFrame:
-    """The records set aside, with their reason."""
-    return quarantine_reason(records).filter(F.col("reason").isNotNull())
-
-
-def accepted(records: DataFrame) -> DataFrame:
-    """The records that flow on to counting: those with no quarantine reason."""
-    reasons = quarantine_reason(records).filter(F.col("reason").isNull()) \
-        .select("partition", "offset")
-    return records.join(reasons, ["partition", "offset"], "left_semi")
+    """The records set aside, with their reason: ``partition, offset, value, reason``."""
+    return (judged_posts(records).filter(F.col("reason").isNotNull())
+            .select("partition", "offset", "value", "reason"))

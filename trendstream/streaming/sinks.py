@@ -152,25 +152,21 @@ class QuarantineSplit(_BatchSink):
     """Route each micro-batch of topic records: rejected ones, with their reason, to a
     quarantine table; accepted ones parsed into the parsed-posts table.
 
-    ``reasons`` maps records to ``partition, offset, value, reason`` and
-    ``parse`` maps accepted records to parsed rows.  Both tables are written per
-    batch folder, so a retried batch replaces its own output.
+    ``judge`` parses records once and gives each a ``reason``, NULL for accepted ones.  Both
+    tables are written per batch folder, so a retried batch replaces its own output.
     """
 
-    def __init__(self, quarantine_path: str, parsed_path: str, reasons, parse,
-                 row_log: str | None = None):
+    def __init__(self, quarantine_path: str, parsed_path: str, judge, row_log: str | None = None):
         super().__init__(quarantine_path, skip_empty=True, row_log=row_log)
         self.quarantine_path, self.parsed_path = quarantine_path, parsed_path
-        self.reasons, self.parse = reasons, parse
+        self.judge = judge
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        super().__call__(self.judge(batch), batch_id)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        judged = self.reasons(batch).persist()
-        try:
-            bad = judged.filter(F.col("reason").isNotNull())
-            bad.write.mode("overwrite").parquet(f"{self.quarantine_path}/{BATCH_COLUMN}={batch_id}")
-            good = batch.join(judged.filter(F.col("reason").isNull()).select("partition", "offset"),
-                              ["partition", "offset"], "left_semi")
-            self.parse(good).write.mode("overwrite").parquet(
-                f"{self.parsed_path}/{BATCH_COLUMN}={batch_id}")
-        finally:
-            judged.unpersist()
+        fine = F.col("reason").isNull()
+        (batch.filter(~fine).select("partition", "offset", "value", "reason")
+         .write.mode("overwrite").parquet(f"{self.quarantine_path}/{BATCH_COLUMN}={batch_id}"))
+        (batch.filter(fine).drop("value", "reason")
+         .write.mode("overwrite").parquet(f"{self.parsed_path}/{BATCH_COLUMN}={batch_id}"))
