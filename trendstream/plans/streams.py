@@ -61,9 +61,9 @@ def _gazetteer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _run_append(spark: SparkSession, name: str, plan: DataFrame, ddl: str) -> DataFrame:
     run = new_run_dir(spark, name)
-    run_to_end(plan, AppendTable(f"{run}/table", row_log=f"{run}/row_log"), f"{run}/checkpoint",
+    run_to_end(plan, AppendTable(f"{run}/{name}", row_log=f"{run}/row_log"), f"{run}/checkpoint",
                "append", name)
-    return read_table(spark, f"{run}/table", _schema(ddl))
+    return read_table(spark, f"{run}/{name}", _schema(ddl))
 
 
 def stream_total_count(spark: SparkSession, data_dir: str) -> DataFrame:

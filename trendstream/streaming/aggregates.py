@@ -23,7 +23,7 @@ MINUTE = "1 minute"
 
 def _bounds(*keys: str) -> list:
     return [F.col("num"), F.col("window.start").alias("start"), F.col("window.end").alias("end"),
-            F.col("min_start"), *keys]
+            F.col("window.start").alias("min_start"), *keys]
 
 
 def total_count(posts: DataFrame, window: str = WINDOW, slide: str = SLIDE, delay: str = DELAY,
@@ -60,7 +60,7 @@ def hashtag_counts(posts: DataFrame, window: str = WINDOW, slide: str = SLIDE,
     timed = posts.withWatermark("event_time", delay)
     tags = explode_hashtags(timed, "hashtags", ["event_time"], hashtag="hashtag")
     return (tags.groupBy("hashtag", F.window("event_time", window, slide))
-            .agg(F.count(F.lit(1)).alias("num"), F.min("window.start").alias("min_start"))
+            .agg(F.count(F.lit(1)).alias("num"))
             .select(*_bounds("hashtag")))
 
 
@@ -71,7 +71,7 @@ def country_counts(posts: DataFrame, window: str = WINDOW, slide: str = SLIDE,
     return (posts.withWatermark("event_time", delay)
             .groupBy(F.col("country").alias("nationality"),
                      F.window("event_time", window, slide))
-            .agg(F.count(F.lit(1)).alias("num"), F.min("window.start").alias("min_start"))
+            .agg(F.count(F.lit(1)).alias("num"))
             .select(*_bounds("nationality")))
 
 
