@@ -9,6 +9,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from trendstream.llm import near_duplicates
 from trendstream.llm.components import connected_components
 from trendstream.llm.decontamination import benchmark_hits
 from trendstream.llm.licenses import license_notices
@@ -62,19 +63,24 @@ def test_components_of_chains_stars_and_loops(spark):
         {(i, 0) for i in range(41)} | {(i, 100) for i in range(100, 160)} | {(300, 300), (301, 300)}
 
 
-def test_near_duplicates_match_set_similarity(docs, empty):
+def _linked_groups(texts):
+    """Shingle sets by id, and the smallest id that links of 80 percent reach."""
     def shingles(text):
         w = re.findall(r"[^ \t\n\v\f\r]+", (text or "").lower())
         return {tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} if w else set()
 
-    sets = {i: shingles(t) for i, t, *_ in TEXTS if i is not None}
+    sets = {i: shingles(t) for i, t in texts if i is not None}
+    links = [(a, b) for a in sets for b in sets if a < b and sets[a] & sets[b]
+             and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
     label = {i: i for i in sets}
     for _ in sets:
-        for a in sets:
-            for b in sets:
-                both = len(sets[a] & sets[b])
-                if both and 100 * both >= 80 * len(sets[a] | sets[b]):
-                    label[a] = label[b] = min(label[a], label[b])
+        for a, b in links:
+            label[a] = label[b] = min(label[a], label[b])
+    return sets, label
+
+
+def test_near_duplicates_match_set_similarity(docs, empty):
+    sets, label = _linked_groups([t[:2] for t in TEXTS])
     rows = near_duplicate_groups(docs).collect()
     assert len(rows) == len(TEXTS)
     for r in rows:
@@ -87,6 +93,20 @@ def test_near_duplicates_match_set_similarity(docs, empty):
     assert near_duplicate_groups(empty).count() == 0
 
 
+def test_a_large_family_near_the_threshold_loses_no_link(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "PART_MEMBERS", 40)
+    base, rows = _words(1, 200), []
+    for i in range(150):
+        # One to seven changed words: many pairs lie just above or below 80 percent.
+        changed = {(i * 31 + k * (17 + i % 5)) % 200 for k in range(1 + i % 7)}
+        rows.append((i, " ".join(f"new{i % 40}x{j}" if j in changed else w
+                                 for j, w in enumerate(base))))
+    _, label = _linked_groups(rows)
+    found = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in found.collect()} == label
+    assert 1 < len(set(label.values())) < 150
+
+
 def test_passages_are_cut_with_their_offsets(docs, empty):
     original = {i: t for i, t, *_ in TEXTS}
     rows = remove_repeated_passages(docs).collect()

@@ -2,10 +2,12 @@
 
 Documents with equal shingle sets are one class from the start.  Each class gets a
 one-permutation MinHash signature: one hash pass fills all bins, and an empty bin borrows
-from a bin that a hash sequence of its own picks.  Bands of the signature put classes into buckets.  In a
-bucket, members are compared with one centre only, never all with all.  Links count once
-the full shingle sets confirm them.  Buckets whose members are still in several groups get
-more centres, for two passes at least and until one confirms no more than one in a thousand of the pairs it compares.
+from a bin that a hash sequence of its own picks.  Bands of the signature put classes into buckets.
+
+In a bucket, members are first compared with one centre only.  Links count once the full shingle
+sets confirm them.  Most buckets then hold members of one group.  In the others, each
+member outside the largest group is compared with all members on full sets, in blocks of bounded size,
+so no link inside a bucket is missed.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,8 +35,11 @@ from trendstream.sources.tables import read_table
 BANDS = 32
 ROWS = 4
 BINS = BANDS * ROWS
-# New centres per bucket and pass: buckets of up to four members are compared in full.
-CENTRES = 3
+# Members and shingles in a part of a bucket; a block holds two parts.
+PART_MEMBERS = 500
+PART_SHINGLES = 1 << 20
+# Shingles taken at a time when the sets of a block are compared.
+_WIDTH = 4096
 # For each bin, the order in which it asks other bins when it is empty.
 _PROBES = np.argsort(mix(np.arange(BINS * BINS)).reshape(BINS, BINS), axis=1)
 
@@ -127,6 +133,83 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> D
             .mapInArrow(run, pairs.select("node", "centre").schema))
 
 
+def joined_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """For each set, the index of the first set that links reach from it, itself included.
+
+    Sets are sorted and without repeats; two are linked when 100 * intersection >= percent * union.
+    """
+    sizes = np.array([len(x) for x in sets])
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    _, code, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    # Only shingles of two sets or more add to an intersection.
+    shared = np.flatnonzero(times[code] > 1)
+    owner, code = owner[shared], (np.cumsum(times > 1) - 1)[code[shared]]
+    order = np.argsort(code, kind="stable")
+    owner, code = owner[order], code[order]
+    both = np.zeros((len(sets), len(sets)))
+    for low in range(0, int(code[-1]) + 1 if len(code) else 0, _WIDTH):
+        a, b = np.searchsorted(code, (low, low + _WIDTH))
+        has = np.zeros((len(sets), int(code[b - 1]) + 1 - low), np.float32)
+        has[owner[a:b], code[a:b] - low] = 1
+        both += has @ has.T
+    linked = (both > 0) & (100 * both >= percent * (sizes[:, None] + sizes - both))
+    np.fill_diagonal(linked, True)
+    first = np.arange(len(sets))
+    while True:
+        lower = np.where(linked, first, len(sets)).min(axis=1)
+        lower = lower[lower]
+        if np.array_equal(lower, first):
+            return first
+        first = lower
+
+
+def _blocks(placed: DataFrame) -> DataFrame:
+    """``bucket, query, target, node, group``: the blocks that compare members of different groups.
+
+    A bucket's members are dealt into target parts, and those outside its largest group also
+    into query parts.  Each pair of a query and a target part is a block.  Buckets with one group have none.
+    """
+    def parts(members, size):
+        return F.ceil(F.greatest(members / PART_MEMBERS, size / PART_SHINGLES)).cast("int")
+
+    groups = placed.groupBy("bucket", "group").agg(F.count(F.lit(1)).alias("n"),
+                                                   F.sum("size").alias("size"))
+    largest = F.max(F.struct("n", "size", "group"))
+    mixed = (groups.groupBy("bucket").agg(F.sum("n").alias("n"), F.sum("size").alias("total"),
+                                          largest.alias("main")).filter("n > main.n")
+             .select("bucket", F.col("main.group").alias("main"),
+                     parts(F.col("n"), F.col("total")).alias("targets"),
+                     parts(F.col("n") - F.col("main.n"), F.col("total") - F.col("main.size"))
+                     .alias("queries")))
+
+    def block(query, target):
+        return F.struct(query.cast("int").alias("query"), target.cast("int").alias("target"))
+
+    spot = F.xxhash64("node")
+    query, target = F.pmod(spot, "queries"), F.pmod(F.shiftright(spot, 20), "targets")
+    as_target = F.transform(F.sequence(F.lit(0), F.col("queries") - 1), lambda q: block(q, target))
+    as_query = F.transform(F.sequence(F.lit(0), F.col("targets") - 1), lambda t: block(query, t))
+    return (placed.join(mixed, "bucket")
+            .select("bucket", "node", "group", F.explode(
+                F.when(F.col("group") == F.col("main"), as_target)
+                .otherwise(F.array_union(as_target, as_query))).alias("block"))
+            .select("bucket", "block.*", "node", "group"))
+
+
+def _links_in_blocks(blocks: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """``node, centre`` of different groups that links inside a block connect."""
+    def run(block: pa.Table) -> pa.Table:
+        block = block.combine_chunks()
+        first = joined_sets(list(shingle_sets(block["text"].chunk(0), size)), percent)
+        found = pa.table({"node": block["node"], "centre": block["node"].take(pa.array(first))})
+        group = block["group"]
+        return found.filter(pc.not_equal(group, group.take(pa.array(first))))
+
+    kind = blocks.schema["node"].dataType.simpleString()
+    return (blocks.join(texts, "node").groupBy("bucket", "query", "target")
+            .applyInArrow(run, f"node {kind}, centre {kind}"))
+
+
 def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every row of ``docs``.
 
@@ -142,9 +225,10 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     signatures = stored(_signatures(docs, size), "signatures")
     known = signatures.filter(F.col("doc_id").isNotNull() & F.col("digest").isNotNull())
     classes = stored(known.groupBy("digest").agg(F.min("doc_id").alias("node"),
+                                                 F.first("n_shingles").alias("size"),
                                                  F.first("bands").alias("bands")), "classes")
-    buckets = classes.select("node", F.explode("bands").alias("bucket"))
-    # First pass: the smallest id of each bucket is its centre.
+    buckets = classes.select("node", "size", F.explode("bands").alias("bucket"))
+    # The smallest id of each bucket is its centre.
     shared = (buckets.groupBy("bucket").agg(F.min("node").alias("centre"), F.max("node").alias("_m"))
               .filter("centre < _m").drop("_m"))
     members = stored(buckets.join(shared, "bucket"), "buckets")
@@ -152,38 +236,13 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
                    .join(members.select("node").distinct(), "node", "left_semi"), "texts")
     pairs = (members.filter("node != centre").groupBy("node", "centre").count()
              .groupBy("node").agg(F.max_by("centre", F.struct("count", "centre")).alias("centre")))
-    tested = stored(pairs, "pairs")
-    links = stored(_confirmed(tested, texts, size, percent), "links")
+    links = stored(_confirmed(stored(pairs, "pairs"), texts, size, percent), "links")
     groups = stored(connected_components(links), "groups")
-    passes = 0
-    while True:
-        # Buckets with members of several groups: those of other groups against more centres.
-        placed = (members.join(groups, "node", "left")
-                  .select("bucket", "node", "centre", F.coalesce("component", "node").alias("group")))
-        orders = [F.xxhash64("node", F.lit(CENTRES * passes + i)) for i in range(CENTRES)]
-        if not passes:  # so far, a member was compared with the centre of one bucket only
-            orders[0] = F.when(F.col("node") == F.col("centre"), 0).otherwise(1)
-        mixed = (placed.groupBy("bucket").agg(
-            F.min("group").alias("_a"), F.max("group").alias("_b"),
-            *[F.min_by(c, o).alias(f"{c}{i}") for i, o in enumerate(orders)
-              for c in ("node", "group")]).filter("_a < _b")
-            .select("bucket", F.explode(F.array_distinct(F.array(*[
-                F.struct(F.col(f"node{i}").alias("centre"), F.col(f"group{i}").alias("centre_group"))
-                for i in range(CENTRES)]))).alias("c")).select("bucket", "c.*"))
-        pairs = (placed.drop("centre").join(mixed, "bucket").filter("group != centre_group")
-                 .select(F.greatest("node", "centre").alias("node"),
-                         F.least("node", "centre").alias("centre")).distinct()
-                 .join(tested, ["node", "centre"], "left_anti"))
-        pairs = stored(pairs, "pairs")
-        more = stored(_confirmed(pairs, texts, size, percent), "links")
-        found = more.count()
-        if found:
-            links = links.unionByName(more)
-            groups = stored(connected_components(links), "groups")
-        if passes and 1000 * found <= pairs.count():
-            break
-        tested = tested.unionByName(pairs)
-        passes += 1
+    placed = members.join(groups, "node", "left").select(
+        "bucket", "node", "size", F.coalesce("component", "node").alias("group"))
+    more = stored(_links_in_blocks(_blocks(placed), texts, size, percent), "links")
+    if not more.isEmpty():
+        groups = stored(connected_components(links.unionByName(more)), "groups")
     component = F.coalesce("component", "node", "doc_id")
     return (signatures.drop("bands").join(classes.select("digest", "node"), "digest", "left")
             .join(groups, "node", "left")
