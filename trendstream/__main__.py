@@ -67,7 +67,7 @@ def main(argv: list[str] | None = None) -> int:
     from trendstream.streaming.monitor import BatchMonitor
     Processor(spark, records, spark.read.parquet(args.gazetteer), args.tables, args.checkpoints,
               landed_path=args.landed, dry_run=args.dry_run, rocksdb_state=args.rocksdb,
-              monitor=BatchMonitor()).run()
+              monitor=BatchMonitor(keep=0)).run()
     return 0
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import logging
 import threading
+from collections import deque
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQueryListener
@@ -22,11 +23,15 @@ PROGRESS_DDL = ("query STRING, batch_id BIGINT, input_rows BIGINT, duration_ms B
 
 
 class BatchMonitor(StreamingQueryListener):
-    """Records each micro-batch's progress; warns when one exceeds ``interval_ms``."""
+    """Records each micro-batch's progress; warns when one exceeds ``interval_ms``.
 
-    def __init__(self, interval_ms: int = 60_000):
+    With ``keep`` only the latest so many batches are remembered, so a service that runs
+    for months needs no more memory; 0 leaves just the warnings.
+    """
+
+    def __init__(self, interval_ms: int = 60_000, keep: int | None = None):
         self.interval_ms = interval_ms
-        self.records: list[tuple] = []
+        self.records: deque[tuple] = deque(maxlen=keep)
         self._lock = threading.Lock()
 
     def onQueryStarted(self, event) -> None:
@@ -52,7 +57,7 @@ class BatchMonitor(StreamingQueryListener):
             log.error("query %s stopped: %s", event.id, event.exception)
 
     def progress(self, spark: SparkSession) -> DataFrame:
-        """The batches seen so far, one row each (a few per query and trigger)."""
+        """The remembered batches, one row each (a few per query and trigger)."""
         with self._lock:
             rows = list(self.records)
         return spark.createDataFrame(rows, PROGRESS_DDL)
