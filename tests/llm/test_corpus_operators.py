@@ -125,6 +125,30 @@ def test_passages_are_cut_with_their_offsets(docs, empty):
     assert remove_repeated_passages(empty).count() == 0
 
 
+def test_exactly_the_shared_words_of_long_enough_passages_go(spark):
+    rows, expected = [], {}
+    for i, n in enumerate([40, 49, 50, 51, 52, 60] * 8):
+        shared, place = [f"s{i}x{j}" for j in range(n)], i // 6 % 4
+        own = [[f"{side}{i}x{j}" for j in range(30)] for side in "abcd"]
+        before, after = own[2] * (place in (1, 2)), own[3] * (place in (2, 3))
+        rows += [(i, " ".join(own[0] + shared + own[1])), (1000 + i, " ".join(before + shared + after))]
+        expected[1000 + i] = before + shared * (n < 50) + after
+    # Two halves from different earlier documents are no passage of either.
+    halves = [[f"h{k}x{j}" for j in range(30)] for k in range(2)]
+    rows += [(500, " ".join(halves[0])), (501, " ".join(halves[1])), (2000, " ".join(sum(halves, [])))]
+    expected[2000] = sum(halves, [])
+    # An earlier, shorter quotation does not hide the longer passage around it.
+    long = [f"q{j}" for j in range(100)]
+    rows += [(600, " ".join(long[35:65])), (601, " ".join(long)), (2001, " ".join(["x", *long, "y"]))]
+    expected[2001] = ["x", "y"]
+    rows.append((2002, "la " * 200))
+    expected[2002] = ["la"] * 50
+    found = {r.doc_id: r.text.split() for r in remove_repeated_passages(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {i: found[i] for i in expected} == expected
+    assert all(found[i] == t.split() for i, t in rows if i < 1000)
+
+
 def test_benchmark_hits_match_a_direct_search(spark, docs, empty):
     items = [(1, " ".join(_words(2, 80)[10:40])), (2, "word"), (3, None), (4, "..."),
              (5, " ".join(_words(9, 30)))]

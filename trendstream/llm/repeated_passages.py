@@ -1,9 +1,10 @@
 """Removal of passages that repeat across documents.
 
-A text is cut into units of a few words where its own words say so, so a passage is cut alike wherever it
-stands, also in the middle of a line.  Units are normalised (white space, letter case), hashed
-and grouped over the whole corpus.  The document ranked first keeps a unit; elsewhere a run of
-repeated units that can belong to a long enough passage is cut out.
+A passage is any run of words with a given least length.  Comparing the runs from every word of a
+corpus would take far more room than its text, so a few shorter runs per text, its anchors, are
+compared first.  Words alone decide which runs are anchors, and every passage holds one, so texts
+that share a passage share an anchor.  Only the passages around shared anchors are then compared,
+each as a whole.  The document ranked first keeps a passage; elsewhere exactly its words are cut.
 """
 
 from __future__ import annotations
@@ -22,91 +23,145 @@ from trendstream.llm.word_arrays import (
     text_bytes,
     text_slices,
 )
+from trendstream.session import stored
 from trendstream.sources.tables import read_table
 
-# A unit starts at a word whose hash is the least among this many words on either side.
-REACH = 3
+_BASE = 0x9E3779B97F4A7C13
+_INVERSE = pow(_BASE, -1, 1 << 64)
 
 _REMOVED = T.ArrayType(T.StructType().add("start", T.IntegerType()).add("end", T.IntegerType()))
 
 
-def units(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Digests of all units and the index of each unit's first word."""
-    h, n = words.hashes, len(words.hashes)
-    if not n:
-        return h, np.zeros(0, np.int64)
-    starts = np.ones(n, bool)
-    for i in range(1, REACH + 1):
-        near = words.text[i:] == words.text[:-i]
-        starts[:-i] &= ~(near & (h[i:] < h[:-i]))
-        starts[i:] &= ~(near & (h[:-i] <= h[i:]))
-    starts[np.flatnonzero(np.diff(words.text, prepend=-1))] = True
-    first = np.flatnonzero(starts)
-    lengths = np.diff(first, append=n)
-    place = np.arange(n) - np.repeat(first, lengths)
-    powers = np.cumprod(np.full(int(lengths.max()), 0x9E3779B97F4A7C13, np.uint64))
-    return mix(np.add.reduceat(h * powers[place], first)), first
-
-
-def _unit_table(docs: DataFrame) -> DataFrame:
-    """``digest, doc_id``: each document's distinct units."""
+def _run_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
+    """A hash of the ``size`` words from each word on, whatever texts they belong to."""
+    n = max(0, len(hashes) - size + 1)
+    sums = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * np.cumprod(np.full(len(hashes), _BASE, np.uint64)), out=sums[1:])
+    return mix((sums[size:] - sums[:n]) * np.cumprod(np.full(n, _INVERSE, np.uint64))) if n \
+        else np.zeros(0, np.uint64)
+
+
+def _sliding(pick: np.ufunc, x: np.ndarray, size: int) -> np.ndarray:
+    """``pick`` (minimum or maximum) over each ``size`` consecutive values."""
+    done = 1
+    while done < size:
+        step = min(done, size - done)
+        x = pick(x[:-step], x[step:])
+        done += step
+    return x
+
+
+def _within(words: Words, size: int) -> np.ndarray:
+    """Whether the ``size`` words from each word on belong to one text."""
+    n = max(0, len(words.text) - size + 1)
+    return words.text[:n] == words.text[size - 1:size - 1 + n]
+
+
+def anchors(words: Words, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the anchors and the index of each one's first word.
+
+    An anchor is half a passage long and has the least hash of all such runs in some passage.
+    """
+    size = (min_words + 1) // 2
+    reach = min_words - size + 1
+    within = _within(words, min_words)
+    if not within.any():
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    runs = _run_hashes(words.hashes, size)
+    least = np.where(within, _sliding(np.minimum, runs, reach), np.uint64(0))
+    around = np.zeros(reach - 1, np.uint64)
+    most = _sliding(np.maximum, np.concatenate((around, least, around)), reach)
+    first = np.flatnonzero((most == runs) & (most > 0))
+    return runs[first], first
+
+
+def _once(digests: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """Indexes of the first of each digest in each text."""
+    _, once = np.unique(mix(digests ^ mix(text)), return_index=True)
+    once.sort()
+    return once
+
+
+def _listed(digests: np.ndarray, text: np.ndarray, lists: pa.Array) -> np.ndarray:
+    """Whether each digest is in the list of its text."""
+    sizes = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+    known = lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64).astype(np.uint64)
+    return np.isin(mix(digests ^ mix(text)), mix(known ^ mix(np.repeat(np.arange(len(lists)), sizes))))
+
+
+def _digest_table(docs: DataFrame, min_words: int) -> DataFrame:
+    """``digest, doc_id``: each text's distinct anchors; with a column ``digests`` of shared
+    anchors, the distinct passages that hold one of them."""
+    around = "digests" in docs.columns
+
     def run(batches):
         for batch in batches:
             for part in text_slices(batch, "text"):
                 words = hashed_words(part.column("text"), SPACED_FOLDED)
-                digests, first = units(words)
+                digests, first = anchors(words, min_words)
+                if around and len(first):
+                    shared = first[_listed(digests, words.text[first], part.column("digests"))]
+                    reach = min_words // 2 + 1
+                    steps = np.bincount(np.maximum(shared - reach + 1, 0), minlength=len(words.text) + 1) \
+                        - np.bincount(shared + 1, minlength=len(words.text) + 1)
+                    within = _within(words, min_words)
+                    first = np.flatnonzero(within & (np.cumsum(steps)[:len(within)] > 0))
+                    digests = _run_hashes(words.hashes, min_words)[first]
                 text = words.text[first]
-                # Once per text: the lowest index of each (text, digest).
-                _, once = np.unique(mix(digests ^ mix(text)), return_index=True)
-                once.sort()
+                once = _once(digests, text)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(digests[once].astype(np.int64)),
                      part.column("doc_id").take(pa.array(text[once]))], ["digest", "doc_id"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.filter(F.col("doc_id").isNotNull()).select("doc_id", "text") \
-        .mapInArrow(run, f"digest long, doc_id {kind}")
+    return docs.mapInArrow(run, f"digest long, doc_id {kind}")
+
+
+def _first_and_last(found: DataFrame) -> DataFrame:
+    """``digest, first`` of the digests that several documents have."""
+    return found.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")) \
+        .filter(F.col("first") < F.col("last")).drop("last")
 
 
-def _cuts(digests: np.ndarray, sizes: np.ndarray, repeated: np.ndarray,
-          min_words: int) -> list[tuple[int, int]]:
-    """Runs (first unit, unit after the last) of repeated units to cut from one text.
+def _repeated_words(words: Words, lists: pa.Array, min_words: int) -> np.ndarray:
+    """Whether each word belongs to a passage in its text's list or to one that its text has before.
 
-    A passage's first and last words usually stand in units shared with their
-    surroundings, so those neighbours count towards the passage's possible length.
+    The words of a passage's first place in a text stay, also where later places overlap it.
     """
-    _, first = np.unique(digests, return_index=True)
-    later = np.ones(len(digests), bool)
-    later[first] = False
-    edges = np.flatnonzero(np.diff(np.concatenate(
-        ([0], np.isin(digests, repeated) | later, [0])).astype(np.int8)))
-    cuts = []
-    for low, high in edges.reshape(-1, 2):
-        run = int(sizes[low:high].sum())
-        around = (sizes[low - 1] - 1 if low else 0) + (sizes[high] - 1 if high < len(sizes) else 0)
-        if 2 * run >= min_words and run + around >= min_words:
-            cuts.append((int(low), int(high)))
-    return cuts
+    n = len(words.text)
+    start = np.flatnonzero(_within(words, min_words))
+    digests, text = _run_hashes(words.hashes, min_words)[start], words.text[start]
+    _, index, group = np.unique(mix(digests ^ mix(text)), return_index=True, return_inverse=True)
+    first = start[index[group]]
+    listed = _listed(digests, text, lists)
+    cut = listed | (first < start)
+    low = np.where(listed, start, np.maximum(start, first + min_words))[cut]
+    steps = np.bincount(low, minlength=n + 1) - np.bincount(start[cut] + min_words, minlength=n + 1)
+    return np.cumsum(steps)[:n] > 0
 
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """``docs`` with repeated passages of ``min_words`` words or more cut from ``text``.
 
     The document with the smallest doc_id keeps a passage, and within one document its first
-    place does.  The new column ``removed`` lists what was cut as character ranges
-    ``(start, end)`` of the original text; a column of that name is replaced.  Up to a few
-    words at either end of a passage can stay, where a unit also holds
-    words of the surrounding text.
+    place does.  Words are compared without regard to white space and the case of A-Z.  The new
+    column ``removed`` lists what was cut as character ranges ``(start, end)`` of the original
+    text; a column of that name is replaced.  Every word that is cut belongs to ``min_words``
+    consecutive words that one earlier document, or the same text before, has too, and no such
+    word stays.
 
     A null text stays null.  Rows without doc_id are not compared with others; only
     repeats inside their own text are cut.  Rows that share a doc_id are one document and do
     not count as each other's repeats.  A text that is all repeats becomes empty; no row is dropped.
     """
-    found = _unit_table(docs)
-    first = (found.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-             .filter(F.col("first") < F.col("last")).drop("last"))
-    repeated = (found.join(first, "digest").filter(F.col("doc_id") > F.col("first"))
-                .groupBy("doc_id").agg(F.collect_list("digest").alias("digests")))
+    texts = docs.filter(F.col("doc_id").isNotNull()).select("doc_id", "text")
+    found = _digest_table(texts, min_words)
+    shared = (found.join(_first_and_last(found), "digest")
+              .groupBy("doc_id").agg(F.collect_set("digest").alias("digests")))
+    passages = stored(_digest_table(texts.join(shared, "doc_id"), min_words), "passages")
+    repeated = (passages.join(_first_and_last(passages), "digest")
+                .filter(F.col("doc_id") > F.col("first"))
+                .groupBy("doc_id").agg(F.collect_set("digest").alias("digests")))
     columns = [c for c in docs.columns if c != "removed"]
 
     def run(batches):
@@ -117,23 +172,22 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
             new_texts, removed = [], []
             for part in text_slices(work, "text"):
                 words = hashed_words(part.column("text"), SPACED_FOLDED)
-                digests, first = units(words)
-                sizes = np.diff(first, append=len(words.text))
+                cut = _repeated_words(words, part.column("digests"), min_words)
+                # Runs of words to cut, each inside one text.
+                new = np.diff(words.text, prepend=-1, append=-1) != 0
+                before, after = np.append(False, cut), np.append(cut, False)
+                first = np.flatnonzero(after & (~before | new))
+                last = np.flatnonzero(before & (~after | new))
                 ends = np.searchsorted(words.text[first], np.arange(len(part) + 1))
                 data, offsets = text_bytes(part.column("text"))
                 for i in range(len(part)):
-                    low, high = ends[i], ends[i + 1]
-                    repeats = part.column("digests")[i].values
-                    repeats = np.zeros(0, np.uint64) if repeats is None else \
-                        repeats.to_numpy().astype(np.uint64)
-                    cuts = _cuts(digests[low:high], sizes[low:high], repeats, min_words)
                     text = data[offsets[i]:offsets[i + 1]]
                     kept, spans, at = [], [], 0
-                    if cuts:
+                    if ends[i] < ends[i + 1]:
                         chars = np.cumsum((text & 0xC0) != 0x80)
-                    for a, b in cuts:
-                        start = int(words.start[first[low + a]])
-                        end = int(words.start[first[low + b]]) if low + b < high else len(text)
+                    for a, b in zip(first[ends[i]:ends[i + 1]], last[ends[i]:ends[i + 1]], strict=True):
+                        start = int(words.start[a])
+                        end = len(text) if new[b] else int(words.start[b])
                         kept.append(text[at:start])
                         spans.append({"start": int(chars[start]) - 1,
                                       "end": int(chars[end - 1])})
