@@ -13,7 +13,7 @@ from trendstream.llm import near_duplicates
 from trendstream.llm.components import connected_components
 from trendstream.llm.decontamination import benchmark_hits
 from trendstream.llm.licenses import license_notices
-from trendstream.llm.main_text import extract_main_text
+from trendstream.llm.main_text import blocks, extract_main_text
 from trendstream.llm.mixing import PERIOD, earliest_deadline_first, interleave, schedule, slot_counts
 from trendstream.llm.near_duplicates import near_duplicate_groups
 from trendstream.llm.outliers import quality
@@ -241,6 +241,17 @@ def test_hosts_agree_on_the_article(spark):
     assert (found[7].text, found[8].text, found[9].text) == ("", "", "only text")
 
 
+def test_a_wrapper_of_the_article_is_not_beside_it():
+    text = "<h1>Title</h1><p>" + "A sentence of the article. " * 20 + "</p>"
+    side = "<div class=sidebar><p>Beside</p></div><div class=comments><p>Nice!</p></div>"
+    for page in (f"<body><form action=x.aspx>{text}{side}</form></body>",
+                 f"<body><div class='site has-sidebar'><article>{text}</article>{side}</div></body>"):
+        assert [b.text[:10] for b in blocks(page) if not b.aside] == ["Title", "A sentence"]
+    # A long discussion does not become the article.
+    page = f"<body><h1>Short</h1><p>News</p><div class=comments>{text[14:] * 5}</div></body>"
+    assert [b.text for b in blocks(page) if not b.aside] == ["Short", "News"]
+
+
 def test_license_notices_are_told_apart_by_their_wording(spark):
     rows = [(1, "Intro. Licensed under CC BY-NC 4.0. More."), (2, "Licensed under CC BY-SA 4.0."),
             (3, "This work is licensed under the GNU General Public License, version 2."),

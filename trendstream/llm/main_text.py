@@ -59,36 +59,94 @@ class Block(NamedTuple):
     link_chars: int
 
 
-def _element(tag: str, attributes: str) -> tuple[str, bool]:
-    """An element's step in a path, and whether it starts something beside the article."""
+def _element(tag: str, attributes: str) -> tuple[str, bool, bool]:
+    """An element's step in a path, whether it starts something beside the article, and whether
+    it is never shown."""
     found = {k.lower(): (v or "").strip("\"'") for k, v in _ATTRIBUTE.findall(attributes)} \
         if attributes else {}
     words = f"{found.get('class', '')} {found.get('id', '')} {found.get('role', '')}"
     classes = ".".join(sorted({re.sub(r"\d+", "", c).lower() for c in found.get("class", "").split()}
                               - {""}))
-    aside = tag in _ASIDE_TAGS or "hidden" in found or found.get("aria-hidden") == "true" \
+    hidden = tag == "head" or "hidden" in found or found.get("aria-hidden") == "true"
+    aside = hidden or tag in _ASIDE_TAGS \
         or (tag not in ("html", "body", "main", "article") and bool(_ASIDE_WORDS.search(words)))
-    return f"{tag}.{classes}" if classes else tag, aside
+    return f"{tag}.{classes}" if classes else tag, aside, hidden
+
+
+class _Open(NamedTuple):
+    """An open element: what encloses it counts for its text too."""
+
+    tag: str
+    path: str
+    containers: tuple[tuple[int, str], ...]
+    asides: tuple[int, ...]
+    link: bool
+
+
+_ROOT = _Open("", "", (), (), False)
+
+
+def _is_headline(block: Block) -> bool:
+    return bool(block.containers) and block.containers[-1][1].rpartition(">")[2].split(".")[0] == "h1"
+
+
+def _wrappers(found: list[Block], asides: list[tuple[int, ...]], marked: dict[int, tuple[str, set[int]]],
+              articles: list[tuple[str, int, tuple[int, ...]]]) -> set[int]:
+    """Elements marked as aside that in fact wrap the article.
+
+    ``asides`` has each block's marked elements, ``marked`` each such element's tag and what encloses
+    it, and ``articles`` the main and article elements with the marked elements around them.
+    An element wraps the article when it holds the main element, or the article element with most of the
+    page's text outside links, or, where no such element stands elsewhere, most of that text and a headline, if any.
+    """
+    sizes = [max(0, len(b.text) - b.link_chars) for b in found]
+    total = sum(sizes)
+    held: dict[int, int] = dict.fromkeys(marked, 0)
+    of_article = {number: 0 for _, number, _ in articles}
+    headlines: list[tuple[int, ...]] = []
+    for block, size, around in zip(found, sizes, asides, strict=True):
+        for number in around:
+            held[number] += size
+        if of_article:
+            for number, _ in block.containers:
+                if number in of_article:
+                    of_article[number] += size
+        if size and _is_headline(block):
+            headlines.append(around)
+    wraps = set()
+    for number, (tag, enclosing) in marked.items():
+        inside = any(number in around and (kind == "main" or 2 * of_article[n] > total)
+                     for kind, n, around in articles)
+        elsewhere = any(number not in around and n not in enclosing for _, n, around in articles)
+        if inside or (tag not in _ASIDE_TAGS - {"form"} and not elsewhere and total
+                      and held[number] >= MOST * total
+                      and (not headlines or any(number in around for around in headlines))):
+            wraps.add(number)
+    return wraps
 
 
 def blocks(page: str) -> list[Block]:
     """A page's blocks of text in order, with character references decoded and white space joined."""
     out: list[Block] = []
-    stack: list[tuple[str, str, int, bool]] = []  # tag, path, number, aside
+    stack: list[_Open] = []
     parts: list[str] = []
+    asides: list[tuple[int, ...]] = []
+    marked: dict[int, tuple[str, set[int]]] = {}
+    articles: list[tuple[str, int, tuple[int, ...]]] = []
     links = number = at = 0
 
     def flush():
         nonlocal links
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            out.append(Block(text, tuple((n, p) for t, p, n, _ in stack if t in _BLOCK),
-                             bool(stack) and stack[-1][3], links))
+            above = stack[-1] if stack else _ROOT
+            out.append(Block(text, above.containers, bool(above.asides), links))
+            asides.append(above.asides)
         parts.clear()
         links = 0
 
     def close(depth):
-        if any(t in _BLOCK for t, *_ in stack[depth:]):
+        if any(e.tag in _BLOCK for e in stack[depth:]):
             flush()
         del stack[depth:]
 
@@ -96,14 +154,14 @@ def blocks(page: str) -> list[Block]:
         if m.start() > at:
             text = page[at:m.start()]
             parts.append(text)
-            if any(t == "a" for t, *_ in stack):
+            if stack and stack[-1].link:
                 links += len(text)
         at = m.end()
         tag = (m[3] or "").lower()
         if not tag:
             continue
         if m[2]:
-            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
+            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i].tag == tag), None)
             if depth is not None:
                 close(depth)
             continue
@@ -111,9 +169,9 @@ def blocks(page: str) -> list[Block]:
             ends, within = _ENDS[tag]
             depth = len(stack)
             for i in range(len(stack) - 1, -1, -1):
-                if stack[i][0] in ends:
+                if stack[i].tag in ends:
                     depth = i
-                elif stack[i][0] in within:
+                elif stack[i].tag in within:
                     break
             close(depth)
         if tag in _BLOCK:
@@ -121,15 +179,29 @@ def blocks(page: str) -> list[Block]:
         if tag in _VOID:
             parts.append(" " if tag in ("br", "wbr", "img") else "")
             continue
-        step, aside = _element(tag, m[4])
-        above = stack[-1] if stack else ("", "", 0, False)
-        if tag == "header" and (not stack or stack[-1][0] in ("html", "body")):
+        step, aside, hidden = _element(tag, m[4])
+        above = stack[-1] if stack else _ROOT
+        if tag == "header" and above.tag in ("", "html", "body"):
             aside = True  # of the site, not of the article
         number += 1
-        path = f"{above[1]}>{step}" if tag in _BLOCK else above[1]
-        stack.append((tag, path, number, above[3] or aside))
+        path, containers, around = above.path, above.containers, above.asides
+        if aside:
+            around = (*around, -number if hidden else number)
+            if not hidden:
+                marked[number] = tag, {n for n, _ in containers}
+        if tag in _BLOCK:
+            path = f"{path}>{step}"
+            containers = (*containers, (number, path))
+        if tag in ("main", "article") and not _ASIDE_WORDS.search(step.replace(".", " ")):
+            articles.append((tag, number, around))
+        stack.append(_Open(tag, path, containers, around, above.link or tag == "a"))
     parts.append(page[at:])
     flush()
+    if marked:
+        shown = [tuple(n for n in around if n > 0) for around in asides]
+        if wraps := _wrappers(out, shown, marked, articles):
+            out = [b._replace(aside=not wraps.issuperset(around))
+                   for b, around in zip(out, asides, strict=True)]
     return out
 
 
