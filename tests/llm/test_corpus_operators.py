@@ -13,7 +13,7 @@ from trendstream.llm import near_duplicates
 from trendstream.llm.components import connected_components
 from trendstream.llm.decontamination import benchmark_hits
 from trendstream.llm.licenses import license_notices
-from trendstream.llm.main_text import blocks, extract_main_text
+from trendstream.llm.main_text import blocks, extract_main_text, main_container, text_in
 from trendstream.llm.mixing import PERIOD, earliest_deadline_first, interleave, schedule, slot_counts
 from trendstream.llm.near_duplicates import near_duplicate_groups
 from trendstream.llm.outliers import quality
@@ -241,6 +241,19 @@ def test_hosts_agree_on_the_article(spark):
     assert (found[7].text, found[8].text, found[9].text) == ("", "", "only text")
 
 
+def test_headline_and_lead_outside_the_body_text_stay():
+    body = "<p>" + "A sentence of the article. " * 20 + "</p>"
+    whole = ["Title", "The lead.", "A sentence"]
+    for page in (f"<article><h1>Title</h1><p>The lead.</p><div class=entry-content>{body}</div></article>",
+                 f"<div class=post><div class=top><h1>Title</h1></div><p>The lead.</p><div>{body}</div></div>"):
+        found = blocks(f"<body><div class=page>{page}<div class=blurb><p>Other</p></div></div></body>")
+        path, _ = main_container(found)
+        assert [t[:10].strip() for t in text_in(found, path).split("\n\n")] == whole
+    # One teaser under the host's usual path does not replace the article of another template.
+    found = blocks(f"<body><div class=story><h1>Title</h1>{body}</div><div class=post><p>Teaser</p></div>")
+    assert text_in(found, ">body>div.post").startswith("Title")
+
+
 def test_a_wrapper_of_the_article_is_not_beside_it():
     text = "<h1>Title</h1><p>" + "A sentence of the article. " * 20 + "</p>"
     side = "<div class=sidebar><p>Beside</p></div><div class=comments><p>Nice!</p></div>"

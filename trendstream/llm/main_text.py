@@ -1,6 +1,6 @@
 """Main text of web pages by consensus of their hosts.
 
-On each page, the deepest container that holds most of the readable text is a candidate.  Its path
+On each page, the container that holds most of the readable text, with its headline and lead, is a candidate.  Its path
 of tags and classes, without the numbers that differ between pages, is a vote for its host.
 Pages are then extracted again from the container that their host's pages agree on.
 """
@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import html
 import re
+from functools import lru_cache
+from itertools import pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -87,7 +89,7 @@ _ROOT = _Open("", "", (), (), False)
 
 
 def _is_headline(block: Block) -> bool:
-    return bool(block.containers) and block.containers[-1][1].rpartition(">")[2].split(".")[0] == "h1"
+    return bool(block.containers) and _last_tag(block.containers[-1][1]) == "h1"
 
 
 def _wrappers(found: list[Block], asides: list[tuple[int, ...]], marked: dict[int, tuple[str, set[int]]],
@@ -210,31 +212,60 @@ def _readable(found: list[Block]) -> list[tuple[Block, int]]:
     return [(b, max(0, len(b.text) - b.link_chars)) for b in found if not b.aside]
 
 
+# Elements of text inside a container, never the main container itself.
+_PARTS = frozenset("p h1 h2 h3 h4 h5 h6 li td th blockquote pre dd dt".split())
+
+
+@lru_cache(100_000)
+def _last_tag(path: str) -> str:
+    return path.rpartition(">")[2].split(".")[0]
+
+
 def main_container(found: list[Block]) -> tuple[str, int] | None:
-    """Path of the deepest container with most of the readable text, and the text's length there."""
+    """Path of the container of the article, and the text's length there.
+
+    The deepest container with most of the readable text often leaves out the headline and the lead.  So the
+    outermost container around it counts that is an article or main element, or has a headline or text
+    of its own; the page's body only if it has a headline of its own.
+    """
     sizes: dict[tuple[int, str], int] = {}
+    headlines: dict[int, int] = {}
+    with_text, with_headline = set(), set()
     total = 0
     for block, size in _readable(found):
         total += size
-        for container in block.containers:
-            if not re.search(r">(?:p|h\d|li|td|th|blockquote|pre|dd|dt)[^>]*$", container[1]):
-                sizes[container] = sizes.get(container, 0) + size
-    enough = [(path.count(">"), n, path, size) for (n, path), size in sizes.items()
-              if size >= MOST * total and size]
-    if not enough:
-        return None
-    _, _, path, size = max(enough)
-    return path, size
+        around = [c for c in block.containers if _last_tag(c[1]) not in _PARTS]
+        for container in around:
+            sizes[container] = sizes.get(container, 0) + size
+        if size and around:
+            with_text.add(around[-1][0])
+            if _is_headline(block):
+                with_headline.add(around[-1][0])
+                for n, _ in around:
+                    headlines[n] = headlines.get(n, 0) + 1
+    # Each of these lies in the one before it.
+    enough = sorted((path.count(">"), n, path, size) for (n, path), size in sizes.items()
+                    if size >= MOST * total and size)
+    for (_, n, path, size), (_, inner, *_) in pairwise(enough):
+        tag = _last_tag(path)
+        if n in with_headline or tag not in ("html", "body") and (
+                tag in ("article", "main") or n in with_text
+                or headlines.get(n, 0) > headlines.get(inner, 0)):
+            return path, size
+    return enough[-1][2:] if enough else None
 
 
 def text_in(found: list[Block], path: str | None) -> str:
     """Readable blocks inside containers with the path, or inside the page's own main container
-    when it has none; without one, all readable blocks."""
-    kept = [b for b, _ in _readable(found)]
-    inside = [b for b in kept if any(p == path for _, p in b.containers)] if path else []
-    if not inside and (own := main_container(found)):
-        inside = [b for b in kept if any(p == own[0] for _, p in b.containers)]
-    return "\n\n".join(b.text for b in inside or kept)
+    when they hold less than half of the readable text; without one, all readable blocks."""
+    sized = _readable(found)
+    kept = [b for b, _ in sized]
+    inside = [(b, n) for b, n in sized if any(p == path for _, p in b.containers)] if path else []
+    if 2 * sum(n for _, n in inside) < sum(n for _, n in sized) or not inside:
+        own = main_container(found)
+        return "\n\n".join(b.text for b in kept
+                           if own is None or any(p == own[0] for _, p in b.containers))
+    return "\n\n".join(b.text for b, _ in inside)
 
 
 def host(url: Column) -> Column:
