@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from trendstream.llm import near_duplicates
 from trendstream.llm.components import connected_components
 from trendstream.llm.decontamination import benchmark_hits
-from trendstream.llm.licenses import license_notices
+from trendstream.llm.licenses import NOTICES, Scanner, license_notices
 from trendstream.llm.main_text import blocks, extract_main_text, main_container, text_in
 from trendstream.llm.mixing import PERIOD, earliest_deadline_first, interleave, schedule, slot_counts
 from trendstream.llm.near_duplicates import near_duplicate_groups
@@ -276,6 +276,21 @@ def test_license_notices_are_told_apart_by_their_wording(spark):
     assert rows[0][1][first.start:first.end] == "Licensed under CC BY-NC 4.0"
 
 
+def test_every_license_of_a_sentence_or_list_is_found():
+    scanner = Scanner(NOTICES, 0.1)
+    for text, expected in {
+        "Licensed under the MIT License or the Apache License, Version 2.0.": ["MIT", "Apache-2.0"],
+        "Licensed under the MIT License\nLicensed under CC BY-SA 3.0\nAll rights reserved":
+            ["MIT", "CC-BY-SA-3.0", "All-rights-reserved"],
+        "Released under the GNU Lesser General Public License, version 2.1.": ["LGPL-2.1"],
+        "Distributed under the Eclipse Public License v2.0.": ["EPL-2.0"],
+        "This is free and unencumbered software released into the public domain.": ["Unlicense"],
+        "GNU AFFERO GENERAL PUBLIC LICENSE\n   Version 3, 19 November 2007\n\nPreamble": ["AGPL-3.0"],
+        "I prefer the MIT License to others.": [],
+    }.items():
+        assert [x["license"] for x in scanner.scan(text)] == expected, text
+
+
 def test_toxicity_on_held_out_rows(spark):
     rows = [(i, " ".join(_words(i % 50, 30)) + (" vile nasty" if i % 5 == 0 else ""))
             for i in range(600)] + [(9999, None)]

@@ -1,14 +1,16 @@
 """License notices in documents, found by conditional compression.
 
-A sentence that speaks of licensing is compressed on its own and with each known notice as a raw
-dictionary.  The notice that saves most is the likely source of its wording.  A word
+A sentence that speaks of licensing is compressed on its own and with each known notice that shares
+its words as a raw dictionary.  A notice that saves bytes is a likely source of its wording.  A word
 comparison then confirms it, so that notices that differ in a version or a clause are told apart.
+What a notice leaves of its sentence is searched again, as one sentence can name several licenses.
 """
 
 from __future__ import annotations
 
 import difflib
 import re
+from collections import Counter
 from collections.abc import Mapping
 from functools import lru_cache
 
@@ -53,27 +55,78 @@ NOTICES = {
         "version 3 of the License, or (at your option) any later version."],
     "MPL-2.0": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
-    "CC0-1.0": ["Released under CC0 1.0.", "Dedicated to the public domain under CC0 1.0."],
-    "CC-BY-4.0": [
-        "Licensed under CC BY 4.0.",
-        "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "CC-BY-SA-4.0": [
-        "Licensed under CC BY-SA 4.0.",
-        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International "
-        "License."],
-    "CC-BY-NC-4.0": [
-        "Licensed under CC BY-NC 4.0.",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 "
-        "International License."],
-    "CC-BY-ND-4.0": ["Licensed under CC BY-ND 4.0."],
+    "CC0-1.0": [
+        "Released under CC0 1.0.", "Dedicated to the public domain under CC0 1.0.",
+        "Creative Commons Legal Code CC0 1.0 Universal"],
+    "Unlicense": [
+        "Released under the Unlicense.",
+        "This is free and unencumbered software released into the public domain."],
+    "Zlib": [
+        "Licensed under the zlib License.",
+        "Permission is granted to anyone to use this software for any purpose, including commercial "
+        "applications, and to alter it and redistribute it freely, subject to the following "
+        "restrictions:"],
+    "BSL-1.0": [
+        "Distributed under the Boost Software License, Version 1.0.",
+        "Boost Software License - Version 1.0 - August 17th, 2003"],
     "All-rights-reserved": ["All rights reserved."],
 }
 
+
+def _add_versions() -> None:
+    """Licenses whose notices differ in a name and a version only, and the titles of full texts."""
+    for name, spdx, short, versions in (
+            ("GNU General Public License", "GPL", "GNU GPL",
+             {"2": "June 1991", "3": "29 June 2007"}),
+            ("GNU Lesser General Public License", "LGPL", "GNU LGPL",
+             {"2.1": "February 1999", "3": "29 June 2007"}),
+            ("GNU Affero General Public License", "AGPL", "GNU AGPL", {"3": "19 November 2007"}),
+            ("Apache License", "Apache", "Apache", {"2.0": "January 2004"}),
+            ("Mozilla Public License", "MPL", "MPL", {"1.1": "", "2.0": ""}),
+            ("Eclipse Public License", "EPL", "EPL", {"1.0": "", "2.0": ""})):
+        for version, date in versions.items():
+            texts = NOTICES.setdefault(f"{spdx}-{version if '.' in version else version + '.0'}", [])
+            texts += [f"Licensed under the {name}, version {version}.",
+                      f"Licensed under the {name} v{version}.",
+                      f"Licensed under the {short} v{version}.", f"Licensed under {spdx}-{version}.",
+                      f"{name} Version {version}, {date}" if date else f"{name} Version {version} 1. Definitions"]
+            if spdx in ("LGPL", "AGPL"):
+                what = "library" if version == "2.1" else "program"
+                texts.append(
+                    f"This {what} is free software: you can redistribute it and/or modify it under the "
+                    f"terms of the {name} as published by the Free Software Foundation, either version "
+                    f"{version} of the License, or (at your option) any later version.")
+    parts = {"BY": "Attribution", "SA": "ShareAlike", "NC": "NonCommercial", "ND": "NoDerivatives"}
+    for kind in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND"):
+        full = "-".join(parts[part] for part in kind.split("-"))
+        for version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+            scope = {"3.0": " Unported", "4.0": " International"}.get(version, " Generic")
+            NOTICES[f"CC-{kind}-{version}"] = [
+                f"Licensed under CC {kind} {version}.",
+                f"Licensed under a Creative Commons {full} {version} License.",
+                f"Licensed under a Creative Commons {full} {version}{scope} License.",
+                f"This work is licensed under a Creative Commons {full} {version}{scope} License.",
+                f"Creative Commons {full} {version}{scope} Public License"]
+
+
+_add_versions()
+
 CUES = ("licens", "licenc", "permission", "redistribut", "copyright", "free software",
-        "public domain", "under cc", "rights reserved")
+        "public domain", "under cc", "rights reserved", "under the gnu", "under gpl", "under lgpl",
+        "under agpl", "under apache", "under mpl", "under epl")
 _CUE = re.compile("|".join(CUES), re.IGNORECASE)
 _END = re.compile(r"[.!?:;][\"')]*(?=\s|\Z)|\n\s*\n")
 _WORD = re.compile(r"[^\W_]+(?:\.\d+)*")
+# What joins a further license to a notice, and the words that it leaves out.
+_JOINT = re.compile(r"[\s,;/&+\"')]*(?:\b(?:and/or|or|and|as well as)\b\s*)?(?:under\s+)?", re.IGNORECASE)
+_LEAD = "Licensed under "
+# Verbs that say the same in a notice.
+_SAME = dict.fromkeys("released distributed published available provided offered".split(), "licensed")
+
+
+def _words(text: str) -> list[str]:
+    return [_SAME.get(w, w) for w in _WORD.findall(text.lower())]
+
 
 _FOUND = "license string, start int, end int, reduction double, differences array<string>"
 
@@ -97,36 +150,42 @@ def sentences_with_cues(text: str) -> list[tuple[int, int]]:
     return ranges
 
 
+_OPTIONS = {"level": 19, "write_content_size": False, "write_checksum": False, "write_dict_id": False}
+
+
 class Scanner:
     """Compares sentences with a set of notices."""
 
     def __init__(self, notices: Mapping[str, list[str]], most_different: float):
-        options = {"level": 19, "write_content_size": False, "write_checksum": False,
-                   "write_dict_id": False}
-        self.plain = zstandard.ZstdCompressor(**options)
-        self.known = []
-        for name, texts in notices.items():
-            for text in texts:
-                data = zstandard.ZstdCompressionDict(
-                    text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-                self.known.append((name, _WORD.findall(text.lower()), zstandard.ZstdCompressor(
-                    dict_data=data, **options)))
+        self.plain = zstandard.ZstdCompressor(**_OPTIONS)
+        self.known = [(name, words, Counter(words), text) for name, texts in notices.items()
+                      for text in texts if (words := _words(text))]
         self.most_different = most_different
+        self.packer = lru_cache(None)(self._packer)
         self.best = lru_cache(10_000)(self._best)
 
+    def _packer(self, text: str) -> zstandard.ZstdCompressor:
+        return zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(
+            text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT), **_OPTIONS)
+
     def _best(self, sentence: str) -> tuple[str, float, tuple[str, ...], int, int] | None:
         """Notice, share of bytes saved, differing words, and the range of the wording."""
+        spots = list(_WORD.finditer(sentence))
+        own = [_SAME.get(w, w) for w in (m[0].lower() for m in spots)]
+        counts = Counter(own)
+        # Notices with more words that the sentence lacks cannot be confirmed.
+        near = [(name, words, text) for name, words, needed, text in self.known
+                if sum(max(0, n - counts[w]) for w, n in needed.items())
+                <= self.most_different * len(words)]
+        if not near:
+            return None
         data = sentence.encode()
         alone = len(self.plain.compress(data))
-        ranked = sorted(((1 - len(packer.compress(data)) / alone, name, words)
-                         for name, words, packer in self.known), key=lambda x: (-x[0], x[1]))
-        spots = list(_WORD.finditer(sentence))
-        own = [m[0].lower() for m in spots]
         confirmed = []
-        # Notices that save about as much are compared too: a digit is a byte or none.
-        for saved, name, words in ranked:
-            if saved < ranked[0][0] - 0.15 or saved <= 0:
-                break
+        for name, words, text in near:
+            saved = 1 - len(self.packer(text).compress(data)) / alone
+            if saved <= 0:
+                continue
             same = difflib.SequenceMatcher(None, own, words, autojunk=False).get_matching_blocks()
             same = [m for m in same if m.size]
             if not same:
@@ -145,14 +204,32 @@ class Scanner:
         _, _, saved, name, low, high, words = min(confirmed)
         return name, -saved, tuple(words), spots[low].start(), spots[high - 1].end()
 
-    def scan(self, text: str) -> list[dict]:
-        found = []
-        for start, end in sentences_with_cues(text):
-            if best := self.best(text[start:end]):
+    def _notices(self, text: str, start: int, end: int) -> list[dict]:
+        """All notices in a part of a text: the best one, then those before and after it."""
+        parts, found = [(start, end, False)], []
+        while parts:
+            start, end, goes_on = parts.pop()
+            best = None
+            if goes_on:  # "... or the Apache License" leaves out the verb
+                name_at = _JOINT.match(text, start, end).end()
+                best = self.best(_LEAD + text[name_at:end])
+                if best and best[3] == 0 and best[4] > len(_LEAD):
+                    best = (*best[:3], name_at - start, name_at - start + best[4] - len(_LEAD))
+                else:
+                    best = None
+            best = best or self.best(text[start:end])
+            if best:
                 name, saved, words, low, high = best
                 found.append({"license": name, "start": start + low, "end": start + high,
                               "reduction": saved, "differences": list(words)})
-        return found
+                parts += [(start, start + low, False), (start + high, end, True)]
+            elif "\n" in text[start:end].strip():
+                parts += [(start + m.start(), start + m.end(), False)
+                          for m in re.finditer(r"[^\n]+", text[start:end]) if _CUE.search(m[0])]
+        return sorted(found, key=lambda x: x["start"])
+
+    def scan(self, text: str) -> list[dict]:
+        return [x for start, end in sentences_with_cues(text) for x in self._notices(text, start, end)]
 
 
 def license_notices(docs: DataFrame, notices: Mapping[str, list[str]] | None = None,
