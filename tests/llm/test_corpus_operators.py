@@ -187,6 +187,18 @@ def test_quality_rejects_what_differs_from_its_source(spark, empty):
     assert quality(empty).count() == 0
 
 
+def test_small_languages_are_not_judged_by_other_scripts(spark):
+    cyrillic = str.maketrans("0123456789abcdef", "абвгдежзиклмнопр")
+    rows = []
+    for k, lang in enumerate(["en", "de", "fr", "it", "ru"]):
+        for i in range(15 if lang == "ru" else 60):
+            words = [w.translate(cyrillic) if lang == "ru" else w.capitalize() if j % 3 else "Word"
+                     for j, w in enumerate(_words(100 * k + i, 90))]
+            rows.append((1000 * k + i, " ".join(words), lang, "a"))
+    found = quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    assert found.filter("NOT kept").count() == 0
+
+
 def test_every_source_stays_within_one_block_of_its_weight():
     counts = slot_counts([5.0, 3.0, 1.0, 0.001])
     slots = earliest_deadline_first(counts)

@@ -38,7 +38,7 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
           "n_capitals", "n_marks")
 
 # Documents a language and source needs for an estimate of its own; smaller groups share one
-# per language, and languages smaller than that share one for the rest.
+# per language.  Languages never share a centre, only the covariance that few documents cannot show.
 MIN_GROUP = 200
 BULK = 0.75
 STEPS = 6
@@ -154,19 +154,38 @@ def _distance() -> Column:
 
 
 def _fit(bins: pd.DataFrame) -> pd.DataFrame:
-    """Mean and inverse covariance of a group's closest rows, from its sums per distance bin."""
+    """Mean and covariance of a group's closest rows, from its sums per distance bin."""
     bins = bins.sort_values("bin")
     total = bins["n"].cumsum().to_numpy()
     upto = int(np.searchsorted(total, BULK * total[-1])) + 1
     sums = bins.iloc[:upto].sum()
     mean = np.array([sums[f"s{i}"] for i in range(P)]) / sums["n"]
-    cov = np.zeros((P, P))
-    for i, j in _PAIRS:
-        cov[i, j] = cov[j, i] = sums[f"q{i}_{j}"] / sums["n"] - mean[i] * mean[j]
-    cov = cov * _CONSISTENCY + np.diag(np.square(SPREADS))
-    inverse = np.linalg.inv(cov)
-    return pd.DataFrame({"pool": [bins["pool"].iloc[0]], "centre": [mean.tolist()],
-                         "inverse": [[float(inverse[i, j]) for i, j in _PAIRS]]})
+    cov = [sums[f"q{i}_{j}"] / sums["n"] - mean[i] * mean[j] for i, j in _PAIRS]
+    return pd.DataFrame({"pool": [bins["pool"].iloc[0]], "n": [int(total[-1])],
+                         "centre": [mean.tolist()], "covariance": [[float(c) for c in cov]]})
+
+
+def _inverted(fits: DataFrame) -> DataFrame:
+    """``pool, centre, inverse``: the covariance of pools under MIN_GROUP documents is drawn towards
+    the average one within pools, the more the fewer they have."""
+    total = F.sum("n")
+    within = fits.agg(*[F.sum(F.col("n") * F.col("covariance")[k]) / total
+                        for k in range(len(_PAIRS))]).first()
+    within = np.array([c or 0.0 for c in within])
+
+    def run(frames):
+        for frame in frames:
+            inverses = []
+            for n, own in zip(frame["n"], frame["covariance"], strict=True):
+                share = min(1.0, n / MIN_GROUP)
+                cov = np.zeros((P, P))
+                for (i, j), c in zip(_PAIRS, share * np.asarray(own) + (1 - share) * within, strict=True):
+                    cov[i, j] = cov[j, i] = c
+                inverse = np.linalg.inv(cov * _CONSISTENCY + np.diag(np.square(SPREADS)))
+                inverses.append([float(inverse[i, j]) for i, j in _PAIRS])
+            yield frame[["pool", "centre"]].assign(inverse=inverses)
+
+    return fits.mapInPandas(run, "pool string, centre array<double>, inverse array<double>")
 
 
 def _estimates(rows: DataFrame) -> DataFrame:
@@ -187,8 +206,8 @@ def _estimates(rows: DataFrame) -> DataFrame:
         sums = near.groupBy("pool", "bin").agg(
             F.count(F.lit(1)).alias("n"), *[F.sum(x[i]).alias(f"s{i}") for i in range(P)],
             *[F.sum(x[i] * x[j]).alias(f"q{i}_{j}") for i, j in _PAIRS])
-        estimates = stored(sums.groupBy("pool").applyInPandas(
-            _fit, "pool string, centre array<double>, inverse array<double>"), "estimates")
+        estimates = _inverted(stored(sums.groupBy("pool").applyInPandas(
+            _fit, "pool string, n long, centre array<double>, covariance array<double>"), "estimates"))
     return estimates
 
 
@@ -202,8 +221,8 @@ def quality(docs: DataFrame, min_words: int = 50, max_repeated: int = 50) -> Dat
     ``CUTOFF`` and where ``base_failed``.  ``version`` is the xxhash64 of the text.
 
     Null and empty texts have no words and fail.  Null languages or sources are groups like others.  Groups
-    with too few documents are judged with others of their language, or with
-    all such documents.  Equal rows get equal results.
+    with too few documents are judged with others of their language: with its other small groups or, if
+    those are few too, with its largest.  Equal rows get equal results.
     """
     failed = (F.col("n_words") < min_words) | \
         (100 * F.col("n_repeat_words") > max_repeated * F.col("n_words"))
@@ -211,13 +230,16 @@ def quality(docs: DataFrame, min_words: int = 50, max_repeated: int = 50) -> Dat
                   .withColumn("x", F.array(*_vector())), "statistics")
     sizes = rows.filter("NOT base_failed").groupBy("lang", "source").count()
     small = F.col("count") < MIN_GROUP
-    rest = sizes.filter(small).groupBy("lang").agg(F.sum("count").alias("rest"))
+    rest = sizes.groupBy("lang").agg(
+        F.sum(F.when(small, F.col("count"))).alias("rest"),
+        F.max(F.when(~small, F.struct("count", "source"))).alias("largest"))
     s, r = sizes.alias("s"), rest.alias("r")
     pools = stored(s.join(r, F.col("s.lang").eqNullSafe(F.col("r.lang")), "left").select(
         "s.lang", "s.source",
         F.when(~small, F.to_json(F.struct("s.lang", "s.source")))
-        .when(F.col("rest") >= MIN_GROUP, F.to_json(F.struct("s.lang")))
-        .otherwise("").alias("pool")), "pools")
+        .when((F.col("rest") < MIN_GROUP) & F.col("largest").isNotNull(),
+              F.to_json(F.struct("s.lang", F.col("largest.source").alias("source"))))
+        .otherwise(F.to_json(F.struct("s.lang"))).alias("pool")), "pools")
     d, p = rows.alias("d"), pools.alias("p")
     placed = d.join(p, F.col("d.lang").eqNullSafe(F.col("p.lang"))
                     & F.col("d.source").eqNullSafe(F.col("p.source")), "left") \
