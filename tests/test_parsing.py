@@ -105,6 +105,9 @@ def test_a_message_cut_anywhere_has_no_fields(spark):
                         "Text": "x", "User": {"Id": 3, "Location": "Kyiv"}})
     # Made-up defects: every cut, text after the end, and single quotes.
     broken = [whole[:i] for i in range(1, len(whole))] + [whole + " x", "{'Id': 1, 'CreatedAt': 5}"]
+    # Brackets that seem to close what stands around a message.
+    broken += [whole + after for after in ("]", "],", "],[", '],[{"Id": 2}', "],2", ",2", ',{"Id": 2}',
+                                           "}", "],[2],[", "]]", "],[[")]
     records = _records(spark, broken)
     for r in topic.parse_posts(records).collect():
         assert r.corrupt and (r.id, r.created_at, r.text, r.location, r.hashtags) == (None,) * 5

@@ -13,7 +13,10 @@ from trendstream.schema import TOPIC_RECORD_DDL
 from trendstream.sources.topic import counted_fields, stored_topic_stream
 from trendstream.streaming import aggregates
 from trendstream.streaming.processor import enriched_posts, start
-from trendstream.streaming.sinks import AppendTable, read_table
+from trendstream.plans.tables import open_window_rows
+from trendstream.streaming.processor import OPEN_KEYS
+from trendstream.streaming.sinks import AppendTable, MergeTable, read_table
+from trendstream.streaming.versions import VersionedTable
 
 T0 = 1704067200  # 2024-01-01T00:00:00Z
 UTC = dt.timezone.utc
@@ -145,3 +148,49 @@ def test_restart_resumes_without_loss_or_repeats(spark, tmp_path):
     for r in rows:
         counts[r.hashtag] = counts.get(r.hashtag, 0) + r.num
     assert counts == {"a": 20, "b": 10}
+
+
+def test_open_windows_are_shown_corrected_and_closed(spark, tmp_path):
+    src, path = str(tmp_path / "src"), str(tmp_path / "table")
+    os.makedirs(src)
+    sink = MergeTable(path, OPEN_KEYS)
+
+    def shown(step, posts):
+        _drop(spark, src, step, posts)
+        counts = aggregates.open_windows(
+            counted_fields(stored_topic_stream(spark, src, "*.parquet")), "hashtags", tags=True)
+        start(counts, sink, str(tmp_path / "ck"), "update", "open", {"availableNow": True}) \
+            .awaitTermination()
+        rows = open_window_rows(VersionedTable(spark, path).read()).collect()
+        return {(_minutes(r.window_start), r.label): (r.num, r.closed) for r in rows}
+
+    first = shown(1, [_post(0, ["a", "a"]), _post(60, [None])])
+    assert first[(0, "a")] == (2, False) and first[(1, None)] == (1, False)
+    assert shown(2, [_post(30, ["a"])])[(0, "a")] == (3, False)
+    # An untagged post moves the watermark to minute 5: windows up to there are closed.
+    third = shown(3, [_post(900)])
+    assert third[(-5, "a")] == (3, True) and third[(-4, "a")] == (3, False)
+    # Too late for the closed windows, in time for the others.
+    late = shown(4, [_post(10, ["a"])])
+    assert late[(-5, "a")] == (3, True) and late[(-4, "a")] == (4, False)
+
+
+def _message(sec, post_id):
+    return json.dumps({"Id": post_id, "CreatedAt": (T0 + sec) * 1000})
+
+
+def test_redeliveries_count_once_even_after_a_restart(spark, tmp_path):
+    src, sink = str(tmp_path / "src"), Collector()
+    os.makedirs(src)
+    steps = [[_message(0, 1), _message(0, 1), _message(0, 2), _message(5, None), _message(5, None)],
+             [_message(0, 1), _message(661, 3)],       # again, after a restart
+             [_message(0, 4), _message(0, 2)],         # late, but nine windows are still open
+             [_message(4000, 5), _message(4000, 5)]]
+    for i, messages in enumerate(steps, start=1):
+        _drop(spark, src, i, messages)
+        posts = counted_fields(stored_topic_stream(spark, src, "*.parquet"),
+                               keep=("partition", "offset", "id"))
+        start(aggregates.distinct_total_count(posts), sink, str(tmp_path / "ck"), "append", "distinct",
+              {"availableNow": True}).awaitTermination()
+    counts = {_minutes(r[1]): r[0] for batch in sink.batches for r in batch}
+    assert counts == {-9: 4} | {m: 5 for m in range(-8, 1)} | {m: 1 for m in range(2, 12)}

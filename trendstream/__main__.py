@@ -13,17 +13,18 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import os
 import sys
 
 from pyspark.sql import SparkSession
 
-from trendstream.plans import backfill, ingest, serving, streams
+from trendstream.plans import backfill, ingest, serving, streams, tables
 
 
 def jobs() -> dict:
     """Every job taking ``(spark, data_dir)``, by name; later modules win on a shared name."""
     found = {}
-    for module in (ingest, backfill, serving, streams):
+    for module in (ingest, backfill, serving, streams, tables):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ == module.__name__ and not name.startswith("_") and \
                     list(inspect.signature(fn).parameters)[:2] == ["spark", "data_dir"]:
@@ -43,7 +44,14 @@ def main(argv: list[str] | None = None) -> int:
     serve.add_argument("--bootstrap-servers", required=True)
     serve.add_argument("--topic", default="tweets")
     serve.add_argument("--gazetteer", required=True, help="Parquet path of the gazetteer")
-    serve.add_argument("--tables", required=True, help="folder for the result tables")
+    target = serve.add_mutually_exclusive_group(required=True)
+    target.add_argument("--tables", help="folder for the result tables")
+    target.add_argument("--jdbc-url", help="database for the result tables; its password is "
+                                           "read from the environment variable JDBC_PASSWORD")
+    serve.add_argument("--jdbc-user")
+    serve.add_argument("--jdbc-driver", help="class name of the database's driver")
+    serve.add_argument("--retention-minutes", type=int,
+                       help="remove windows from the folder's tables that ended this long ago")
     serve.add_argument("--checkpoints", required=True, help="folder for query checkpoints")
     serve.add_argument("--landed", help="parse the topic once into this table")
     serve.add_argument("--dry-run", action="store_true", help="print batches instead of writing")
@@ -62,11 +70,15 @@ def main(argv: list[str] | None = None) -> int:
         return 0
 
     from trendstream.sources.topic import kafka_topic_stream
-    from trendstream.streaming.processor import Processor
+    from trendstream.streaming.processor import Processor, database_sinks
     records = kafka_topic_stream(spark, args.bootstrap_servers, args.topic)
     from trendstream.streaming.monitor import BatchMonitor
-    Processor(spark, records, spark.read.parquet(args.gazetteer), args.tables, args.checkpoints,
-              landed_path=args.landed, dry_run=args.dry_run, rocksdb_state=args.rocksdb,
+    sinks = database_sinks(args.jdbc_url, args.jdbc_user, os.environ.get("JDBC_PASSWORD"),
+                           args.jdbc_driver) if args.jdbc_url else None
+    retention = args.retention_minutes and args.retention_minutes * 60
+    Processor(spark, records, spark.read.parquet(args.gazetteer), args.tables or "",
+              args.checkpoints, landed_path=args.landed, dry_run=args.dry_run,
+              rocksdb_state=args.rocksdb, sink_factory=sinks, retention_seconds=retention,
               monitor=BatchMonitor(keep=0)).run()
     return 0
 

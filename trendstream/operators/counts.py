@@ -18,6 +18,7 @@ from trendstream.functions.entities import explode_hashtags
 from trendstream.operators.geo import attach_country, posts_of_country
 from trendstream.operators.windows import (BUCKET, MINUTE_SECONDS, PARTIAL, SLIDE_SECONDS,
                                            WINDOW_SECONDS, bucket_counts, windows_from_buckets)
+from trendstream.session import stored
 
 
 def hashtag_occurrences(posts: DataFrame, keep: Sequence[str] = ("sec",)) -> DataFrame:
@@ -104,3 +105,27 @@ def hashtag_changes(posts: DataFrame, size_seconds: int = WINDOW_SECONDS,
             .select(F.timestamp_seconds("_start").alias("window_start"),
                     F.timestamp_seconds(F.col("_start") + size_seconds).alias("window_end"),
                     "hashtag", "num", "previous", (F.col("num") - F.col("previous")).alias("delta")))
+
+
+def hashtag_pairs(tags: DataFrame) -> DataFrame:
+    """Hashtags used together: ``hashtag_a, hashtag_b, together, posts_a, posts_b, lift``.
+
+    ``tags`` has ``hashtags`` per post.  ``lift`` is how much more often a pair occurs than if its tags
+    were spread over the tagged posts by chance.  Posts with the same tags are counted before
+    their pairs are made, so popular combinations cost one row each.
+    """
+    named = F.array_sort(F.array_distinct(F.filter("hashtags", lambda t: t.isNotNull())))
+    sets = stored(tags.select(named.alias("tags")).filter(F.size("tags") > 0)
+                  .groupBy("tags").agg(F.count(F.lit(1)).alias("n")), "hashtag-sets")
+    everyone = sets.agg(F.sum("n")).first()[0] or 0
+    single = stored(sets.select(F.explode("tags").alias("tag"), "n").groupBy("tag")
+                    .agg(F.sum("n").alias("posts")), "hashtag-posts")
+    pairs = (sets.select(F.posexplode("tags").alias("at", "hashtag_a"), "tags", "n")
+             .select("hashtag_a", "n", F.explode(F.slice("tags", F.col("at") + 2, F.size("tags")))
+                     .alias("hashtag_b"))
+             .groupBy("hashtag_a", "hashtag_b").agg(F.sum("n").alias("together")))
+    return (pairs.join(single.toDF("hashtag_a", "posts_a"), "hashtag_a")
+            .join(single.toDF("hashtag_b", "posts_b"), "hashtag_b")
+            .select("hashtag_a", "hashtag_b", "together", "posts_a", "posts_b",
+                    (F.col("together").cast("double") * everyone
+                     / (F.col("posts_a").cast("double") * F.col("posts_b"))).alias("lift")))

@@ -14,6 +14,7 @@ from trendstream.functions.text import DEFAULT_KEYWORD, mentions_keyword
 from trendstream.operators import counts
 from trendstream.operators.heavy_hitters import window_heavy_hitters
 from trendstream.operators.ranking import rank_within, top_k_per_group
+from trendstream.operators.threads import reply_threads as threads_of
 from trendstream.operators.windows import bucket_counts
 from trendstream.sources.tables import post_hashtags, post_locations, post_times, read_table
 
@@ -120,3 +121,15 @@ def approx_top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     occurrences, none under 0.9%, each estimate at most 0.1% of them too high."""
     occurrences = counts.hashtag_occurrences(post_hashtags(_posts(spark, data_dir)))
     return window_heavy_hitters(occurrences)
+
+
+def hashtag_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hashtags used together over the whole history, and how much more often than by chance:
+    ``hashtag_a, hashtag_b, together, posts_a, posts_b, lift``."""
+    return counts.hashtag_pairs(post_hashtags(_posts(spark, data_dir)))
+
+
+def reply_threads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts assembled into reply threads of any length:
+    ``thread_id, posts, authors, first_at, last_at``."""
+    return threads_of(_posts(spark, data_dir))

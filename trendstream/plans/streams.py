@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from trendstream.functions.time import event_time
 from trendstream.operators.geo import country_udf, gazetteer_rows
 from trendstream.operators.replay import replay_window_counts
+from trendstream.schema import STATUS_TOPIC
 from trendstream.session import new_run_dir
 from trendstream.sources.tables import read_table as read_source
 from trendstream.sources.topic import (counted_fields, judged_posts, parse_posts,
@@ -42,17 +43,18 @@ def _schema(ddl: str) -> T.StructType:
 
 
 def topic_stream(spark: SparkSession, data_dir: str, name: str = "topic_records",
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the status topic of stored records ``name`` under ``data_dir``.
+                 max_files_per_trigger: int | None = None,
+                 topic: str | None = STATUS_TOPIC) -> DataFrame:
+    """Stream the status topic (or another, None: all) of stored records ``name`` under ``data_dir``.
 
     A table stored as one file is streamed through a file-name filter on its
     folder; a table stored as a folder is streamed directly.
     """
     path = f"{data_dir.rstrip('/')}/{name}.parquet"
     if "://" not in path and os.path.isfile(path):
-        return stored_topic_stream(spark, data_dir, f"{name}.parquet",
+        return stored_topic_stream(spark, data_dir, f"{name}.parquet", topic,
                                    max_files_per_trigger=max_files_per_trigger)
-    return stored_topic_stream(spark, path, "*", max_files_per_trigger=max_files_per_trigger)
+    return stored_topic_stream(spark, path, "*", topic, max_files_per_trigger=max_files_per_trigger)
 
 
 def _gazetteer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,6 +74,14 @@ def stream_total_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run_append(spark, "total_tweet_count", plan, "num BIGINT")
 
 
+def stream_distinct_post_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts per sliding 10-minute window with redelivered messages counted once, each window
+    once when closed: ``window_start, window_end, num``."""
+    posts = counted_fields(topic_stream(spark, data_dir), keep=("partition", "offset", "id"))
+    return _run_append(spark, "distinct_post_counts", aggregates.distinct_total_count(posts),
+                       "window_start TIMESTAMP, window_end TIMESTAMP, num BIGINT")
+
+
 def stream_minute_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts per minute in complete mode, the table replaced each batch:
     ``num, window_start, window_end``."""

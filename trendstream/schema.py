@@ -50,7 +50,7 @@ WithheldInCountries ARRAY<STRING>
 # The only fields any windowed count reads.  Parsing just these lets the JSON
 # reader skip everything else in a message.
 COUNTING_SCHEMA_DDL = (
-    "CreatedAt BIGINT, User STRUCT<Location: STRING>, HashtagEntities ARRAY<STRUCT<Text: STRING>>"
+    "Id BIGINT, CreatedAt BIGINT, User STRUCT<Location: STRING>, HashtagEntities ARRAY<STRUCT<Text: STRING>>"
 )
 
 # Columns of a record read from the message topic.

@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from trendstream.functions.entities import hashtag_texts
 from trendstream.functions.time import epoch_seconds
-from trendstream.schema import (CORRUPT_COLUMN, STATUS_TOPIC, counting_schema, post_schema,
+from trendstream.schema import (CORRUPT_COLUMN, DELETE_TOPIC, STATUS_TOPIC, counting_schema, post_schema,
                                 topic_record_schema, with_corrupt_column)
 
 RECORD_COLUMNS = ["key", "value", "partition", "offset", "timestamp"]
@@ -37,9 +38,9 @@ def kafka_topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str =
 
 
 def stored_topic_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
-                        topic: str = STATUS_TOPIC,
+                        topic: str | None = STATUS_TOPIC,
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Replay stored topic records in ``folder`` as a stream, keeping only ``topic``.
+    """Replay stored topic records in ``folder`` as a stream, keeping only ``topic`` (None: all).
 
     The schema is fixed, never inferred.  New files dropped into the folder are
     picked up by later micro-batches.
@@ -48,7 +49,8 @@ def stored_topic_stream(spark: SparkSession, folder: str, file_glob: str = "*.pa
               .option("pathGlobFilter", file_glob))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder).filter(F.col("topic") == topic)
+    records = reader.parquet(folder)
+    return records if topic is None else records.filter(F.col("topic") == topic)
 
 
 def stored_topic_table(records: DataFrame, topic: str = STATUS_TOPIC) -> DataFrame:
@@ -67,16 +69,21 @@ def decode_payload(records: DataFrame) -> DataFrame:
 
 
 def _whole(value_text: Column) -> Column:
-    """True when the text is one complete JSON value, with nothing missing and nothing after it."""
-    return F.coalesce(F.json_array_length(F.concat(F.lit("["), value_text, F.lit("]"))) == 1,
-                      F.lit(False))
+    """True when the text is one complete JSON value, with nothing missing and nothing after it.
 
+    A text can close the bracket put before it, and the length only counts up to there; a value put after the text
+    shows that.
+    """
+    def length(after: str) -> Column:
+        return F.json_array_length(F.concat(F.lit("["), value_text, F.lit(after)))
+
+    return F.coalesce((length("]") == 1) & (length(",0]") == 2), F.lit(False))
 
-def _parsed(value_text: Column, full: bool) -> Column:
+
+def _parsed(value_text: Column, schema: T.StructType) -> Column:
     """The message's fields; NULL unless it is complete, as the reader would keep what
     stands before a cut."""
-    schema = with_corrupt_column(post_schema() if full else counting_schema())
-    return F.from_json(F.when(_whole(value_text), value_text), schema,
+    return F.from_json(F.when(_whole(value_text), value_text), with_corrupt_column(schema),
                        {"mode": "PERMISSIVE", "allowSingleQuotes": "false",
                         "columnNameOfCorruptRecord": CORRUPT_COLUMN})
 
@@ -91,8 +98,8 @@ def _lifted(parsed: str) -> list[Column]:
             hashtag_texts(f"{parsed}.HashtagEntities").alias("hashtags")]
 
 
-def parse_posts(records: DataFrame) -> DataFrame:
-    """Parse each message by the fixed post schema and lift the counted fields.
+def parse_posts(records: DataFrame, schema: T.StructType | None = None) -> DataFrame:
+    """Parse each message by ``schema`` (the post schema by default) and lift the counted fields.
 
     Returns ``partition, offset, id, created_at, text, user_id, location,
     hashtags, corrupt``.  Broken JSON or a top-level array gives all fields NULL
@@ -102,7 +109,7 @@ def parse_posts(records: DataFrame) -> DataFrame:
     value = F.col("value").cast("string")
     broken = (F.length(value) > 0) & ~_whole(value)
     return (records
-            .select("partition", "offset", _parsed(value, full=True).alias("p"),
+            .select("partition", "offset", _parsed(value, schema or post_schema()).alias("p"),
                     F.coalesce(broken, F.lit(False)).alias("broken"))
             .select("partition", "offset", *_lifted("p"),
                     (F.col("broken") | F.col(f"p.{CORRUPT_COLUMN}").isNotNull())
@@ -113,12 +120,14 @@ def counted_fields(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse only what the windowed counts read: ``event_time, sec, location, hashtags``.
 
     Parsing a narrow schema lets the JSON reader skip the rest of each message.
-    Broken or mistyped parts give NULL, as with the full schema.
+    Broken or mistyped parts give NULL, as with the full schema.  ``keep`` names columns of the
+    records to pass on, or ``id`` for the post's own.
     """
-    p = _parsed(F.col("value").cast("string"), full=False)
+    p = _parsed(F.col("value").cast("string"), counting_schema())
+    own = [F.col("p.Id").alias("id") if c == "id" else c for c in keep]
     return (records
-            .select(*keep, p.alias("p"))
-            .select(*keep,
+            .select(*[c for c in keep if c != "id"], p.alias("p"))
+            .select(*own,
                     F.timestamp_seconds(epoch_seconds("p.CreatedAt")).alias("event_time"),
                     epoch_seconds("p.CreatedAt").alias("sec"),
                     F.col("p.User.Location").alias("location"),
@@ -135,7 +144,7 @@ def judged_posts(records: DataFrame) -> DataFrame:
     (``CreatedAt`` missing or NULL; a wrong-case key counts as missing).
     """
     text = F.col("value").cast("string")
-    parsed = _parsed(text, full=True)
+    parsed = _parsed(text, post_schema())
     is_object = text.rlike(r"^\s*\{") & _whole(text)
     reason = (F.when(F.col("value").isNull() | (F.length(F.col("value")) == 0), "empty")
               .when(~is_object, "not_object")
@@ -150,3 +159,23 @@ def quarantined(records: DataFrame) -> DataFrame:
     """The records set aside, with their reason: ``partition, offset, value, reason``."""
     return (judged_posts(records).filter(F.col("reason").isNotNull())
             .select("partition", "offset", "value", "reason"))
+
+
+def status_changes(records: DataFrame) -> DataFrame:
+    """What the records of both topics say about single statuses: ``id, deleted, delivered, partition,
+    offset, event_time, text, user_id, location, hashtags``.
+
+    Messages of statuses without an id, and notices without a whole-number ``StatusId``, are left out.
+    """
+    value = F.col("value").cast("string")
+    deleted = F.col("topic") == DELETE_TOPIC
+    notice = _parsed(F.when(deleted, value), T.StructType().add("StatusId", T.LongType()))
+    post = _parsed(F.when(F.col("topic") == STATUS_TOPIC, value), post_schema())
+    return (records.select(deleted.alias("deleted"), F.col("timestamp").alias("delivered"),
+                           "partition", "offset", notice.alias("notice"), post.alias("p"))
+            .select("*", *_lifted("p"))
+            .withColumn("id", F.when(F.col("deleted"), F.col("notice.StatusId")).otherwise(F.col("id")))
+            .filter("id IS NOT NULL")
+            .select("id", "deleted", "delivered", "partition", "offset",
+                    F.timestamp_seconds(epoch_seconds("created_at")).alias("event_time"), "text",
+                    "user_id", "location", "hashtags"))

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendstream.functions.entities import explode_hashtags
+from trendstream.functions.time import floor_to
+from trendstream.operators.windows import DELAY_SECONDS, SLIDE_SECONDS, WINDOW_SECONDS
 
 WINDOW = "10 minutes"
 SLIDE = "60 seconds"
@@ -80,3 +82,49 @@ def country_hashtag_counts(posts: DataFrame, country: str = "Ukraine", window: s
     """Hashtag counts over one country's posts.  The filter comes first, so only
     that country's posts advance this count's watermark."""
     return hashtag_counts(posts.filter(F.col("country") == country), window, slide, delay)
+
+
+def open_windows(posts: DataFrame, label: str | None = None, tags: bool = False,
+                 window: str = WINDOW, slide: str = SLIDE, delay: str = DELAY) -> DataFrame:
+    """Counts of every sliding window from its first post on, for update mode:
+    ``window_start, window_end, label, counted, num, latest``.
+
+    Counts by column ``label``, by the hashtags in it with ``tags``, or all posts without it.  ``latest`` is
+    the latest event time in the row's posts, so the table itself tells how far the watermark
+    is.  Rows that are not ``counted`` stand for posts without tags, which move it too.
+    """
+    timed = posts.withWatermark("event_time", delay)
+    if tags:
+        rows = timed.select("event_time", F.posexplode_outer(label).alias("pos", "label"))
+        rows = rows.withColumn("counted", F.col("pos").isNotNull())
+    else:
+        rows = timed.select("event_time", (F.col(label) if label else F.lit(None).cast("string"))
+                            .alias("label"), F.lit(True).alias("counted"))
+    return (rows.groupBy(F.window("event_time", window, slide), "label", "counted")
+            .agg(F.count(F.lit(1)).alias("num"), F.max("event_time").alias("latest"))
+            .select(F.col("window.start").alias("window_start"),
+                    F.col("window.end").alias("window_end"), "label", "counted", "num", "latest"))
+
+
+def distinct_total_count(posts: DataFrame) -> DataFrame:
+    """Distinct posts per sliding 10-minute window, emitted once closed (append):
+    ``num, window_start, window_end``.
+
+    Messages equal in ``id`` and event time are one post; one without id counts by itself, by its
+    ``partition`` and ``offset``.  Each post is remembered per window until the watermark closes that window:
+    a late first delivery still counts in the windows that are open, and none is kept for longer.
+    """
+    seconds = F.unix_seconds("event_time")
+    first = floor_to(seconds, SLIDE_SECONDS) + SLIDE_SECONDS
+    ends = F.sequence(first, first + WINDOW_SECONDS - SLIDE_SECONDS, F.lit(SLIDE_SECONDS).cast("long"))
+    message = F.when(F.col("id").isNull(), F.struct("partition", "offset"))
+    # A post's last window ends up to 10 minutes after it, so 20 minutes behind the last window's end
+    # is 10 minutes behind the latest post.
+    return (posts.filter(F.col("event_time").isNotNull())
+            .select("id", seconds.alias("sec"), message.alias("message"), F.explode(ends).alias("end"))
+            .withColumn("window_end", F.timestamp_seconds("end"))
+            .withWatermark("window_end", f"{WINDOW_SECONDS + DELAY_SECONDS} seconds")
+            .dropDuplicates(["id", "sec", "message", "window_end"])
+            .groupBy("window_end").agg(F.count(F.lit(1)).alias("num"))
+            .select("num", (F.col("window_end") - F.expr(f"INTERVAL {WINDOW_SECONDS} SECONDS"))
+                    .alias("window_start"), "window_end"))

@@ -24,7 +24,8 @@ from trendstream.operators.geo import country_udf, gazetteer_rows
 from trendstream.sources.topic import counted_fields
 from trendstream.streaming import aggregates
 from trendstream.streaming.monitor import BatchMonitor
-from trendstream.streaming.sinks import AppendTable, MergeTable, OverwriteTable
+from trendstream.streaming.sinks import AppendTable, JdbcTable, MergeTable, OverwriteTable
+from trendstream.streaming.versions import Upkeep
 
 log = logging.getLogger("trendstream.processor")
 
@@ -34,7 +35,7 @@ UPDATE_PERIOD = "60 seconds"
 ROCKSDB_STATE_STORE = ("org.apache.spark.sql.execution.streaming.state."
                        "RocksDBStateStoreProvider")
 
-# Result table -> (output mode, how batches are written)
+# Result table -> output mode
 TABLES = {
     "total_tweet_count": "append",
     "tweet_counts_per_minute": "complete",
@@ -42,6 +43,17 @@ TABLES = {
     "nationality_counts": "append",
     "ukrainian_hashtag_counts": "append",
 }
+# Result table -> its columns for the window's start and end, and what it counts by.
+RESULT_COLUMNS = {
+    "total_tweet_count": ("window_start", "window_end", None),
+    "tweet_counts_per_minute": ("window_start", "window_end", None),
+    "hashtag_counts": ("start", "end", "hashtag"),
+    "nationality_counts": ("start", "end", "nationality"),
+    "ukrainian_hashtag_counts": ("start", "end", "hashtag"),
+}
+MERGE_KEYS = {"nationality_counts": ("start", "nationality")}
+# Keys of tables that also show open windows.
+OPEN_KEYS = ("window_start", "label", "counted")
 
 
 def enriched_posts(records: DataFrame, gazetteer: DataFrame) -> DataFrame:
@@ -88,6 +100,21 @@ def console(df: DataFrame, checkpoint: str, output_mode: str, name: str | None,
     return writer.trigger(**(trigger or {"processingTime": UPDATE_PERIOD})).start()
 
 
+def database_sinks(url: str, user: str | None = None, password: str | None = None,
+                   driver: str | None = None) -> Callable[[str, str], JdbcTable]:
+    """A ``sink_factory`` that writes every result table to a database.
+
+    Each batch of a complete count replaces its table; closed windows are added.
+    """
+    properties = {k: v for k, v in (("user", user), ("password", password), ("driver", driver)) if v}
+
+    def sink(table: str, output_mode: str) -> JdbcTable:
+        return JdbcTable(url, table, "overwrite" if output_mode == "complete" else "append",
+                         properties)
+
+    return sink
+
+
 def run_to_end(df: DataFrame, sink: Callable, checkpoint: str, output_mode: str,
                name: str) -> StreamingQuery:
     """Process all input available now (and the watermark's final batch), then stop."""
@@ -112,6 +139,9 @@ class Processor:
     landed_path: str | None = None  # parse and enrich once into this table; counts read it
     rocksdb_state: bool = False   # keep window state in RocksDB instead of on the heap
     monitor: BatchMonitor | None = None  # records every batch; warns when one overruns
+    early: bool = False           # show sliding windows while they are open, and correct them
+    tables: tuple[str, ...] = tuple(TABLES)  # which results to keep
+    retention_seconds: int | None = None  # drop older windows from the tables; None keeps all
     queries: dict[str, StreamingQuery] = field(default_factory=dict)
 
     def _land(self, trigger: dict | None) -> DataFrame:
@@ -130,26 +160,49 @@ class Processor:
     def plans(self, posts: DataFrame | None = None) -> dict[str, DataFrame]:
         if posts is None:
             posts = enriched_posts(self.records, self.gazetteer)
-        return {
+        plans = {
             "total_tweet_count": aggregates.total_count(posts, keep_bounds=True),
             "tweet_counts_per_minute": aggregates.minute_counts(posts),
             "hashtag_counts": aggregates.hashtag_counts(posts),
             "nationality_counts": aggregates.country_counts(posts),
             "ukrainian_hashtag_counts": aggregates.country_hashtag_counts(posts, self.country),
         }
+        if self.early:
+            own = posts.filter(F.col("country") == self.country)
+            plans |= {
+                "total_tweet_count": aggregates.open_windows(posts),
+                "hashtag_counts": aggregates.open_windows(posts, "hashtags", tags=True),
+                "nationality_counts": aggregates.open_windows(posts, "country"),
+                "ukrainian_hashtag_counts": aggregates.open_windows(own, "hashtags", tags=True),
+            }
+        return {table: plans[table] for table in self.tables}
+
+    def _shows_open(self, table: str) -> bool:
+        return self.early and TABLES[table] == "append"
+
+    def _output_mode(self, table: str) -> str:
+        return "update" if self._shows_open(table) else TABLES[table]
 
     def table_path(self, table: str) -> str:
         return f"{self.tables_root.rstrip('/')}/{table}"
 
+    def upkeep(self, table: str) -> Upkeep:
+        """How ``table`` is kept small."""
+        if self._shows_open(table):
+            return Upkeep("window_end", self.retention_seconds, keys=OPEN_KEYS)
+        return Upkeep(RESULT_COLUMNS[table][1], self.retention_seconds,
+                      keys=MERGE_KEYS.get(table, ()))
+
     def _sink(self, table: str) -> Callable:
         if self.sink_factory:
-            return self.sink_factory(table, TABLES[table])
+            return self.sink_factory(table, self._output_mode(table))
+        path, options = self.table_path(table), {"row_log": self.row_log,
+                                                 "upkeep": self.upkeep(table)}
         if TABLES[table] == "complete":
-            return OverwriteTable(self.table_path(table), row_log=self.row_log)
-        if table == "nationality_counts":
-            return MergeTable(self.table_path(table), ["start", "nationality"],
-                              row_log=self.row_log)
-        return AppendTable(self.table_path(table), row_log=self.row_log)
+            return OverwriteTable(path, **options)
+        if options["upkeep"].keys:
+            return MergeTable(path, options["upkeep"].keys, **options)
+        return AppendTable(path, **options)
 
     def start_all(self, trigger: dict | None = None) -> dict[str, StreamingQuery]:
         if self.monitor is not None:
@@ -162,10 +215,11 @@ class Processor:
         for table, plan in self.plans(posts).items():
             checkpoint = f"{self.checkpoints_root.rstrip('/')}/{table}"
             if self.dry_run:
-                self.queries[table] = console(plan, checkpoint, TABLES[table], table, trigger)
+                self.queries[table] = console(plan, checkpoint, self._output_mode(table),
+                                              table, trigger)
             else:
-                self.queries[table] = start(plan, self._sink(table), checkpoint, TABLES[table],
-                                            table, trigger)
+                self.queries[table] = start(plan, self._sink(table), checkpoint,
+                                            self._output_mode(table), table, trigger)
         return self.queries
 
     def run(self) -> None:

@@ -4,12 +4,15 @@ Every sink persists the batch before counting and writing it, so the batch's
 stateful plan runs once.  Each batch's row count is logged and, if a log
 folder is given, appended to a small table of ``(table, batch_id, rows)``.
 
+Parquet tables change by whole versions (``trendstream.streaming.versions``): readers never
+meet a missing or half-written table, and a retried batch changes nothing.  With ``upkeep``,
+old windows leave the table and its files are merged every so many batches.
+
 - ``OverwriteTable``: each written batch replaces the table (the service's
   dashboard tables).  Empty batches are skipped by default, so an idle batch
   does not blank the table.
-- ``AppendTable``: each batch is added under its own batch folder; a retried
-  batch rewrites the same folder, so retries never duplicate rows.
-- ``MergeTable``: keyed insert-or-replace.  Batches are stored as above and
+- ``AppendTable``: each batch is added to the table.
+- ``MergeTable``: keyed insert-or-replace.  Batches are added as above and
   the newest row per key wins on read (merge on read), which keeps writes
   proportional to the batch, not to the table.
 - ``JdbcTable``: any of the write modes against a relational database.
@@ -21,10 +24,13 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from trendstream.streaming.archive import ArchiveUpkeep
+from trendstream.streaming.versions import Upkeep, VersionedTable, newest_rows
+
 log = logging.getLogger("trendstream.sinks")
 
 BATCH_COLUMN = "_batch_id"
@@ -49,7 +55,7 @@ class _BatchSink:
             log.info("batch %d: writing %d rows to %s", batch_id, rows, self.name)
             if self.row_log:
                 (batch.sparkSession
-                 .createDataFrame([(self.name, batch_id, rows)], T.StructType.fromDDL(ROW_LOG_DDL))
+                 .createDataFrame([(self.label, batch_id, rows)], T.StructType.fromDDL(ROW_LOG_DDL))
                  .write.mode("overwrite")
                  .parquet(f"{self.row_log}/_sink={self.label}/{BATCH_COLUMN}={batch_id}"))
             if rows == 0 and self.skip_empty:
@@ -59,33 +65,40 @@ class _BatchSink:
             batch.unpersist()
 
 
-class OverwriteTable(_BatchSink):
-    """Each written micro-batch replaces the whole Parquet table at ``path``."""
+class AppendTable(_BatchSink):
+    """Each micro-batch is added to the Parquet table at ``path``."""
+
+    replaces = False
 
-    def __init__(self, path: str, skip_empty: bool = True, row_log: str | None = None):
+    def __init__(self, path: str, skip_empty: bool = True, row_log: str | None = None,
+                 upkeep: Upkeep | ArchiveUpkeep | None = None):
         super().__init__(path, skip_empty, row_log)
-        self.path = path
+        self.path, self.upkeep = path, upkeep
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(self.path)
+        spark = batch.sparkSession
+        table = VersionedTable(spark, self.path)
+        # Batch numbers start again with every new checkpoint, which also gives the stream a new id.
+        stream = spark.sparkContext.getLocalProperty("sql.streaming.queryId") or ""
+        table.add(batch, stream, batch_id, instead=self.replaces)
+        if self.upkeep and batch_id % self.upkeep.every == self.upkeep.every - 1:
+            self.upkeep.apply(table, batch_id=batch_id)
+        elif self.replaces:
+            table.remove_unused()
 
 
-class AppendTable(_BatchSink):
-    """Each micro-batch is added to the table under its own batch folder (retry-safe)."""
+class OverwriteTable(AppendTable):
+    """Each written micro-batch replaces the whole table."""
 
-    def __init__(self, path: str, skip_empty: bool = True, row_log: str | None = None):
-        super().__init__(path, skip_empty, row_log)
-        self.path = path
-
-    def write(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.path}/{BATCH_COLUMN}={batch_id}")
+    replaces = True
 
 
 class MergeTable(AppendTable):
     """Insert-or-replace by ``keys``: the newest batch's row wins when the table is read."""
 
-    def __init__(self, path: str, keys: Sequence[str], row_log: str | None = None):
-        super().__init__(path, skip_empty=True, row_log=row_log)
+    def __init__(self, path: str, keys: Sequence[str], row_log: str | None = None,
+                 upkeep: Upkeep | None = None):
+        super().__init__(path, row_log=row_log, upkeep=upkeep)
         self.keys = list(keys)
 
 
@@ -121,23 +134,22 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A table written by ``OverwriteTable`` or ``AppendTable``; empty if nothing was written."""
-    if not _exists(spark, path):
-        return spark.createDataFrame([], schema)
-    df = spark.read.parquet(path)
-    return df.select(*schema.fieldNames())
+    """The newest version of a table that a sink wrote; empty if nothing was written."""
+    rows = VersionedTable(spark, path).read()
+    if rows is None:
+        if not _exists(spark, path):
+            return spark.createDataFrame([], schema)
+        rows = spark.read.parquet(path)
+    return rows.select(*schema.fieldNames())
 
 
 def read_merged(spark: SparkSession, path: str, keys: Sequence[str],
                 schema: T.StructType) -> DataFrame:
     """A ``MergeTable`` as a whole: one row per key, from the newest batch that wrote it."""
-    if not _exists(spark, path):
+    rows = VersionedTable(spark, path).read()
+    if rows is None:
         return spark.createDataFrame([], schema)
-    newest = Window.partitionBy(*keys).orderBy(F.col(BATCH_COLUMN).desc())
-    return (spark.read.parquet(path)
-            .withColumn("_newest", F.row_number().over(newest))
-            .filter(F.col("_newest") == 1)
-            .select(*schema.fieldNames()))
+    return newest_rows(rows, keys).select(*schema.fieldNames())
 
 
 def read_row_log(spark: SparkSession, path: str) -> DataFrame:
