@@ -18,13 +18,13 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from trendstream.plans import backfill, ingest, serving, streams, tables
+from trendstream.plans import backfill, delivery, ingest, serving, streams, tables
 
 
 def jobs() -> dict:
     """Every job taking ``(spark, data_dir)``, by name; later modules win on a shared name."""
     found = {}
-    for module in (ingest, backfill, serving, streams, tables):
+    for module in (ingest, backfill, serving, streams, tables, delivery):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ == module.__name__ and not name.startswith("_") and \
                     list(inspect.signature(fn).parameters)[:2] == ["spark", "data_dir"]:

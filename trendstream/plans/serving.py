@@ -163,6 +163,25 @@ def panel_country_hashtags(spark: SparkSession, data_dir: str, country: str = TR
     return _ranked_hashtags(explode_hashtags(kept, "hashtags", ["sec"]), stamp)
 
 
+def viewed_minutes(refreshes: DataFrame, first_minute: int, last_minute: int) -> DataFrame:
+    """Every minute in the range of each per-minute refresh, between two minutes of the data:
+    ``refresh_id`` and the minute's start in epoch seconds."""
+    refreshes = refreshes.filter((F.col("panel") == "per_minute") & F.col("range_from").isNotNull()
+                                 & F.col("range_to").isNotNull()
+                                 & (F.col("range_from") <= F.col("range_to")))
+    from_s, to_s = F.unix_micros("range_from"), F.unix_micros("range_to")
+    # First minute start >= range_from, last minute start <= range_to.
+    first = F.greatest(F.ceil(from_s / 1_000_000 / MINUTE_SECONDS) * MINUTE_SECONDS,
+                       F.lit(first_minute)).cast("long")
+    last = F.least(floor_to(F.floor(to_s / 1_000_000).cast("long"), MINUTE_SECONDS),
+                   F.lit(last_minute)).cast("long")
+    return (refreshes.select("refresh_id", first.alias("_first"), last.alias("_last"))
+            .filter(F.col("_first") <= F.col("_last"))
+            .select("refresh_id", F.explode(F.sequence("_first", "_last",
+                                                       F.lit(MINUTE_SECONDS).cast("long")))
+                    .alias(BUCKET)))
+
+
 def refresh_minute_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged per-minute refresh answered with the minute counts in its own range:
     ``refresh_id, time, value``.
@@ -174,25 +193,10 @@ def refresh_minute_series(spark: SparkSession, data_dir: str) -> DataFrame:
     posts = _posts(spark, data_dir)
     checkpoint_root(spark)
     per_minute = bucket_counts(post_times(posts), "sec", (), MINUTE_SECONDS).checkpoint()
-    span = per_minute.agg(F.min(BUCKET), F.max(BUCKET)).first()
-    if span[0] is None:
+    first, last = per_minute.agg(F.min(BUCKET), F.max(BUCKET)).first()
+    if first is None:
         return _empty(spark, "refresh_id BIGINT, time TIMESTAMP, value BIGINT")
-    lo_data, hi_data = span
-    refreshes = (read_table(spark, data_dir, "panel_refreshes")
-                 .filter((F.col("panel") == "per_minute") & F.col("range_from").isNotNull()
-                         & F.col("range_to").isNotNull() & (F.col("range_from") <= F.col("range_to"))))
-    from_s = F.unix_micros("range_from")
-    to_s = F.unix_micros("range_to")
-    # First minute start >= range_from, last minute start <= range_to.
-    first = F.greatest(F.ceil(from_s / 1_000_000 / MINUTE_SECONDS) * MINUTE_SECONDS,
-                       F.lit(lo_data)).cast("long")
-    last = F.least(floor_to(F.floor(to_s / 1_000_000).cast("long"), MINUTE_SECONDS),
-                   F.lit(hi_data)).cast("long")
-    minutes = (refreshes.select("refresh_id", first.alias("_first"), last.alias("_last"))
-               .filter(F.col("_first") <= F.col("_last"))
-               .select("refresh_id", F.explode(F.sequence("_first", "_last",
-                                                          F.lit(MINUTE_SECONDS).cast("long")))
-                       .alias(BUCKET)))
+    minutes = viewed_minutes(read_table(spark, data_dir, "panel_refreshes"), first, last)
     return (minutes.join(per_minute, BUCKET)
             .select("refresh_id", F.timestamp_seconds(BUCKET).alias("time"),
                     F.col(PARTIAL).alias("value")))

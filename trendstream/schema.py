@@ -7,6 +7,9 @@ struct fields are in ASCII order, as the feed delivers them.
 
 from __future__ import annotations
 
+import json
+
+from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 
 # Field names and types of a status message, as the feed connector emits it.
@@ -75,6 +78,14 @@ def post_schema() -> T.StructType:
     return ddl_to_struct(POST_SCHEMA_DDL)
 
 
+def read_schema(spark: SparkSession, path: str) -> T.StructType:
+    """A message schema from a file: Spark's JSON form of a schema, or a DDL column list."""
+    text = spark.read.text(path, wholetext=True).first()[0]
+    if text.lstrip().startswith("{"):
+        return T.StructType.fromJson(json.loads(text))
+    return ddl_to_struct(text)
+
+
 def counting_schema() -> T.StructType:
     return ddl_to_struct(COUNTING_SCHEMA_DDL)
 
