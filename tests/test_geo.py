@@ -1,10 +1,58 @@
-"""Country resolution: the precedence rule, in the table form and the row form."""
+"""Country resolution: the precedence rule, by joins and for one location at a time."""
 
 from __future__ import annotations
 
 import pytest
+import regex
+
+from trendstream.operators.geo import COUNTRY_KIND, UNKNOWN, attach_country, resolve_locations
+
+_TOKEN_RE = regex.compile(r"[\p{L}\p{N}]+")
+
+
+class LocationResolver:
+    """The resolution rule over an in-memory gazetteer, for one location at a time."""
+
+    def __init__(self, entries):
+        self.index: dict[str, list[tuple[int, int, str]]] = {}
+        self.max_tokens = 0
+        for name, kind, country, priority in entries:
+            if name is None:
+                continue
+            rank = 0 if kind == COUNTRY_KIND else 1
+            self.index.setdefault(name, []).append((rank, priority, country))
+            self.max_tokens = max(self.max_tokens, len(name.split(" ")))
+
+    def __call__(self, location: str | None) -> str:
+        if location is None:
+            return UNKNOWN
+        toks = _TOKEN_RE.findall(location.lower())
+        matches = []
+        for start in range(len(toks)):
+            for n in range(1, min(self.max_tokens, len(toks) - start) + 1):
+                found = self.index.get(" ".join(toks[start:start + n]))
+                if found:
+                    matches.append((start, start + n, found))
+        # A span lies inside a longer one when an earlier start reaches at least
+        # as far, or the same start reaches further.
+        by_start: dict[int, int] = {}
+        for start, end, _ in matches:
+            by_start[start] = max(by_start.get(start, -1), end)
+        reach_before: dict[int, int] = {}
+        running = -1
+        for start in sorted(by_start):
+            reach_before[start] = running
+            running = max(running, by_start[start])
+        best = None
+        for start, end, found in matches:
+            if reach_before[start] >= end or by_start[start] > end:
+                continue
+            for rank, priority, country in found:
+                key = (rank, start, priority, country)
+                if best is None or key < best:
+                    best = key
+        return best[3] if best else UNKNOWN
 
-from trendstream.operators.geo import LocationResolver, attach_country, resolve_locations
 
 # A small gazetteer built for the test; one row is repeated on purpose.
 GAZETTEER = [

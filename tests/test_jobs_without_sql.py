@@ -209,7 +209,7 @@ def test_monitor_records_every_batch(spark, tmp_path):
         progress = monitor.progress(spark).collect()
     finally:
         spark.streams.removeListener(monitor)
-    assert {r.query for r in progress} == {"total_tweet_count", "tweet_counts_per_minute",
+    assert {r.query for r in progress} == {"landed_posts", "total_tweet_count", "tweet_counts_per_minute",
                                            "hashtag_counts", "nationality_counts",
                                            "ukrainian_hashtag_counts"}
     # Input rows are the records read from the source, before the topic filter.

@@ -6,15 +6,16 @@ import datetime as dt
 import json
 import os
 
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trendstream.operators.replay import replay_window_counts
 from trendstream.schema import TOPIC_RECORD_DDL
 from trendstream.sources.topic import counted_fields, stored_topic_stream
 from trendstream.streaming import aggregates
-from trendstream.streaming.processor import enriched_posts, start
 from trendstream.plans.tables import open_window_rows
-from trendstream.streaming.processor import OPEN_KEYS
+from trendstream.streaming.landing import Landing, landed_stream
+from trendstream.streaming.processor import OPEN_KEYS, start
 from trendstream.streaming.sinks import AppendTable, MergeTable, read_table
 from trendstream.streaming.versions import VersionedTable
 
@@ -106,16 +107,36 @@ def test_replay_computation_equals_a_real_replay(spark, tmp_path):
 
 
 def test_country_filter_sets_its_own_clock(spark, tmp_path):
-    gazetteer = spark.createDataFrame([("kyiv", "city", "Ukraine", 1)],
-                                      "name string, kind string, country string, priority int")
-
     def plan(stream):
-        return aggregates.country_hashtag_counts(enriched_posts(stream, gazetteer))
+        posts = counted_fields(stream)
+        in_kyiv = F.when(F.col("location") == "Kyiv", "Ukraine").otherwise("Germany")
+        return aggregates.country_hashtag_counts(posts.withColumn("country", in_kyiv))
     steps = [[_post(0, ["a"], "Kyiv")], [_post(3600, ["b"], "Berlin")]]
     emitted, _ = _run_steps(spark, tmp_path, steps, plan, "append")
     assert emitted == [[], []]
 
 
+def test_posts_land_with_countries_once(spark, tmp_path):
+    gazetteer = spark.createDataFrame([("kyiv", "city", "Ukraine", 1)],
+                                      "name string, kind string, country string, priority int")
+    path = str(tmp_path / "landed")
+    sink = Landing(path, gazetteer)
+    schema = "id INT, location STRING"
+
+    def landed():
+        seen = Collector()
+        rows = landed_stream(spark, path, StructType.fromDDL(schema + ", country STRING"))
+        start(rows, seen, str(tmp_path / "ck"), "append", None, {"availableNow": True}).awaitTermination()
+        return sorted(r for b in seen.batches for r in b)
+
+    first = spark.createDataFrame([(1, "in Kyiv"), (2, None), (3, "in Kyiv")], schema)
+    sink(first, 0)
+    assert landed() == [(1, "in Kyiv", "Ukraine"), (2, None, "Unknown"), (3, "in Kyiv", "Ukraine")]
+    sink(first, 0)
+    sink(spark.createDataFrame([(4, "Lviv")], schema), 1)
+    assert landed() == [(4, "Lviv", "Unknown")]
+
+
 def test_tagless_posts_advance_the_clock(spark, tmp_path):
     def plan(stream):
         return aggregates.hashtag_counts(counted_fields(stream))

@@ -12,21 +12,14 @@ are lower-case tokens joined by single spaces:
    the smallest country name;
 5. a NULL location, or one with no match, is ``Unknown``.
 
-Two forms give the same answers:
-
-- ``resolve_locations`` / ``attach_country`` for tables: each distinct location
-  is resolved once.  Its n-grams are exploded and equi-joined with the
-  broadcast gazetteer.  Containment and the choice of match then run in one
-  partition-local window over the location, with no extra shuffle.
-- ``country_udf`` for streams, where a join-and-aggregate cannot precede the
-  windowed count: a vectorized UDF applies the same rule to each Arrow batch,
-  once per distinct location in the batch.
+Each distinct location is resolved once.  Its n-grams are exploded and equi-joined with the gazetteer,
+which is broadcast if small.  Containment and the choice of match then run in one
+partition-local window over the location, with no extra shuffle.  Streams join countries to each
+micro-batch as it lands, as a streaming count can't follow a join-and-aggregate.
 """
 
 from __future__ import annotations
 
-import regex
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,8 +29,6 @@ from trendstream.session import BROADCAST_MAX_ROWS
 UNKNOWN = "Unknown"
 COUNTRY_KIND = "country"
 
-_TOKEN_RE = regex.compile(r"[\p{L}\p{N}]+")
-
 
 def _gazetteer_entries(gazetteer: DataFrame) -> DataFrame:
     """Distinct gazetteer rows with their token count and kind rank (0 for a country)."""
@@ -142,75 +133,3 @@ def posts_of_country(posts: DataFrame, gazetteer: DataFrame, country: str) -> Da
     wanted = (resolve_locations(posts, gazetteer).filter(F.col("country") == country)
               .select(F.col("location").alias("_wanted")))
     return posts.join(wanted, F.col("location").eqNullSafe(F.col("_wanted")), "left_semi")
-
-
-# ---------------------------------------------------------------------------
-# Row form, for streams
-# ---------------------------------------------------------------------------
-
-class LocationResolver:
-    """The resolution rule over an in-memory gazetteer, for one location at a time."""
-
-    def __init__(self, entries):
-        self.index: dict[str, list[tuple[int, int, str]]] = {}
-        self.max_tokens = 0
-        for name, kind, country, priority in entries:
-            if name is None:
-                continue
-            rank = 0 if kind == COUNTRY_KIND else 1
-            self.index.setdefault(name, []).append((rank, priority, country))
-            self.max_tokens = max(self.max_tokens, len(name.split(" ")))
-
-    def __call__(self, location: str | None) -> str:
-        if location is None:
-            return UNKNOWN
-        toks = _TOKEN_RE.findall(location.lower())
-        matches = []
-        for start in range(len(toks)):
-            for n in range(1, min(self.max_tokens, len(toks) - start) + 1):
-                found = self.index.get(" ".join(toks[start:start + n]))
-                if found:
-                    matches.append((start, start + n, found))
-        # A span lies inside a longer one when an earlier start reaches at least
-        # as far, or the same start reaches further.
-        by_start: dict[int, int] = {}
-        for start, end, _ in matches:
-            by_start[start] = max(by_start.get(start, -1), end)
-        reach_before: dict[int, int] = {}
-        running = -1
-        for start in sorted(by_start):
-            reach_before[start] = running
-            running = max(running, by_start[start])
-        best = None
-        for start, end, found in matches:
-            if reach_before[start] >= end or by_start[start] > end:
-                continue
-            for rank, priority, country in found:
-                key = (rank, start, priority, country)
-                if best is None or key < best:
-                    best = key
-        return best[3] if best else UNKNOWN
-
-
-def gazetteer_rows(gazetteer: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> list[tuple]:
-    """The gazetteer as driver-side tuples, after checking it is small enough to ship."""
-    rows = (gazetteer.select("name", "kind", "country", "priority").dropDuplicates()
-            .limit(max_rows + 1).collect())
-    if len(rows) > max_rows:
-        raise ValueError(f"gazetteer has more than {max_rows} rows; resolve by join instead")
-    return [tuple(r) for r in rows]
-
-
-def country_udf(entries: list[tuple]):
-    """A vectorized UDF ``location -> country`` applying the rule to each batch.
-
-    Each distinct location of a batch is resolved once.
-    """
-    resolver = LocationResolver(entries)
-
-    @F.pandas_udf("string")
-    def resolve(locations: pd.Series) -> pd.Series:
-        known = {loc: resolver(loc) for loc in locations.dropna().unique()}
-        return locations.map(known).fillna(UNKNOWN)
-
-    return resolve

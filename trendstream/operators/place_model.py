@@ -77,6 +77,12 @@ def predict(model: PlaceModel, df: DataFrame, location: str = "location",
     return out.select(*df.columns, country)
 
 
+def attach_guess(posts: DataFrame, guesses: DataFrame, location: str = "location") -> DataFrame:
+    """``posts`` with the ``country`` guessed for their location, from one guess per distinct text."""
+    known = guesses.select(F.col(location).alias("_text"), "country")
+    return posts.join(known, F.col(location).eqNullSafe(F.col("_text")), "left").drop("_text")
+
+
 def accuracy(model: PlaceModel, labels: DataFrame) -> float | None:
     """Share of the decided judgements in ``labels`` whose country the model guesses."""
     decided = labels.filter(F.col("country").isNotNull()) \

@@ -12,12 +12,12 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trendstream.functions.time import event_time
-from trendstream.operators.geo import country_udf, gazetteer_rows
 from trendstream.operators.replay import replay_window_counts
 from trendstream.schema import STATUS_TOPIC
 from trendstream.session import new_run_dir
@@ -25,8 +25,8 @@ from trendstream.sources.tables import read_table as read_source
 from trendstream.sources.topic import (counted_fields, judged_posts, parse_posts,
                                        stored_topic_stream, stored_topic_table, subscribe)
 from trendstream.streaming import aggregates
-from trendstream.streaming.processor import (Processor, console, enriched_posts, run_to_end,
-                                             start)
+from trendstream.streaming.landing import Landing
+from trendstream.streaming.processor import Processor, console, land_posts, run_to_end, start
 from trendstream.streaming.sinks import (AppendTable, MergeTable, OverwriteTable, QuarantineSplit,
                                          read_merged, read_row_log, read_table)
 
@@ -61,6 +61,13 @@ def _gazetteer(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_source(spark, data_dir, "gazetteer")
 
 
+def _placed_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A stream of the topic's posts with their authors' countries, landed first."""
+    run = new_run_dir(spark, "landed_posts")
+    return land_posts(topic_stream(spark, data_dir), _gazetteer(spark, data_dir), f"{run}/posts",
+                      f"{run}/checkpoint", {"availableNow": True})[1]
+
+
 def _run_append(spark: SparkSession, name: str, plan: DataFrame, ddl: str) -> DataFrame:
     run = new_run_dir(spark, name)
     run_to_end(plan, AppendTable(f"{run}/{name}", row_log=f"{run}/row_log"), f"{run}/checkpoint",
@@ -110,7 +117,7 @@ def stream_hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_country_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts per author country and sliding window, once when closed:
     ``num, start, end, min_start, nationality``."""
-    posts = enriched_posts(topic_stream(spark, data_dir), _gazetteer(spark, data_dir))
+    posts = _placed_posts(spark, data_dir)
     return _run_append(spark, "nationality_counts", aggregates.country_counts(posts),
                        WINDOW_COUNT_DDL + ", nationality STRING")
 
@@ -118,7 +125,7 @@ def stream_country_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_country_hashtag_counts(spark: SparkSession, data_dir: str,
                                   country: str = TRACKED_COUNTRY) -> DataFrame:
     """Hashtag counts over one country's posts; only they advance the watermark."""
-    posts = enriched_posts(topic_stream(spark, data_dir), _gazetteer(spark, data_dir))
+    posts = _placed_posts(spark, data_dir)
     return _run_append(spark, "ukrainian_hashtag_counts",
                        aggregates.country_hashtag_counts(posts, country),
                        WINDOW_COUNT_DDL + ", hashtag STRING")
@@ -140,7 +147,7 @@ def result_table_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Country counts merged into a keyed table (insert or replace by start and country)."""
     run = new_run_dir(spark, "nationality_counts_merge")
-    posts = enriched_posts(topic_stream(spark, data_dir), _gazetteer(spark, data_dir))
+    posts = _placed_posts(spark, data_dir)
     keys = ["start", "nationality"]
     run_to_end(aggregates.country_counts(posts), MergeTable(f"{run}/table", keys),
                f"{run}/checkpoint", "append", "nationality_counts_merge")
@@ -204,38 +211,55 @@ def land_parsed_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse and enrich every status message once and land it as a shared table:
     ``partition, offset, id, event_time, text, location, country, hashtags, corrupt``.
 
-    The file sink appends each micro-batch exactly once (its log and the
-    checkpoint make a restart neither lose nor repeat rows).  The table is
+    Each micro-batch lands exactly once, also after a restart.  The table is
     partitioned by event date, so readers of a time range skip other days.
     """
     run = new_run_dir(spark, "parsed_posts")
-    resolve = country_udf(gazetteer_rows(_gazetteer(spark, data_dir)))
     parsed = parse_posts(topic_stream(spark, data_dir))
-    columns = ["partition", "offset", "id", "event_time", "text", "location", "country",
-               "hashtags", "corrupt"]
     landed = parsed.select(
         "partition", "offset", "id", event_time("created_at").alias("event_time"),
-        "text", "location", resolve(F.col("location")).alias("country"), "hashtags", "corrupt")
+        "text", "location", "hashtags", "corrupt")
     # The UTC calendar day, whatever the session time zone.
     utc_day = F.date_from_unix_date(F.floor(F.unix_seconds("event_time") / 86400).cast("int"))
-    query = (landed.withColumn("event_date", utc_day)
-             .writeStream.format("parquet").partitionBy("event_date")
-             .option("path", f"{run}/table")
-             .option("checkpointLocation", f"{run}/checkpoint").outputMode("append")
-             .queryName("parsed_posts").trigger(availableNow=True).start())
-    query.awaitTermination()
-    return spark.read.schema(landed.schema).parquet(f"{run}/table").select(*columns)
+    sink = Landing(f"{run}/table", _gazetteer(spark, data_dir), ["event_date"])
+    run_to_end(landed.withColumn("event_date", utc_day), sink, f"{run}/checkpoint", "append",
+               "parsed_posts")
+    schema = T.StructType([*landed.schema.fields, T.StructField("country", T.StringType())])
+    return spark.read.schema(schema).parquet(f"{run}/table").select(
+        "partition", "offset", "id", "event_time", "text", "location", "country", "hashtags", "corrupt")
+
 
+class _Interrupted:
+    """A sink that fails when the next batch comes after ``batches`` of them, like a lost service."""
 
-def stream_restart_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the hashtag stream, stop it, restart it on the same checkpoint and query name,
-    and return every row both runs emitted (nothing lost, nothing twice)."""
+    def __init__(self, sink, batches: int):
+        self.sink, self.left = sink, batches
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        if not self.left:
+            raise RuntimeError("stopped")
+        self.sink(batch, batch_id)
+        self.left -= 1
+
+
+def stream_restart_resume(spark: SparkSession, data_dir: str, batches: int = 1) -> DataFrame:
+    """Run the hashtag stream, stop it after ``batches`` micro-batches, restart it on the same
+    checkpoint and query name, and return every row both runs emitted (nothing lost, nothing twice).
+
+    By default it stops before the watermark has closed any window, so they are emitted from the state
+    that the restart recovers.
+    """
     run = new_run_dir(spark, "hashtag_counts_restart")
     checkpoint = f"{run}/checkpoint"
     sink = AppendTable(f"{run}/table", row_log=f"{run}/row_log")
-    for _ in range(2):
+    interrupted = _Interrupted(sink, batches)
+    for target in (interrupted, sink):
         plan = aggregates.hashtag_counts(counted_fields(topic_stream(spark, data_dir)))
-        run_to_end(plan, sink, checkpoint, "append", "hashtag_counts_restart")
+        try:
+            run_to_end(plan, target, checkpoint, "append", "hashtag_counts_restart")
+        except StreamingQueryException:
+            if target is sink or interrupted.left:
+                raise
     return read_table(spark, f"{run}/table", _schema(WINDOW_COUNT_DDL + ", hashtag STRING"))
 
 

@@ -6,6 +6,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,16 +58,37 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def file_system(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop file system that holds ``path``, and the path as it knows it."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
+
+
+def move_new(spark: SparkSession, source: str, target: str) -> bool:
+    """Give a file or folder its final name in one step; False if that name is taken."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    files, old = file_system(spark, source)
+    context = hadoop.FileContext.getFileContext(
+        files.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    no_options = spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
+    try:
+        context.rename(old, hadoop.Path(target), no_options)
+    except Py4JJavaError as error:
+        if "FileAlreadyExists" in error.java_exception.getClass().getName():
+            return False
+        raise
+    return True
+
+
 def remove_run_dirs(spark: SparkSession) -> int:
     """Delete the run folders this process made (stored tables, stream state); return how many.
 
     Call it once the results that read them are written or no longer needed.
     """
-    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
     removed = 0
     while _run_dirs:
-        path = jvm.org.apache.hadoop.fs.Path(_run_dirs.pop())
-        removed += bool(path.getFileSystem(conf).delete(path, True))
+        files, path = file_system(spark, _run_dirs.pop())
+        removed += bool(files.delete(path, True))
     return removed
 
 

@@ -1,13 +1,10 @@
 """The stream processor: one topic read feeding the five windowed counts.
 
-``Processor`` declares the parsed, country-enriched post stream once and
-starts one streaming query per result table, each with its own stable
-checkpoint folder and query name, so a restart resumes from committed offsets
-and state instead of replaying the topic.  With ``landed_path`` the messages
-are parsed and enriched once by a landing query (an exactly-once file sink)
-and the five counts stream from that table, instead of each parsing the topic.  ``run`` blocks until any query
-stops, as a long-running service does; ``run_until_caught_up`` drains the
-available input (a replay) and returns.
+A landing query parses each message once, joins the author's country to it and keeps the posts in a table
+(``trendstream.streaming.landing``).  One streaming query per result table counts from there, each
+with its own stable checkpoint folder and query name, so a restart resumes from committed
+offsets and state instead of replaying the topic.  ``run`` blocks until any query stops,
+as a long-running service does; ``run_until_caught_up`` drains the available input (a replay) and returns.
 """
 
 from __future__ import annotations
@@ -18,11 +15,12 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from trendstream.operators.geo import country_udf, gazetteer_rows
 from trendstream.sources.topic import counted_fields
 from trendstream.streaming import aggregates
+from trendstream.streaming.landing import Landing, landed_stream
 from trendstream.streaming.monitor import BatchMonitor
 from trendstream.streaming.sinks import AppendTable, JdbcTable, MergeTable, OverwriteTable
 from trendstream.streaming.versions import Upkeep
@@ -56,16 +54,6 @@ MERGE_KEYS = {"nationality_counts": ("start", "nationality")}
 OPEN_KEYS = ("window_start", "label", "counted")
 
 
-def enriched_posts(records: DataFrame, gazetteer: DataFrame) -> DataFrame:
-    """Parsed posts with ``event_time, location, hashtags, country``.
-
-    The country comes from a vectorized UDF over the (size-checked) gazetteer,
-    as a join-and-aggregate cannot precede a streaming window count.
-    """
-    resolve = country_udf(gazetteer_rows(gazetteer))
-    return counted_fields(records).withColumn("country", resolve(F.col("location")))
-
-
 def start(df: DataFrame, sink: Callable, checkpoint: str, output_mode: str, name: str | None,
           trigger: dict | None = None) -> StreamingQuery:
     """Start ``df`` into a ``foreachBatch`` sink with a stable name and checkpoint."""
@@ -115,6 +103,18 @@ def database_sinks(url: str, user: str | None = None, password: str | None = Non
     return sink
 
 
+def land_posts(records: DataFrame, gazetteer: DataFrame, path: str, checkpoint: str,
+               trigger: dict | None = None) -> tuple[StreamingQuery, DataFrame]:
+    """Start landing the topic's posts in ``path``; returns the query and a stream of the posts:
+    ``event_time, sec, location, hashtags, country``."""
+    posts = counted_fields(records)
+    query = start(posts, Landing(path, gazetteer), checkpoint, "append", "landed_posts", trigger)
+    if trigger and trigger.get("availableNow"):
+        query.awaitTermination()
+    schema = T.StructType([*posts.schema.fields, T.StructField("country", T.StringType())])
+    return query, landed_stream(records.sparkSession, path, schema)
+
+
 def run_to_end(df: DataFrame, sink: Callable, checkpoint: str, output_mode: str,
                name: str) -> StreamingQuery:
     """Process all input available now (and the watermark's final batch), then stop."""
@@ -136,7 +136,7 @@ class Processor:
     sink_factory: Callable[[str, str], Callable] | None = None
     row_log: str | None = None
     dry_run: bool = False         # print every batch to standard output instead of writing
-    landed_path: str | None = None  # parse and enrich once into this table; counts read it
+    landed_path: str | None = None  # where posts land; a folder beside the checkpoints by default
     rocksdb_state: bool = False   # keep window state in RocksDB instead of on the heap
     monitor: BatchMonitor | None = None  # records every batch; warns when one overruns
     early: bool = False           # show sliding windows while they are open, and correct them
@@ -144,22 +144,7 @@ class Processor:
     retention_seconds: int | None = None  # drop older windows from the tables; None keeps all
     queries: dict[str, StreamingQuery] = field(default_factory=dict)
 
-    def _land(self, trigger: dict | None) -> DataFrame:
-        """Start the landing query and return a stream over the landed posts."""
-        posts = enriched_posts(self.records, self.gazetteer)
-        checkpoint = f"{self.checkpoints_root.rstrip('/')}/landed_posts"
-        writer = (posts.writeStream.format("parquet").option("path", self.landed_path)
-                  .option("checkpointLocation", checkpoint).outputMode("append")
-                  .queryName("landed_posts")
-                  .trigger(**(trigger or {"processingTime": UPDATE_PERIOD})))
-        self.queries["landed_posts"] = writer.start()
-        if trigger and trigger.get("availableNow"):
-            self.queries["landed_posts"].awaitTermination()
-        return self.spark.readStream.schema(posts.schema).parquet(self.landed_path)
-
-    def plans(self, posts: DataFrame | None = None) -> dict[str, DataFrame]:
-        if posts is None:
-            posts = enriched_posts(self.records, self.gazetteer)
+    def plans(self, posts: DataFrame) -> dict[str, DataFrame]:
         plans = {
             "total_tweet_count": aggregates.total_count(posts, keep_bounds=True),
             "tweet_counts_per_minute": aggregates.minute_counts(posts),
@@ -211,9 +196,12 @@ class Processor:
             # Read when a query first starts; a checkpoint keeps the provider it began with.
             self.spark.conf.set("spark.sql.streaming.stateStore.providerClass",
                                 ROCKSDB_STATE_STORE)
-        posts = self._land(trigger) if self.landed_path else None
+        checkpoints = self.checkpoints_root.rstrip("/")
+        self.queries["landed_posts"], posts = land_posts(
+            self.records, self.gazetteer, self.landed_path or f"{checkpoints}/posts",
+            f"{checkpoints}/landed_posts", trigger)
         for table, plan in self.plans(posts).items():
-            checkpoint = f"{self.checkpoints_root.rstrip('/')}/{table}"
+            checkpoint = f"{checkpoints}/{table}"
             if self.dry_run:
                 self.queries[table] = console(plan, checkpoint, self._output_mode(table),
                                               table, trigger)

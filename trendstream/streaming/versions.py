@@ -19,10 +19,11 @@ import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from trendstream.session import file_system, move_new
+
 VERSIONS = "_versions"
 # Column by which the newest row of a key is known.
 WRITTEN = "_written"
@@ -54,12 +55,10 @@ class VersionedTable:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path.rstrip("/")
-        self._hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
-        self._conf = spark.sparkContext._jsc.hadoopConfiguration()
-        self._files = self._at("").getFileSystem(self._conf)
+        self._files = file_system(spark, self.path)[0]
 
     def _at(self, name: str):
-        return self._hadoop.Path(f"{self.path}/{name}" if name else self.path)
+        return file_system(self.spark, f"{self.path}/{name}")[1]
 
     def _numbers(self) -> dict[int, float]:
         """Every version's number and the time it was written, in order."""
@@ -94,21 +93,14 @@ class VersionedTable:
     def _publish(self, version: Version) -> bool:
         """Make ``version`` the newest; False when its number was taken meanwhile."""
         name = f"{VERSIONS}/{version.number:020d}.json"
-        draft = self._at(f"{VERSIONS}/{uuid.uuid4().hex}.draft")
-        out = self._files.create(draft, False)
+        draft = f"{VERSIONS}/{uuid.uuid4().hex}.draft"
+        out = self._files.create(self._at(draft), False)
         out.write(bytearray(json.dumps({"folders": version.folders, "batches": version.batches}),
                             "utf-8"))
         out.close()
-        gateway = self.spark.sparkContext._gateway
-        no_options = gateway.new_array(getattr(self._hadoop, "Options$Rename"), 0)
-        context = self._hadoop.FileContext.getFileContext(self._files.getUri(), self._conf)
-        try:
-            context.rename(draft, self._at(name), no_options)
-        except Py4JJavaError as error:
-            self._files.delete(draft, False)
-            if "FileAlreadyExists" in error.java_exception.getClass().getName():
-                return False
-            raise
+        if not move_new(self.spark, f"{self.path}/{draft}", f"{self.path}/{name}"):
+            self._files.delete(self._at(draft), False)
+            return False
         _made.add(f"{self.path}/{name}")
         return True
 
