@@ -10,16 +10,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from trendstream.llm import near_duplicates
-from trendstream.llm.components import connected_components
 from trendstream.llm.decontamination import benchmark_hits
 from trendstream.llm.licenses import NOTICES, Scanner, license_notices
 from trendstream.llm.main_text import blocks, extract_main_text, main_container, text_in
-from trendstream.llm.mixing import PERIOD, earliest_deadline_first, interleave, schedule, slot_counts
+from trendstream.llm.mixing import earliest_deadline_first, interleave, schedule
 from trendstream.llm.near_duplicates import near_duplicate_groups
 from trendstream.llm.outliers import quality
 from trendstream.llm.repeated_passages import remove_repeated_passages
 from trendstream.llm.toxicity import score, train
 from trendstream.llm.warc import read_archive, write_archive
+from trendstream.operators.components import connected_components
 from trendstream.session import new_run_dir
 
 
@@ -199,13 +199,29 @@ def test_small_languages_are_not_judged_by_other_scripts(spark):
     assert found.filter("NOT kept").count() == 0
 
 
-def test_every_source_stays_within_one_block_of_its_weight():
-    counts = slot_counts([5.0, 3.0, 1.0, 0.001])
-    slots = earliest_deadline_first(counts)
-    assert sum(counts) == PERIOD and sorted(s for x in slots for s in x) == list(range(PERIOD))
-    for n, own in zip(counts, slots, strict=True):
-        for k, slot in enumerate(own):
-            assert abs(k - slot * n / PERIOD) < 1 and abs(k + 1 - (slot + 1) * n / PERIOD) < 1
+@pytest.mark.parametrize("weights", [[5, 3, 1], [1, 1, 1], [1000, 1, 1, 1], [7], [1] * 5000,
+                                     [10 ** 6 // (i + 1) for i in range(300)]])
+def test_no_source_is_ever_a_block_off_its_weight(weights):
+    total, turns = sum(weights), 20_000
+    served = [0] * len(weights)
+    blocks = [turns * w // total + 1 for w in weights]
+    for source, block, release, deadline, slot in earliest_deadline_first(weights, blocks):
+        assert release <= slot < deadline and block == served[source]
+        assert abs(block - slot * weights[source] / total) < 1
+        served[source] += 1
+        assert abs(served[source] - (slot + 1) * weights[source] / total) < 1
+    assert served == blocks
+
+
+@pytest.mark.parametrize("explicit", [False, True])
+def test_thousands_of_sources_are_mixed(spark, explicit):
+    docs = spark.range(25_000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("x"), 99).alias("text"),
+                                      (F.col("id") % 5000).cast("string").alias("source"))
+    weights = {str(i): 1.0 for i in range(5000)} if explicit else None
+    turns = schedule(docs, weights, block_chars=100).collect()
+    # Each source has five blocks, one in every 5,000 turns.
+    assert {(r.source, r.slot // 5000) for r in turns} == {(str(i), k) for i in range(5000) for k in range(5)}
+    assert sorted(r.slot for r in turns) == list(range(25_000))
 
 
 def test_mixing_keeps_every_row(docs, empty):

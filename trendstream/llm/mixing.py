@@ -5,15 +5,14 @@ w may start at time k / w and is due at (k + 1) / w, one block taking one unit o
 released block with the earliest deadline keeps every source within one block of its weight at
 any time.
 
-Weights are whole numbers of slots in a period of fixed length.  All sources are exactly on target
-when a period ends, so one period's schedule, made once, holds for the whole
-corpus, and every block finds its slot by arithmetic.
+The schedule has a bounded number of blocks, so it is made in one go: blocks are longer in a very large corpus.
+Sources that have no more than one block in all can't be off by more, so they share one stream.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,62 +20,66 @@ from pyspark.sql import functions as F
 from trendstream.session import stored
 from trendstream.sources.tables import read_table
 
-# Slots in a period: weights are exact to one part in this many.
-PERIOD = 4096
 BLOCK_CHARS = 250_000
-
-
-def slot_counts(weights: list[float], period: int = PERIOD) -> list[int]:
-    """Slots of a period for each weight, one at least, by largest remainder."""
-    total = sum(weights)
-    exact = [w / total * period for w in weights]
-    counts = [max(1, int(x)) for x in exact]
-    order = sorted(range(len(weights)), key=lambda i: (counts[i] - exact[i], i))
-    i = 0
-    while sum(counts) != period:
-        step = 1 if sum(counts) < period else -1
-        k = order[i % len(order)] if step > 0 else max(order, key=lambda j: counts[j] - exact[j]
-                                                       if counts[j] > 1 else -period)
-        counts[k] += step
-        i += 1
-    return counts
-
-
-def earliest_deadline_first(counts: list[int], period: int = PERIOD) -> list[list[int]]:
-    """The slot of each block of each source in one period, given the sources' slot counts."""
-    released: list[list[tuple[int, int]]] = [[] for _ in range(period)]
-    for source, n in enumerate(counts):
-        for k in range(n):
-            released[k * period // n].append((-(-(k + 1) * period // n), source))
-    slots: list[list[int]] = [[] for _ in counts]
-    ready: list[tuple[int, int]] = []
-    for now in range(period):
-        for block in released[now]:
-            heapq.heappush(ready, block)
-        slots[heapq.heappop(ready)[1]].append(now)
-    return slots
+# Blocks in a schedule: in a larger corpus, blocks grow.  It also bounds the sources with more than one.
+BLOCKS = 1 << 18
+# Weights are whole numbers of this share of their sum.
+EXACT = 1 << 53
+
+
+def earliest_deadline_first(weights: Sequence[int], blocks: Sequence[int],
+                            total: int | None = None) -> Iterator[tuple[int, int, int, int, int]]:
+    """``source, block, release, deadline, slot`` of every block, given each source's whole-number weight
+    and number of blocks; the weights' sum is ``total``."""
+    total = total or sum(weights)
+
+    def window(source: int, k: int) -> tuple[int, int]:
+        return k * total // weights[source], -(-(k + 1) * total // weights[source])
+
+    coming = [(*window(i, 0), i, 0) for i, n in enumerate(blocks) if n]
+    heapq.heapify(coming)
+    ready: list[tuple[int, int, int, int]] = []
+    now = 0
+    while coming or ready:
+        if not ready:
+            now = max(now, coming[0][0])
+        while coming and coming[0][0] <= now:
+            release, deadline, source, k = heapq.heappop(coming)
+            heapq.heappush(ready, (deadline, source, k, release))
+        deadline, source, k, release = heapq.heappop(ready)
+        yield source, k, release, deadline, now
+        if k + 1 < blocks[source]:
+            heapq.heappush(coming, (*window(source, k + 1), source, k + 1))
+        now += 1
 
 
 def _streams(sizes: DataFrame, weights: Mapping[str | None, float] | None,
-             temperature: float) -> tuple[list[tuple], float]:
-    """The sources scheduled on their own with their weights, and the weight of all others.
+             temperature: float, block: int) -> list[tuple[str | None, bool, float, int]]:
+    """The streams to schedule: ``name, whether it is one source, weight, text length``.
 
-    Only sources with a share of at least one slot are read: PERIOD of them at most.
+    Sources with more than one block, or a weight worth one, are streams of their own (2 * BLOCKS at
+    most, and those that ``weights`` names).  All others share the last stream.
     """
-    if weights is not None:
-        named = [(s, float(w)) for s, w in weights.items() if w > 0]
-        if len(named) >= PERIOD:
-            raise ValueError(f"weights can name {PERIOD - 1} sources at most")
-        names = [s for s, _ in named if s is not None]
-        is_named = F.coalesce(F.col("source").isin(names), F.lit(None in weights))
-        total, rest = sizes.agg(F.sum("weight"), F.sum(F.when(~is_named, F.col("weight")))).first()
-        share = (rest or 0) / total if total else 0
-        return named, share / max(1 - share, 1 / PERIOD) * sum(w for _, w in named)
-    scaled = sizes.withColumn("weight", F.pow("weight", F.lit(temperature)))
-    total = scaled.agg(F.sum("weight")).first()[0] or 0.0
-    large = scaled.filter(F.col("weight") * (PERIOD - 1) >= total).orderBy("source").collect()
-    named = [(r["source"], r["weight"]) for r in large]
-    return named, max(0.0, total - sum(w for _, w in named)) if len(named) else total
+    size = F.col("size").cast("double")
+    if weights is None:
+        weighted = sizes.withColumn("weight", F.pow(size, F.lit(temperature)))
+        total = weighted.agg(F.sum("weight")).first()[0] or 0.0
+        own = (F.col("size") > block) | (F.col("weight") * BLOCKS > total)
+    else:
+        given = sizes.sparkSession.createDataFrame(
+            [(s, float(w)) for s, w in weights.items() if w > 0], "name string, given double")
+        named = sizes.join(given, F.col("source").eqNullSafe(F.col("name")), "left")
+        # Sources without a weight keep their share of the text.
+        text, rest, told = named.agg(
+            F.sum(size), F.sum(F.when(F.col("given").isNull(), size)), F.sum("given")).first()
+        scale = (told or 1.0) / max((text or 0.0) - (rest or 0.0), 1.0)
+        weighted = named.withColumn("weight", F.coalesce("given", size * scale))
+        own = F.col("given").isNotNull() | (F.col("size") > block)
+    weighted = stored(weighted.select("source", "size", "weight", own.alias("own")), "weights")
+    streams = [(r["source"], True, r["weight"], r["size"])
+               for r in weighted.filter("own").orderBy("source").collect()]
+    weight, left = weighted.filter("NOT own").agg(F.sum("weight"), F.sum("size")).first()
+    return streams + ([(None, False, weight, left)] if left else [])
 
 
 def schedule(docs: DataFrame, weights: Mapping[str | None, float] | None = None,
@@ -85,9 +88,9 @@ def schedule(docs: DataFrame, weights: Mapping[str | None, float] | None = None,
     slot, place``.
 
     ``slot`` is the time of the document's block and ``place`` orders documents inside it; blocks hold
-    about ``block_chars`` characters.  ``weights`` maps sources to target weights; other sources
-    go together as one, with their share of the text.  Without ``weights``, a source's weight is its text length to
-    the power ``temperature``, which favours small sources.  A source that has run out
+    about ``block_chars`` characters, or a BLOCKS-th of the corpus if that is more.  ``weights`` maps sources to
+    target weights; sources that it leaves out keep their share of the text.  Without ``weights``, a source's weight is its
+    text length to the power ``temperature``, which favours small sources.  A source that has run out
     leaves its slots empty, and the others go on in proportion.
 
     A null source is a source like others.  A null text counts as empty.  Equal rows are one document; ``version`` (the text's
@@ -98,21 +101,27 @@ def schedule(docs: DataFrame, weights: Mapping[str | None, float] | None = None,
                        (F.coalesce(F.length("text"), F.lit(0)) + 1).cast("long").alias("size"))
     rows = stored(rows.groupBy("doc_id", "version", "source").agg(F.max("size").alias("size")),
                   "documents")
-    sizes = rows.groupBy("source").agg(F.sum("size").cast("double").alias("weight"))
-    named, rest = _streams(sizes, weights, temperature)
-    counts = slot_counts([w for _, w in named] + [rest] * (rest > 0)) if named or rest else []
-    slots = earliest_deadline_first(counts) if counts else []
-    table = [(i, name, slots[i]) for i, (name, _) in enumerate(named)]
-    streams = docs.sparkSession.createDataFrame(
-        table, "stream int, name string, slots array<int>")  # PERIOD slots in all
-    others = F.array(*[F.lit(x) for x in slots[-1]]) if rest > 0 else F.array().cast("array<int>")
-    rows = (rows.join(F.broadcast(streams), F.col("source").eqNullSafe(F.col("name")), "left")
-            .select("doc_id", "version", "source", "size", F.coalesce("slots", others).alias("slots"),
-                    F.coalesce("stream", F.lit(-1)).alias("stream"),
+    sizes = stored(rows.groupBy("source").agg(F.sum("size").alias("size")), "sources")
+    total = sizes.agg(F.sum("size")).first()[0] or 0
+    block_chars = max(block_chars, -(-total // BLOCKS))
+    streams = _streams(sizes, weights, temperature, block_chars)
+    all_weights = sum(s[2] for s in streams)
+    turns = earliest_deadline_first(
+        [max(1, round(s[2] / all_weights * EXACT)) for s in streams],
+        [-(-s[3] // block_chars) for s in streams])
+    spark = docs.sparkSession
+    # Both tables are bounded by the number of blocks.
+    slots = F.broadcast(spark.createDataFrame(
+        list(turns), "stream int, block long, release long, deadline long, slot long"))
+    names = F.broadcast(spark.createDataFrame(
+        [(i, s[0]) for i, s in enumerate(streams) if s[1]], "own int, name string"))
+    rows = (rows.join(names, F.col("source").eqNullSafe(F.col("name")), "left")
+            .select("doc_id", "version", "source", "size",
+                    F.coalesce("own", F.lit(len(streams) - 1)).alias("stream"),
                     F.xxhash64("doc_id", "version").alias("shuffled")))
     # Text length before each document in its source: sorted pieces, each summed on its own.
     order = ["shuffled", "doc_id", "version", "source"]
-    pieces = stored(rows.drop("slots").repartitionByRange("stream", *order)
+    pieces = stored(rows.repartitionByRange("stream", *order)
                     .withColumn("piece", F.spark_partition_id()), "pieces")
     before = Window.partitionBy("stream").orderBy("piece").rowsBetween(
         Window.unboundedPreceding, -1)
@@ -120,21 +129,12 @@ def schedule(docs: DataFrame, weights: Mapping[str | None, float] | None = None,
         "stream", "piece", F.coalesce(F.sum("sum").over(before), F.lit(0)).alias("offset"))
     within = Window.partitionBy("stream", "piece").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, -1)
-    lists = streams.select("stream", "slots")
-    placed = (pieces.withColumn("place", F.coalesce(F.sum("size").over(within), F.lit(0)))
-              .join(offsets, ["stream", "piece"])
-              .withColumn("place", F.col("place") + F.col("offset"))
-              .join(F.broadcast(lists), "stream", "left")
-              .withColumn("slots", F.coalesce("slots", others)))
-    n = F.size("slots")
-    block = F.floor(F.col("place") / block_chars)
-    return placed.withColumn("block", block).select(
-        "doc_id", "version", "source", "block",
-        F.floor(F.col("block") * PERIOD / n).alias("release"),
-        F.ceil((F.col("block") + 1) * PERIOD / n).alias("deadline"),
-        (F.floor(F.col("block") / n) * PERIOD
-         + F.element_at("slots", (F.col("block") % n + 1).cast("int"))).alias("slot"),
-        "place")
+    return (pieces.withColumn("place", F.coalesce(F.sum("size").over(within), F.lit(0)))
+            .join(offsets, ["stream", "piece"])
+            .withColumn("place", F.col("place") + F.col("offset"))
+            .withColumn("block", F.floor(F.col("place") / block_chars))
+            .join(slots, ["stream", "block"])
+            .select("doc_id", "version", "source", "block", "release", "deadline", "slot", "place"))
 
 
 def interleave(docs: DataFrame, **options) -> DataFrame:
