@@ -49,7 +49,8 @@ def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def train(docs: DataFrame) -> tuple[list[str], np.ndarray]:
     """The languages in ``lang`` and the log probability of each trigram in each of them.
 
-    Every document with a text and a language counts.
+    Every document with a text and a language code counts; ``en-GB`` is ``en``.  Codes have two or three
+    letters, so the table's size doesn't depend on what else the column holds.
     """
     def count(batches):
         totals: dict[str, np.ndarray] = {}
@@ -66,7 +67,8 @@ def train(docs: DataFrame) -> tuple[list[str], np.ndarray]:
                 [pa.array([name] * len(used), pa.string()), pa.array(used, pa.int32()),
                  pa.array(total[used], pa.int64())], ["lang", "gram", "n"])
 
-    known = docs.select(F.lower(F.trim(F.col("lang"))).alias("lang"), "text").dropna()
+    code = F.regexp_extract(F.lower(F.trim(F.col("lang"))), r"^([a-z]{2,3})(?:[-_]|$)", 1)
+    known = docs.select(code.alias("lang"), "text").filter("lang != ''").dropna()
     table = known.mapInArrow(count, "lang string, gram int, n long").groupBy("lang", "gram") \
         .agg(F.sum("n").alias("n")).toArrow()  # BUCKETS rows per language at most
     languages = sorted(set(table["lang"].to_pylist()))
@@ -114,7 +116,7 @@ def page_language(pages: DataFrame, docs: DataFrame) -> DataFrame:
     ``docs`` (``text, lang``) teach the languages.  ``text_lang`` is what the text alone says.
     A page without text, declaration or address relies on what is left, down to the mix of
     languages over all pages.  Without any taught language, ``lang`` is null.  Repeated rows are
-    judged each, and count each in their host.
+    judged each, and count each in their host.  An empty table gives an empty result.
     """
     languages, table = train(docs)
     address = host(F.col("url"))
@@ -135,7 +137,7 @@ def page_language(pages: DataFrame, docs: DataFrame) -> DataFrame:
     def sums(*keys):
         return rows.groupBy(*keys).agg(F.array(*[F.sum(F.col("alone")[i]) for i in n]).alias("sum"))
 
-    everywhere = sums().first()["sum"] or [1.0] * len(languages)
+    everywhere = [x or 0.0 for x in sums().first()["sum"]]
     total = sum(everywhere)
     base = F.array(*[F.lit((x + 1) / (total + len(languages))) for x in everywhere])
 

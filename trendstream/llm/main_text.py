@@ -9,6 +9,9 @@ from __future__ import annotations
 
 import html
 import re
+from bisect import bisect_right
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import pairwise
 from typing import NamedTuple
@@ -42,230 +45,295 @@ _ENDS = {
     "tr": ({"tr", "td", "th", "p"}, {"table"}), "td": ({"td", "th", "p"}, {"table", "tr"}),
     "th": ({"td", "th", "p"}, {"table", "tr"}),
 }
-# Elements and class, id or role words of what is never part of an article.
+# Elements that are never part of an article.
 _ASIDE_TAGS = set("head nav aside footer form button select dialog menu".split())
-_ASIDE_WORDS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|adsense|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notices?|"
-    r"alert|popup|modal|newsletter|subscribe|subscription|signup|sidebar|side|widget\w*|nav\w*|menu|"
-    r"breadcrumbs?|pagination|pager|footer|masthead|topbar|toolbar|share|sharing|social|related|"
-    r"recommended|comments?|commentlist|disqus|respond|replies|reviews|search|login|complementary|"
-    r"contentinfo|disclaimer)(?:$|[\s_-])", re.IGNORECASE)
+
+
+def _words(*words: str) -> re.Pattern:
+    return re.compile(rf"(?:^|[\s_-])(?:{'|'.join(words)})(?:$|[\s_-])", re.IGNORECASE)
+
+
+# Class, id or role words of what stands beside an article.
+_ASIDE_WORDS = _words(
+    r"ads?|advert\w*|adsense|sponsor\w*|cookies?|consent|gdpr|notices?|alert|popup|modal|newsletter|"
+    r"subscribe|subscription|signup|sidebar|navbar|navigation|breadcrumbs?|pagination|pager|footer|masthead|"
+    r"comments?|commentlist|disqus|complementary|contentinfo|disclaimer")
+# Words that an article's own sections can have too: there, links or form fields must bear them out.
+_LIKELY_WORDS = _words(
+    r"promo\w*|banner|widget\w*|nav|menu|topbar|toolbar|share|sharing|social|related|recommended|search|login")
+# Words of discussions, which signs of single contributions must bear out.
+_TALK_WORDS = _words(
+    r"discussions?|feedback|respond|responses?|replies|reviews|reactions?|talkback|opinions?|thread|forum")
+_TALK_SIGNS = _words(r"author|avatar|user\w*|nickname|posted|timestamp|date|reply|rating|votes?|likes?")
+_CONTROLS = set("input textarea select button".split())
+
+SHOWN, ASIDE, LIKELY, TALK, HIDDEN = range(5)
 
 
 class Block(NamedTuple):
-    """One block of text, its open containers (number and path), and whether it is aside."""
+    """One block of text, the element it stands in, and whether it is aside."""
 
     text: str
-    containers: tuple[tuple[int, str], ...]
+    element: int
     aside: bool
     link_chars: int
 
 
-def _element(tag: str, attributes: str) -> tuple[str, bool, bool]:
-    """An element's step in a path, whether it starts something beside the article, and whether
-    it is never shown."""
+class Page:
+    """A page's blocks of text in order, and its elements, each with a link to the one around it.
+
+    Element 0 stands for the whole page.  ``steps`` are the elements' parts of a path, empty for those inside a line of text.
+    """
+
+    def __init__(self) -> None:
+        self.blocks: list[Block] = []
+        self.parents, self.tags, self.steps, self.marks = [0], [""], [""], [SHOWN]
+        self.signs: list[int] = []       # elements that look like parts of a discussion
+        self.controls: list[int] = []    # elements that hold form fields
+
+    def __iter__(self) -> Iterator[Block]:
+        return iter(self.blocks)
+
+    def sums(self, values: Iterable[tuple[int, int]]) -> list[int]:
+        """For each element, the sum of the values of the elements in it, itself included."""
+        total = [0] * len(self.parents)
+        for element, value in values:
+            total[element] += value
+        # An element is numbered after the one around it.
+        for element in range(len(total) - 1, 0, -1):
+            if total[element]:
+                total[self.parents[element]] += total[element]
+        return total
+
+    def holders(self, but: frozenset[str] = frozenset()) -> list[int]:
+        """For each element, the block element that it is or lies in; not one with a tag in ``but``."""
+        found = [0] * len(self.parents)
+        for element in range(1, len(found)):
+            own = self.steps[element] and self.tags[element] not in but
+            found[element] = element if own else found[self.parents[element]]
+        return found
+
+    def headlines(self, found: Iterable[Block]) -> list[Block]:
+        """The blocks with text outside links that are headlines."""
+        holders = self.holders()
+        return [b for b in found if _size(b) and self.tags[holders[b.element]] == "h1"]
+
+    def path(self, element: int) -> str:
+        """The steps from the page down to an element."""
+        steps = []
+        while element:
+            if self.steps[element]:
+                steps.append(self.steps[element])
+            element = self.parents[element]
+        return "".join(f">{step}" for step in reversed(steps))
+
+    def within(self, path: str) -> list[bool]:
+        """For each element, whether it is or lies in one with this path."""
+        steps = path.split(">")[1:]
+        # How many steps of the path lead to the element; -1 once another way is taken.
+        depth, inside = [0] * len(self.parents), [False] * len(self.parents)
+        for element in range(1, len(depth)):
+            above = self.parents[element]
+            at, step = depth[above], self.steps[element]
+            if step and at >= 0:
+                at = at + 1 if at < len(steps) and steps[at] == step else -1
+            depth[element] = at
+            inside[element] = inside[above] or bool(step) and at == len(steps)
+        return inside
+
+
+def _size(block: Block) -> int:
+    """Length outside links."""
+    return max(0, len(block.text) - block.link_chars)
+
+
+@lru_cache(10_000)
+def _element(tag: str, attributes: str) -> tuple[str, int, bool]:
+    """An element's step in a path, what its name says about it, and whether it is a sign of talk."""
     found = {k.lower(): (v or "").strip("\"'") for k, v in _ATTRIBUTE.findall(attributes)} \
         if attributes else {}
     words = f"{found.get('class', '')} {found.get('id', '')} {found.get('role', '')}"
-    classes = ".".join(sorted({re.sub(r"\d+", "", c).lower() for c in found.get("class", "").split()}
+    classes = ".".join(sorted({re.sub(r"[\d>]+", "", c).lower() for c in found.get("class", "").split()}
                               - {""}))
-    hidden = tag == "head" or "hidden" in found or found.get("aria-hidden") == "true"
-    aside = hidden or tag in _ASIDE_TAGS \
-        or (tag not in ("html", "body", "main", "article") and bool(_ASIDE_WORDS.search(words)))
-    return f"{tag}.{classes}" if classes else tag, aside, hidden
-
-
-class _Open(NamedTuple):
-    """An open element: what encloses it counts for its text too."""
-
-    tag: str
-    path: str
-    containers: tuple[tuple[int, str], ...]
-    asides: tuple[int, ...]
-    link: bool
-
-
-_ROOT = _Open("", "", (), (), False)
-
-
-def _is_headline(block: Block) -> bool:
-    return bool(block.containers) and _last_tag(block.containers[-1][1]) == "h1"
-
-
-def _wrappers(found: list[Block], asides: list[tuple[int, ...]], marked: dict[int, tuple[str, set[int]]],
-              articles: list[tuple[str, int, tuple[int, ...]]]) -> set[int]:
-    """Elements marked as aside that in fact wrap the article.
-
-    ``asides`` has each block's marked elements, ``marked`` each such element's tag and what encloses
-    it, and ``articles`` the main and article elements with the marked elements around them.
-    An element wraps the article when it holds the main element, or the article element with most of the
-    page's text outside links, or, where no such element stands elsewhere, most of that text and a headline, if any.
+    mark = SHOWN
+    if tag == "head" or "hidden" in found or found.get("aria-hidden") == "true":
+        mark = HIDDEN
+    elif tag in _ASIDE_TAGS:
+        mark = ASIDE
+    elif tag not in ("html", "body", "main", "article") and not words.isspace():
+        mark = ASIDE if _ASIDE_WORDS.search(words) else TALK if _TALK_WORDS.search(words) \
+            else LIKELY if _LIKELY_WORDS.search(words) else SHOWN
+    step = (f"{tag}.{classes}" if classes else tag) if tag in _BLOCK else ""
+    return step, mark, tag == "time" or bool(_TALK_SIGNS.search(words))
+
+
+def _settle(page: Page) -> None:
+    """Decide which blocks are aside, once all sizes are known.
+
+    An element marked as aside is not when it wraps the article: when it holds the main element, or the article
+    element with most of the page's text outside links, or, where no such element stands elsewhere, most of that text and
+    a headline, if any.  Inside an article, doubtful names need a second sign.
     """
-    sizes = [max(0, len(b.text) - b.link_chars) for b in found]
-    total = sum(sizes)
-    held: dict[int, int] = dict.fromkeys(marked, 0)
-    of_article = {number: 0 for _, number, _ in articles}
-    headlines: list[tuple[int, ...]] = []
-    for block, size, around in zip(found, sizes, asides, strict=True):
-        for number in around:
-            held[number] += size
-        if of_article:
-            for number, _ in block.containers:
-                if number in of_article:
-                    of_article[number] += size
-        if size and _is_headline(block):
-            headlines.append(around)
-    wraps = set()
-    for number, (tag, enclosing) in marked.items():
-        inside = any(number in around and (kind == "main" or 2 * of_article[n] > total)
-                     for kind, n, around in articles)
-        elsewhere = any(number not in around and n not in enclosing for _, n, around in articles)
-        if inside or (tag not in _ASIDE_TAGS - {"form"} and not elsewhere and total
-                      and held[number] >= MOST * total
-                      and (not headlines or any(number in around for around in headlines))):
-            wraps.add(number)
-    return wraps
-
-
-def blocks(page: str) -> list[Block]:
+    marks, parents = page.marks, page.parents
+    marked = [e for e in range(1, len(marks)) if marks[e]]
+    if not marked:
+        return
+    size = page.sums((b.element, _size(b)) for b in page.blocks)
+    total = size[0]
+    articles = [e for e, tag in enumerate(page.tags) if tag in ("main", "article")
+                and not _ASIDE_WORDS.search(page.steps[e].replace(".", " "))]
+    inside = page.sums((e, 1) for e in articles)
+    strong = page.sums((e, 1) for e in articles if page.tags[e] == "main" or 2 * size[e] > total)
+    headlines = page.sums((b.element, 1) for b in page.headlines(page.blocks))
+    around = [0] * len(marks)
+    for e in articles:
+        around[e] = 1
+    for e in range(1, len(marks)):
+        around[e] += around[parents[e]]
+    doubtful = any(marks[e] in (LIKELY, TALK) for e in marked)
+    links = page.sums((b.element, b.link_chars) for b in page.blocks) if doubtful else []
+    fields = page.sums((e, 1) for e in page.controls) if doubtful else []
+    signs = page.sums((e, 1) for e in page.signs) if doubtful else []
+
+    def is_aside(e: int) -> bool:
+        mark = marks[e]
+        if mark in (SHOWN, HIDDEN):
+            return mark == HIDDEN
+        elsewhere = inside[0] - inside[e] - around[e] > 0
+        if strong[e] or (page.tags[e] not in _ASIDE_TAGS - {"form"} and not elsewhere and total
+                         and size[e] >= MOST * total and (not headlines[0] or headlines[e])):
+            return False
+        if mark == ASIDE or (inside[0] and not around[e]):
+            return True
+        return signs[e] > 0 if mark == TALK else links[e] >= size[e] or fields[e] > 0
+
+    aside = [False] * len(marks)
+    for e in range(1, len(marks)):
+        aside[e] = aside[parents[e]] or is_aside(e)
+    page.blocks = [b._replace(aside=aside[b.element]) for b in page.blocks]
+
+
+def blocks(text: str) -> Page:
     """A page's blocks of text in order, with character references decoded and white space joined."""
-    out: list[Block] = []
-    stack: list[_Open] = []
+    page = Page()
+    # Open elements, where each tag is open in them, and for each the last open block around that isn't a paragraph.
+    stack, open_at, limits = [0], defaultdict(list), [0]
     parts: list[str] = []
-    asides: list[tuple[int, ...]] = []
-    marked: dict[int, tuple[str, set[int]]] = {}
-    articles: list[tuple[str, int, tuple[int, ...]]] = []
-    links = number = at = 0
+    links = at = 0
 
     def flush():
         nonlocal links
-        text = " ".join(html.unescape("".join(parts)).split())
-        if text:
-            above = stack[-1] if stack else _ROOT
-            out.append(Block(text, above.containers, bool(above.asides), links))
-            asides.append(above.asides)
+        found = " ".join(html.unescape("".join(parts)).split())
+        if found:
+            page.blocks.append(Block(found, stack[-1], False, links))
         parts.clear()
         links = 0
 
     def close(depth):
-        if any(e.tag in _BLOCK for e in stack[depth:]):
+        if any(page.tags[e] in _BLOCK for e in stack[depth:]):
             flush()
-        del stack[depth:]
+        for e in reversed(stack[depth:]):
+            open_at[page.tags[e]].pop()
+        del stack[depth:], limits[depth:]
 
-    for m in _TOKEN.finditer(page):
+    for m in _TOKEN.finditer(text):
         if m.start() > at:
-            text = page[at:m.start()]
-            parts.append(text)
-            if stack and stack[-1].link:
-                links += len(text)
+            piece = text[at:m.start()]
+            parts.append(piece)
+            if open_at["a"]:
+                links += len(piece)
         at = m.end()
         tag = (m[3] or "").lower()
         if not tag:
+            if (m[1] or "").lower() == "textarea":
+                page.controls.append(stack[-1])
             continue
         if m[2]:
-            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i].tag == tag), None)
-            if depth is not None:
-                close(depth)
+            if open_at[tag]:
+                close(open_at[tag][-1])
             continue
         if tag in _ENDS:
             ends, within = _ENDS[tag]
-            depth = len(stack)
-            for i in range(len(stack) - 1, -1, -1):
-                if stack[i].tag in ends:
-                    depth = i
-                elif stack[i].tag in within:
-                    break
-            close(depth)
+            if any(open_at[t] for t in ends):
+                limit = limits[-1] if "p" in ends and len(ends) == 1 else \
+                    max((open_at[t][-1] for t in within if open_at[t]), default=0)
+                ended = [open_at[t][i] for t in ends
+                         if (i := bisect_right(open_at[t], limit)) < len(open_at[t])]
+                if ended:
+                    close(min(ended))
         if tag in _BLOCK:
             flush()
+        if tag in _CONTROLS:
+            page.controls.append(stack[-1])
         if tag in _VOID:
-            parts.append(" " if tag in ("br", "wbr", "img") else "")
+            parts.append(" " if tag in ("br", "img") else "")
             continue
-        step, aside, hidden = _element(tag, m[4])
-        above = stack[-1] if stack else _ROOT
-        if tag == "header" and above.tag in ("", "html", "body"):
-            aside = True  # of the site, not of the article
-        number += 1
-        path, containers, around = above.path, above.containers, above.asides
-        if aside:
-            around = (*around, -number if hidden else number)
-            if not hidden:
-                marked[number] = tag, {n for n, _ in containers}
-        if tag in _BLOCK:
-            path = f"{path}>{step}"
-            containers = (*containers, (number, path))
-        if tag in ("main", "article") and not _ASIDE_WORDS.search(step.replace(".", " ")):
-            articles.append((tag, number, around))
-        stack.append(_Open(tag, path, containers, around, above.link or tag == "a"))
-    parts.append(page[at:])
+        name = _element if len(m[4]) < 500 else _element.__wrapped__
+        step, mark, sign = name(tag, m[4])
+        if tag == "header" and page.tags[stack[-1]] in ("", "html", "body"):
+            mark = mark or ASIDE  # of the site, not of the article
+        element = len(page.tags)
+        page.parents.append(stack[-1])
+        page.tags.append(tag)
+        page.steps.append(step)
+        page.marks.append(mark)
+        if sign:
+            page.signs.append(element)
+        open_at[tag].append(len(stack))
+        limits.append(len(stack) if tag in _BLOCK and tag != "p" else limits[-1])
+        stack.append(element)
+    parts.append(text[at:])
     flush()
-    if marked:
-        shown = [tuple(n for n in around if n > 0) for around in asides]
-        if wraps := _wrappers(out, shown, marked, articles):
-            out = [b._replace(aside=not wraps.issuperset(around))
-                   for b, around in zip(out, asides, strict=True)]
-    return out
-
-
-def _readable(found: list[Block]) -> list[tuple[Block, int]]:
-    """Blocks outside menus and the like, with their length outside links."""
-    return [(b, max(0, len(b.text) - b.link_chars)) for b in found if not b.aside]
+    _settle(page)
+    return page
 
 
 # Elements of text inside a container, never the main container itself.
 _PARTS = frozenset("p h1 h2 h3 h4 h5 h6 li td th blockquote pre dd dt".split())
 
 
-@lru_cache(100_000)
-def _last_tag(path: str) -> str:
-    return path.rpartition(">")[2].split(".")[0]
-
-
-def main_container(found: list[Block]) -> tuple[str, int] | None:
+def main_container(page: Page) -> tuple[str, int] | None:
     """Path of the container of the article, and the text's length there.
 
     The deepest container with most of the readable text often leaves out the headline and the lead.  So the
     outermost container around it counts that is an article or main element, or has a headline or text
     of its own; the page's body only if it has a headline of its own.
     """
-    sizes: dict[tuple[int, str], int] = {}
-    headlines: dict[int, int] = {}
-    with_text, with_headline = set(), set()
-    total = 0
-    for block, size in _readable(found):
-        total += size
-        around = [c for c in block.containers if _last_tag(c[1]) not in _PARTS]
-        for container in around:
-            sizes[container] = sizes.get(container, 0) + size
-        if size and around:
-            with_text.add(around[-1][0])
-            if _is_headline(block):
-                with_headline.add(around[-1][0])
-                for n, _ in around:
-                    headlines[n] = headlines.get(n, 0) + 1
-    # Each of these lies in the one before it.
-    enough = sorted((path.count(">"), n, path, size) for (n, path), size in sizes.items()
-                    if size >= MOST * total and size)
-    for (_, n, path, size), (_, inner, *_) in pairwise(enough):
-        tag = _last_tag(path)
-        if n in with_headline or tag not in ("html", "body") and (
-                tag in ("article", "main") or n in with_text
-                or headlines.get(n, 0) > headlines.get(inner, 0)):
-            return path, size
-    return enough[-1][2:] if enough else None
-
-
-def text_in(found: list[Block], path: str | None) -> str:
+    readable = [b for b in page.blocks if not b.aside and _size(b)]
+    sizes = page.sums((b.element, _size(b)) for b in readable)
+    if not sizes[0]:
+        return None
+    titles = page.headlines(readable)
+    headlines = page.sums((b.element, 1) for b in titles)
+    # Elements with most of the text lie in each other, outermost first.
+    enough = [e for e in range(1, len(sizes)) if sizes[e] >= MOST * sizes[0]
+              and page.steps[e] and page.tags[e] not in _PARTS]
+    holders = page.holders(_PARTS)
+    with_text = {holders[b.element] for b in readable}
+    with_headline = {holders[b.element] for b in titles}
+    for element, inner in pairwise(enough):
+        tag = page.tags[element]
+        if element in with_headline or tag not in ("html", "body") and (
+                tag in ("article", "main") or element in with_text
+                or headlines[element] > headlines[inner]):
+            return page.path(element), sizes[element]
+    return (page.path(enough[-1]), sizes[enough[-1]]) if enough else None
+
+
+def text_in(page: Page, path: str | None) -> str:
     """Readable blocks inside containers with the path, or inside the page's own main container
     when they hold less than half of the readable text; without one, all readable blocks."""
-    sized = _readable(found)
-    kept = [b for b, _ in sized]
-    inside = [(b, n) for b, n in sized if any(p == path for _, p in b.containers)] if path else []
-    if 2 * sum(n for _, n in inside) < sum(n for _, n in sized) or not inside:
-        own = main_container(found)
-        return "\n\n".join(b.text for b in kept
-                           if own is None or any(p == own[0] for _, p in b.containers))
-    return "\n\n".join(b.text for b, _ in inside)
+    shown = [b for b in page.blocks if not b.aside]
+
+    def kept(where: str) -> list[Block]:
+        inside = page.within(where)
+        return [b for b in shown if inside[b.element]]
+
+    found = kept(path) if path else []
+    if not found or 2 * sum(map(_size, found)) < sum(map(_size, shown)):
+        own = main_container(page)
+        found = kept(own[0]) if own else shown
+    return "\n\n".join(b.text for b in found)
 
 
 def host(url: Column) -> Column:
