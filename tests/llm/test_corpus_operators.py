@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import random
 import re
 
 import pytest
@@ -331,3 +332,28 @@ def test_toxicity_on_held_out_rows(spark):
     assert all((r.toxic >= 0.5) == (r.doc_id % 5 == 0) for r in scored if r.doc_id < 9999)
     assert len(scored) == 201
     assert score(docs, train(docs, labels.limit(0), names), names).count() == len(rows)
+
+
+def test_benchmark_hits_among_very_repetitive_texts(spark):
+    # Two words only, so that runs repeat inside most windows.
+    rng = random.Random(12)
+
+    def text(n):
+        return " ".join(rng.choice(["a", "b"]) for _ in range(n))
+
+    items = [(i, text(rng.choice([4, 9, 10, 12, 20]))) for i in range(8)]
+    rows = [(i, text(rng.randrange(60))) for i in range(120)]
+    found = benchmark_hits(spark.createDataFrame(rows, "doc_id long, text string").repartition(3),
+                           spark.createDataFrame(items, "item_id long, text string")).collect()
+    for r in found:
+        own, hit, names = dict(rows)[r["doc_id"]].split(), set(), set()
+        for item, t in items:
+            w = t.split()
+            for i in range(max(1, len(w) - 9)):
+                window = w[i:i + 10]
+                for at in range(len(own) - len(window) + 1):
+                    if own[at:at + len(window)] == window:
+                        hit |= set(range(at, at + len(window)))
+                        names.add(str(item))
+        assert (r["n_hit"], r["items"]) == (len(hit), sorted(names))
+    assert len(found) == len(rows)

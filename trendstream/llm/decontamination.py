@@ -1,13 +1,17 @@
 """Documents that contain passages of benchmark items.
 
-Winnowing picks fingerprints: in every window of ten words, the least hash of its five-word
-runs.  Equal windows have equal fingerprints, so joining the fingerprints of
-documents and benchmark finds every shared window; a hit is then extended to its whole window.
+Winnowing picks fingerprints: in every window of ten words, the five-word run with the least hash.  Equal
+windows pick the same run, so documents and benchmark are joined on fingerprints alone.  Each fingerprint
+carries the words around it, and a hit is extended over those that agree: ten words or more in
+a row are a shared passage, and none is missed.
+
 A bit filter of fixed size over the benchmark's fingerprints keeps most of the corpus out of the join.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -27,48 +31,82 @@ from trendstream.sources.tables import read_table
 # benchmark lets more rows through to the join and changes no result.
 FILTER_BITS = 1 << 25
 
-_HIT = "struct<mark:long,window:long,start:int,size:int>"
+_MARK = "mark:long,start:int,before:array<long>,after:array<long>"
+_SHORT = "window:long,start:int,size:int"
+
+
+class Marks(NamedTuple):
+    """Fingerprints: hash, index of the first word, and the hashes of the words around, nearest first."""
 
+    hashes: np.ndarray
+    first: np.ndarray
+    before: np.ndarray
+    after: np.ndarray
 
-def _windows(words: Words, size: int, run: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each window of ``size`` words: fingerprint, hash and index of its first word."""
-    whole, first = word_windows(words, size)
+
+def fingerprints(words: Words, size: int, run: int, edge: int) -> Marks:
+    """The runs of ``run`` words that have the least hash in some window of ``size`` words of one text.
+
+    Beyond a text's ends, the value ``edge`` stands for a word.
+    """
     runs, run_first = word_windows(words, run)
-    if not len(first):
-        return whole, whole, first
-    at = np.searchsorted(run_first, first)
-    mark = runs[at]
+    _, first = word_windows(words, size)
+    picked = np.searchsorted(run_first, first)
+    at = picked.copy()
     for i in range(1, size - run + 1):
-        mark = np.minimum(mark, runs[at + i])
-    return mark, whole, first
+        picked = np.where(runs[at + i] < runs[picked], at + i, picked) if len(at) else picked
+    picked = np.unique(picked)
+    start = run_first[picked]
 
+    def around(steps):
+        place = start[:, None] + steps
+        inside = (place >= 0) & (place < len(words.text))
+        place = np.where(inside, place, 0)
+        same = inside & (words.text[place] == words.text[start][:, None]) if len(start) else inside
+        return np.where(same, words.hashes[place] if len(start) else 0, np.uint64(edge)).astype(np.int64)
 
-def _benchmark_windows(items: DataFrame, size: int, run: int) -> DataFrame:
-    """``mark, window, size, item_id`` of every window; a short item is one window."""
+    reach = np.arange(size - run)
+    return Marks(runs[picked].astype(np.int64), start, around(-1 - reach), around(run + reach))
+
+
+def _lists(rows: np.ndarray) -> pa.Array:
+    """The rows of a matrix as lists."""
+    ends = np.arange(len(rows) + 1) * rows.shape[1]
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(rows.ravel()))
+
+
+def _benchmark_marks(items: DataFrame, size: int, run: int) -> DataFrame:
+    """``item_id`` with the fingerprints of items of ``size`` words or more; a shorter item has
+    the hash of all its words as ``window`` and its length as ``short``."""
     def find(batches):
         for batch in batches:
             words = hashed_words(batch.column("text"), ALPHANUMERIC_FOLDED)
+            ids = batch.column("item_id")
+            marks = fingerprints(words, size, run, 1)
+            n = len(marks.hashes)
+            yield pa.RecordBatch.from_arrays(
+                [ids.take(pa.array(words.text[marks.first])), pa.array(marks.hashes),
+                 _lists(marks.before), _lists(marks.after), pa.nulls(n, pa.int64()),
+                 pa.nulls(n, pa.int32())], names)
             lengths = np.bincount(words.text, minlength=len(batch))
-            found = [(*_windows(words, size, run), size)]
-            for n in np.unique(lengths[(0 < lengths) & (lengths < size)]):
-                whole, first = word_windows(words, int(n))
-                own = lengths[words.text[first]] == n
-                found.append((whole[own], whole[own], first[own], int(n)))
-            for mark, window, first, n in found:
+            for length in np.unique(lengths[(0 < lengths) & (lengths < size)]):
+                whole, first = word_windows(words, int(length))
+                own = lengths[words.text[first]] == length
+                n = int(own.sum())
+                none = pa.nulls(n, pa.list_(pa.int64()))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(mark.astype(np.int64)), pa.array(window.astype(np.int64)),
-                     pa.array(np.full(len(mark), n, np.int32)),
-                     batch.column("item_id").take(pa.array(words.text[first]))],
-                    ["mark", "window", "size", "item_id"])
+                    [ids.take(pa.array(words.text[first[own]])), pa.nulls(n, pa.int64()), none, none,
+                     pa.array(whole[own].astype(np.int64)), pa.array(np.full(n, length, np.int32))], names)
 
+    names = ["item_id", "mark", "before", "after", "window", "short"]
     kind = items.schema["item_id"].dataType.simpleString()
     return items.select("item_id", "text").mapInArrow(
-        find, f"mark long, window long, size int, item_id {kind}")
+        find, f"item_id {kind}, mark long, before array<long>, after array<long>, window long, short int")
 
 
-def _filter(windows: DataFrame) -> np.ndarray:
-    """A bit for every fingerprint and window hash of the benchmark."""
-    spots = windows.select(F.explode(F.array("mark", "window")).alias("hash")).select(
+def _filter(marks: DataFrame) -> np.ndarray:
+    """A bit for every fingerprint and short item of the benchmark."""
+    spots = marks.select(F.coalesce("mark", "window").alias("hash")).select(
         (F.col("hash").bitwiseAND(FILTER_BITS - 1)).alias("bit"))
     words = (spots.groupBy(F.shiftright("bit", 5).alias("word"))
              .agg(F.bit_or(F.expr("shiftleft(1L, cast(bit & 31 AS int))")).alias("bits")))
@@ -90,54 +128,76 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, size: int = 10,
     A null or wordless text or item has no windows; items without item_id mark
     words but are not listed.  Equal rows get equal results.
     """
-    windows = stored(_benchmark_windows(benchmark, size, run), "benchmark-windows")
-    sizes = [r[0] for r in windows.select("size").distinct().collect()]  # ``size`` values at most
-    known = docs.sparkSession.sparkContext.broadcast(_filter(windows))
+    marks = stored(_benchmark_marks(benchmark, size, run), "benchmark-fingerprints")
+    # Fewer than ``size`` lengths.
+    lengths = [r[0] for r in marks.select("short").dropna().distinct().collect()]
+    known = docs.sparkSession.sparkContext.broadcast(_filter(marks))
 
     def find(batches):
         packed = known.value
 
         def passes(hashes):
-            spot = (hashes % np.uint64(FILTER_BITS)).astype(np.int64)
+            spot = (hashes.astype(np.uint64) % np.uint64(FILTER_BITS)).astype(np.int64)
             return (packed[spot >> 5] >> (spot & 31).astype(np.uint32) & 1).astype(bool)
 
+        def per_text(part, text, arrays, names):
+            """One list of structs per text, from rows in order of their texts."""
+            bounds = np.searchsorted(text, np.arange(len(part) + 1))
+            return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()),
+                                            pa.StructArray.from_arrays(arrays, names))
+
         for batch in batches:
             for part in text_slices(batch, "text"):
                 words = hashed_words(part.column("text"), ALPHANUMERIC_FOLDED)
                 ends = np.searchsorted(words.text, np.arange(len(part) + 1))
-                found = []
-                for n in sizes:
-                    if n == size:
-                        mark, window, first = _windows(words, size, run)
-                    else:
-                        window, first = word_windows(words, n)
-                        mark = window
-                    hit = np.flatnonzero(passes(mark))
-                    hit = hit[passes(window[hit])]
+                found = fingerprints(words, size, run, 0)
+                found = Marks(*(x[passes(found.hashes)] for x in found))
+                text = words.text[found.first]
+                hits = per_text(part, text, [
+                    pa.array(found.hashes), pa.array(found.first - ends[text], pa.int32()),
+                    _lists(found.before), _lists(found.after)], ["mark", "start", "before", "after"])
+                rows = [(np.zeros(0, np.int64),) * 4]
+                for length in lengths:
+                    window, first = word_windows(words, length)
+                    hit = passes(window)
                     text = words.text[first[hit]]
-                    found.append((text, mark[hit].astype(np.int64), window[hit].astype(np.int64),
-                                  first[hit] - ends[text], np.full(len(hit), n)))
-                text, *fields = [np.concatenate(x) for x in zip(*found, strict=True)] if found \
-                    else [np.zeros(0, np.int64)] * 5
+                    rows.append((text, window[hit].astype(np.int64), first[hit] - ends[text],
+                                 np.full(len(text), length)))
+                text, window, start, length = (np.concatenate(x) for x in zip(*rows, strict=True))
                 order = np.argsort(text, kind="stable")
-                hits = pa.StructArray.from_arrays(
-                    [pa.array(x[order], kind) for x, kind in
-                     zip(fields, (pa.int64(), pa.int64(), pa.int32(), pa.int32()), strict=True)],
-                    ["mark", "window", "start", "size"])
-                bounds = np.searchsorted(text[order], np.arange(len(part) + 1))
+                short = per_text(part, text[order], [
+                    pa.array(window[order]), pa.array(start[order], pa.int32()),
+                    pa.array(length[order], pa.int32())], ["window", "start", "size"])
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), part.column("version"),
-                     pa.array(np.diff(ends), pa.int64()),
-                     pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), hits)],
-                    ["doc_id", "version", "n_words", "hits"])
+                    [part.column("doc_id"), part.column("version"), pa.array(np.diff(ends), pa.int64()),
+                     hits, short], ["doc_id", "version", "n_words", "hits", "short"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     scanned = stored(docs.select("doc_id", F.xxhash64("text").alias("version"), "text").mapInArrow(
-        find, f"doc_id {kind}, version long, n_words long, hits array<{_HIT}>"), "scanned")
+        find, f"doc_id {kind}, version long, n_words long, hits array<struct<{_MARK}>>, "
+              f"short array<struct<{_SHORT}>>"), "scanned")
     key = [F.col("doc_id"), F.col("version")]
-    joined = (scanned.filter(F.size("hits") > 0).select(*key, F.explode("hits").alias("hit"))
-              .select(*key, "hit.*").distinct()
-              .join(windows.distinct(), ["mark", "window", "size"]))
+
+    def agreeing(mine, theirs):
+        """How many words next to a fingerprint are the same, counted outwards."""
+        differs = F.array_position(F.zip_with(mine, theirs, lambda a, b: a != b), True)
+        return F.when(differs == 0, size - run).otherwise(differs - 1).cast("int")
+
+    ours = (scanned.filter(F.size("hits") > 0).select(*key, F.explode("hits").alias("hit"))
+            .select(*key, "hit.*").distinct())
+    theirs = marks.filter("mark IS NOT NULL").select(
+        "item_id", "mark", F.col("before").alias("item_before"), F.col("after").alias("item_after"))
+    extended = (ours.join(theirs.distinct(), "mark")
+                .withColumn("left", agreeing("before", "item_before"))
+                .withColumn("size", F.col("left") + run + agreeing("after", "item_after"))
+                .filter(F.col("size") >= size)
+                .select(*key, (F.col("start") - F.col("left")).alias("start"), "size", "item_id"))
+    whole_items = (scanned.filter(F.size("short") > 0).select(*key, F.explode("short").alias("hit"))
+                   .select(*key, "hit.*").distinct()
+                   .join(marks.select("item_id", "window", F.col("short").alias("size")).distinct(),
+                         ["window", "size"])
+                   .select(*key, "start", "size", "item_id"))
+    joined = extended.unionByName(whole_items)
     # Words covered by a document's windows, taken in order of their start.
     covered = F.aggregate(
         F.array_sort(F.collect_set(F.struct("start", "size"))),
