@@ -150,6 +150,28 @@ def test_exactly_the_shared_words_of_long_enough_passages_go(spark):
     assert all(found[i] == t.split() for i, t in rows if i < 1000)
 
 
+def test_repeated_lines_go_whatever_stands_around_them(spark):
+    """Against plain counting of lines, in the order of documents and lines."""
+    rng = random.Random(8)
+    # Lines of 3 to 30 words, too short for a passage; blank lines and other spacing and case between.
+    lines = [" ".join(_words(100 + i, rng.choice([3, 9, 10, 11, 30]))) for i in range(40)]
+    rows = [(i, "\n".join(rng.choice([str.upper, str, lambda x: f"  {x}\t"])(rng.choice(lines))
+                          if rng.random() < 0.4 else f"own {i} {j} " + "x " * 12 + str(rng.random())
+                          for j in range(6))) for i in range(150)]
+    seen, expected = set(), {}
+    for i, text in rows:
+        kept = []
+        for line in text.split("\n"):
+            words = tuple(line.lower().split())
+            if len(words) < 10 or words not in seen:
+                kept += words
+            seen.add(words)
+        expected[i] = kept
+    found = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")
+                                     .repartition(4), min_words=1000, line_words=10).collect()
+    assert {r.doc_id: r.text.lower().split() for r in found} == expected
+
+
 def test_benchmark_hits_match_a_direct_search(spark, docs, empty):
     items = [(1, " ".join(_words(2, 80)[10:40])), (2, "word"), (3, None), (4, "..."),
              (5, " ".join(_words(9, 30)))]

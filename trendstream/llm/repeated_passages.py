@@ -31,8 +31,8 @@ from trendstream.sources.tables import read_table
 _BASE = 0x9E3779B97F4A7C13
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
-# Shorter lines are often right to repeat, like headings and answers.
-LINE_WORDS = 10
+# Shorter lines are often right to repeat, like headings, answers and license notices.
+LINE_WORDS = 25
 
 _REMOVED = T.ArrayType(T.StructType().add("start", T.IntegerType()).add("end", T.IntegerType()))
 
