@@ -379,3 +379,31 @@ def test_benchmark_hits_among_very_repetitive_texts(spark):
                         names.add(str(item))
         assert (r["n_hit"], r["items"]) == (len(hit), sorted(names))
     assert len(found) == len(rows)
+
+
+def test_short_forms_and_texts_without_sentences():
+    scanner = Scanner(NOTICES, 0.1)
+
+    def found(text):
+        return [(x["license"], text[x["start"]:x["end"]]) for x in scanner.scan(text)]
+
+    assert found("# SPDX-License-Identifier: Apache-2.0\nimport x") == \
+        [("Apache-2.0", "SPDX-License-Identifier: Apache-2.0")]
+    assert found("This project is MIT licensed") == [("MIT", "MIT licensed")]
+    assert found("a licensed plumber and 2 licensed drivers") == []
+    # Notices at any distance in one endless sentence, also where stretches meet.
+    notice = "licensed under the MIT License"
+    for gap in (10, 900, 985, 1990, 30_000):
+        assert found(("word " * gap + notice + " ") * 3) == [("MIT", notice)] * 3
+
+
+def test_the_notice_that_saves_most_is_confirmed_first():
+    words = [w.translate(str.maketrans("0123456789", "ghijklmnop")) for w in _words(77, 40)]
+    near, exact = " ".join([*words[:5], "other", *words[6:]]), " ".join(words) + " license"
+    scanner = Scanner({"A-near": [near + " license"], "B-exact": [exact]}, 0.2)
+    assert [x["license"] for x in scanner.scan(exact)] == ["B-exact"]
+    # With savings turned around, the other would come first: both pass the comparison.
+    plain = scanner.packer
+    scanner.packer = lambda text: plain(exact if text != exact else near)
+    scanner.best.cache_clear()
+    assert [x["license"] for x in scanner.scan(exact)] == ["A-near"]

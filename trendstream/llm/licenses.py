@@ -1,8 +1,8 @@
 """License notices in documents, found by conditional compression.
 
 A sentence that speaks of licensing is compressed on its own and with each known notice that shares
-its words as a raw dictionary.  A notice that saves bytes is a likely source of its wording.  A word
-comparison then confirms it, so that notices that differ in a version or a clause are told apart.
+its words as a raw dictionary.  The more bytes a notice saves, the likelier it is the source of the wording.  In that order, a word
+comparison confirms the first that fits, so that notices that differ in a version or a clause are told apart.
 What a notice leaves of its sentence is searched again, as one sentence can name several licenses.
 """
 
@@ -107,10 +107,20 @@ def _add_versions() -> None:
                 f"Licensed under a Creative Commons {full} {version}{scope} License.",
                 f"This work is licensed under a Creative Commons {full} {version}{scope} License.",
                 f"Creative Commons {full} {version}{scope} Public License"]
+    for name in [n for n in NOTICES if n != "All-rights-reserved"]:
+        NOTICES[name] += [f"SPDX-License-Identifier: {name}", f"{name} licensed."]
+        if "GPL" in name:
+            NOTICES[name] += [f"SPDX-License-Identifier: {name}-only",
+                              f"SPDX-License-Identifier: {name}-or-later"]
+    NOTICES["BSD"] += [f"SPDX-License-Identifier: BSD-{n}-Clause" for n in (2, 3)]
 
 
 _add_versions()
 
+# Text without sentence ends is compared in stretches of this many characters, each half over the next; a
+# notice is shorter than half of one.
+STRETCH = 2000
+
 CUES = ("licens", "licenc", "permission", "redistribut", "copyright", "free software",
         "public domain", "under cc", "rights reserved", "under the gnu", "under gpl", "under lgpl",
         "under agpl", "under apache", "under mpl", "under epl")
@@ -181,11 +191,11 @@ class Scanner:
             return None
         data = sentence.encode()
         alone = len(self.plain.compress(data))
-        confirmed = []
-        for name, words, text in near:
-            saved = 1 - len(self.packer(text).compress(data)) / alone
+        ranked = sorted(((1 - len(self.packer(text).compress(data)) / alone, name, words)
+                         for name, words, text in near), key=lambda x: (-x[0], x[1]))
+        for saved, name, words in ranked:
             if saved <= 0:
-                continue
+                break
             same = difflib.SequenceMatcher(None, own, words, autojunk=False).get_matching_blocks()
             same = [m for m in same if m.size]
             if not same:
@@ -194,15 +204,11 @@ class Scanner:
             steps = difflib.SequenceMatcher(None, own[low:high], words, autojunk=False).get_opcodes()
             lost = [w for op, _, _, a, b in steps if op != "equal" for w in words[a:b]]
             new = [w for op, a, b, _, _ in steps if op != "equal" for w in own[low:high][a:b]]
-            count = max(len(lost), len(new))
-            if count <= self.most_different * len(words) \
+            if max(len(lost), len(new)) <= self.most_different * len(words) \
                     and not any(c.isdigit() for w in lost + new for c in w):
-                confirmed.append((count, -len(words), -saved, name, low, high,
-                                  [f"-{w}" for w in lost] + [f"+{w}" for w in new]))
-        if not confirmed:
-            return None
-        _, _, saved, name, low, high, words = min(confirmed)
-        return name, -saved, tuple(words), spots[low].start(), spots[high - 1].end()
+                differences = (*[f"-{w}" for w in lost], *[f"+{w}" for w in new])
+                return name, saved, differences, spots[low].start(), spots[high - 1].end()
+        return None
 
     def _notices(self, text: str, start: int, end: int) -> list[dict]:
         """All notices in a part of a text: the best one, then those before and after it."""
@@ -229,7 +235,15 @@ class Scanner:
         return sorted(found, key=lambda x: x["start"])
 
     def scan(self, text: str) -> list[dict]:
-        return [x for start, end in sentences_with_cues(text) for x in self._notices(text, start, end)]
+        found: list[dict] = []
+        for start, end in sentences_with_cues(text):
+            for low in range(start, max(start + 1, end - STRETCH // 2), STRETCH // 2):
+                high = min(end, low + STRETCH)
+                if end - start > STRETCH and not _CUE.search(text, low, high):
+                    continue
+                found += [x for x in self._notices(text, low, high)
+                          if not found or x["start"] >= found[-1]["end"]]
+        return found
 
 
 def license_notices(docs: DataFrame, notices: Mapping[str, list[str]] | None = None,

@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import re
 import uuid
 from datetime import UTC, datetime
 from urllib.parse import quote
@@ -27,6 +28,8 @@ FILE_BYTES = 1 << 30
 # Records that lie this close are read together, in reads of bounded length.
 GAP_BYTES = 64 << 10
 READ_BYTES = 4 << 20
+# Archived bytes that one task reads.
+TASK_BYTES = 8 << 20
 
 _INDEX = "record_id string, url string, digest string, record_type string, " \
          "file string, offset long, length long"
@@ -40,7 +43,8 @@ def _store(folder: str) -> tuple[pa.fs.FileSystem, str]:
         folder = "/" + folder[5:].lstrip("/")
     if "://" not in folder:
         return pa.fs.LocalFileSystem(), folder
-    return pa.fs.FileSystem.from_uri(folder)
+    # Spark's names for S3 are not known outside Hadoop.
+    return pa.fs.FileSystem.from_uri(re.sub(r"^s3[an]://", "s3://", folder))
 
 
 def _digest(payload: bytes) -> str:
@@ -183,7 +187,10 @@ def read_archive(index: DataFrame, folder: str, with_payload: bool = True) -> Da
         if group:
             yield fetch(group)
 
-    return (index.select("file", "offset", "length").repartitionByRange("file", "offset")
+    # By the records' bytes: the index itself is small whatever it points to.
+    size = index.agg(F.sum("length")).first()[0] or 0
+    return (index.select("file", "offset", "length")
+            .repartitionByRange(size // TASK_BYTES + 1, "file", "offset")
             .sortWithinPartitions("file", "offset").mapInArrow(read, _RECORD))
 
 
