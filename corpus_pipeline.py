@@ -18,10 +18,12 @@ from trendstream.sources.tables import read_table
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` without the documents in ``rejected`` (``doc_id``)."""
+    """``docs`` without the documents in ``rejected`` (``doc_id``).
+
+    Rows that share a doc_id are one document.  Rows without one stay: nothing tells which was rejected.
+    """
     gone = stored(rejected.select("doc_id").distinct(), "rejected")
-    d, g = docs.alias("d"), gone.alias("g")
-    return d.join(g, F.col("d.doc_id").eqNullSafe(F.col("g.doc_id")), "left_anti")
+    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -35,10 +37,14 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def passages_once(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without passages that an earlier document has; those with nothing left go."""
+    """Documents without passages that an earlier document has; those with nothing left go.
+
+    A column ``n_chars`` gets the new length.
+    """
     cut = remove_repeated_passages(docs).filter(F.col("text").rlike(r"\S"))
-    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) \
-        .select(*docs.columns)
+    if "n_chars" in docs.columns:
+        cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return cut.select(*docs.columns)
 
 
 def free_of_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
