@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendstream.llm.hot_keys import join_by_key
 from trendstream.llm.word_arrays import (
     SPACED_FOLDED,
     hashed_words,
@@ -38,6 +39,8 @@ BINS = BANDS * ROWS
 # Members and shingles in a part of a bucket; a block holds two parts.
 PART_MEMBERS = 500
 PART_SHINGLES = 1 << 20
+# Members that meet one copy of their centre's text.
+PER_COPY = 256
 # Shingles taken at a time when the sets of a block are compared.
 _WIDTH = 4096
 # For each bin, the order in which it asks other bins when it is empty.
@@ -112,7 +115,10 @@ def _signatures(docs: DataFrame, size: int) -> DataFrame:
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs whose full shingle sets have 100 * intersection >= percent * union."""
+    """The pairs whose full shingle sets have 100 * intersection >= percent * union.
+
+    The text of a centre with many pairs is copied, and each copy meets a bounded number of them.
+    """
     def run(batches):
         for batch in batches:
             keep = np.zeros(len(batch), bool)
@@ -126,9 +132,15 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> D
                     at += 1
             yield batch.select(["node", "centre"]).filter(pa.array(keep))
 
-    return (pairs.select("node", "centre").join(texts, "node")
-            .join(texts.select(F.col("node").alias("centre"), F.col("text").alias("centre_text")),
-                  "centre")
+    copies = F.ceil(F.col("members") / PER_COPY).cast("int")
+    sizes = stored(pairs.groupBy("centre").agg(F.count(F.lit(1)).alias("members")), "centres")
+    centres = (sizes.join(texts.select(F.col("node").alias("centre"), F.col("text").alias("centre_text")),
+                          "centre")
+               .select("centre", "centre_text",
+                       F.explode(F.sequence(F.lit(0), copies - 1)).alias("copy")))
+    spread = join_by_key(pairs, sizes, "centre", "members", pairs.count()).select(
+        "node", "centre", F.pmod(F.xxhash64("node"), copies).cast("int").alias("copy"))
+    return (spread.join(texts, "node").join(centres, ["centre", "copy"])
             .select("node", "centre", "text", "centre_text")
             .mapInArrow(run, pairs.select("node", "centre").schema))
 
@@ -163,11 +175,12 @@ def joined_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
         first = lower
 
 
-def _blocks(placed: DataFrame) -> DataFrame:
+def _blocks(placed: DataFrame, total: int) -> DataFrame:
     """``bucket, query, target, node, group``: the blocks that compare members of different groups.
 
     A bucket's members are dealt into target parts, and those outside its largest group also
     into query parts.  Each pair of a query and a target part is a block.  Buckets with one group have none.
+    ``total`` is the number of members of all buckets.
     """
     def parts(members, size):
         return F.ceil(F.greatest(members / PART_MEMBERS, size / PART_SHINGLES)).cast("int")
@@ -177,7 +190,7 @@ def _blocks(placed: DataFrame) -> DataFrame:
     largest = F.max(F.struct("n", "size", "group"))
     mixed = (groups.groupBy("bucket").agg(F.sum("n").alias("n"), F.sum("size").alias("total"),
                                           largest.alias("main")).filter("n > main.n")
-             .select("bucket", F.col("main.group").alias("main"),
+             .select("bucket", "n", F.col("main.group").alias("main"),
                      parts(F.col("n"), F.col("total")).alias("targets"),
                      parts(F.col("n") - F.col("main.n"), F.col("total") - F.col("main.size"))
                      .alias("queries")))
@@ -189,7 +202,8 @@ def _blocks(placed: DataFrame) -> DataFrame:
     query, target = F.pmod(spot, "queries"), F.pmod(F.shiftright(spot, 20), "targets")
     as_target = F.transform(F.sequence(F.lit(0), F.col("queries") - 1), lambda q: block(q, target))
     as_query = F.transform(F.sequence(F.lit(0), F.col("targets") - 1), lambda t: block(query, t))
-    return (placed.join(mixed, "bucket")
+    return (join_by_key(placed, stored(mixed, "mixed"), "bucket", "n", total)
+            .filter(F.col("main").isNotNull())
             .select("bucket", "node", "group", F.explode(
                 F.when(F.col("group") == F.col("main"), as_target)
                 .otherwise(F.array_union(as_target, as_query))).alias("block"))
@@ -229,18 +243,20 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
                                                  F.first("bands").alias("bands")), "classes")
     buckets = classes.select("node", "size", F.explode("bands").alias("bucket"))
     # The smallest id of each bucket is its centre.
-    shared = (buckets.groupBy("bucket").agg(F.min("node").alias("centre"), F.max("node").alias("_m"))
-              .filter("centre < _m").drop("_m"))
-    members = stored(buckets.join(shared, "bucket"), "buckets")
+    shared = stored(buckets.groupBy("bucket").agg(F.min("node").alias("centre"),
+                                                  F.count(F.lit(1)).alias("n")).filter("n > 1"), "centres")
+    total = BANDS * classes.count()
+    members = stored(join_by_key(buckets, shared, "bucket", "n", total)
+                     .filter(F.col("centre").isNotNull()).drop("n"), "buckets")
     texts = stored(docs.filter(F.col("text").isNotNull()).select(F.col("doc_id").alias("node"), "text")
                    .join(members.select("node").distinct(), "node", "left_semi"), "texts")
     pairs = (members.filter("node != centre").groupBy("node", "centre").count()
              .groupBy("node").agg(F.max_by("centre", F.struct("count", "centre")).alias("centre")))
     links = stored(_confirmed(stored(pairs, "pairs"), texts, size, percent), "links")
     groups = stored(connected_components(links), "groups")
-    placed = members.join(groups, "node", "left").select(
-        "bucket", "node", "size", F.coalesce("component", "node").alias("group"))
-    more = stored(_links_in_blocks(_blocks(placed), texts, size, percent), "links")
+    placed = stored(members.join(groups, "node", "left").select(
+        "bucket", "node", "size", F.coalesce("component", "node").alias("group")), "placed")
+    more = stored(_links_in_blocks(_blocks(placed, total), texts, size, percent), "links")
     if not more.isEmpty():
         groups = stored(connected_components(links.unionByName(more)), "groups")
     component = F.coalesce("component", "node", "doc_id")
