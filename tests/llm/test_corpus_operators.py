@@ -96,6 +96,7 @@ def test_near_duplicates_match_set_similarity(docs, empty):
 
 def test_a_large_family_near_the_threshold_loses_no_link(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "PART_MEMBERS", 40)
+    monkeypatch.setattr(near_duplicates, "PER_COPY", 7)
     base, rows = _words(1, 200), []
     for i in range(150):
         # One to seven changed words: many pairs lie just above or below 80 percent.
@@ -210,6 +211,15 @@ def test_quality_rejects_what_differs_from_its_source(spark, empty):
     assert quality(empty).count() == 0
 
 
+def test_a_small_source_leans_on_its_language(spark):
+    rows = [(i, " ".join(_words(i, 90)), "en", "large" if i < 300 else f"small{i % 3}") for i in range(309)]
+    # Made-up junk that makes up a source of its own, and half of another one.
+    rows += [(i, " ".join(w + "$$$ ###" for w in _words(i, 90)), "en", source)
+             for i, source in ((400, "alone"), (401, "pair"))] + [(402, " ".join(_words(402, 90)), "en", "pair")]
+    found = quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    assert {r.doc_id for r in found.filter("NOT kept").collect()} == {400, 401}
+
+
 def test_small_languages_are_not_judged_by_other_scripts(spark):
     cyrillic = str.maketrans("0123456789abcdef", "абвгдежзиклмнопр")
     rows = []

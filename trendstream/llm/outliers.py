@@ -37,15 +37,16 @@ SYMBOLS = "#*$%&|<>"
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
           "n_capitals", "n_marks")
 
-# Documents a language and source needs for an estimate of its own; smaller groups share one
-# per language.  Languages never share a centre, only the covariance that few documents cannot show.
-MIN_GROUP = 200
+# The estimate of a language and source with this many documents is half its own and half that of its
+# language; more documents give it more weight.  Languages share no centre, only covariances.
+STEADY = 100
 BULK = 0.75
 STEPS = 6
 # Chance of a larger distance among normally distributed rows.
 TAIL = 1e-9
-# Least standard deviation of each transformed statistic: below it, differences say
-# nothing about quality.
+# Least standard deviation of each transformed statistic: below it, differences say nothing about
+# quality.  The last two are what one chance repeat adds: a three-word run found twice among 400
+# words, and one line that comes again.
 SPREADS = (0.1, 0.5, 0.4, 0.3, 0.9, 0.7)
 P = len(SPREADS)
 _PAIRS = [(i, j) for i in range(P) for j in range(i, P)]
@@ -165,31 +166,62 @@ def _fit(bins: pd.DataFrame) -> pd.DataFrame:
                          "centre": [mean.tolist()], "covariance": [[float(c) for c in cov]]})
 
 
+def _drawn(n: int, own, towards) -> np.ndarray:
+    """``own``, estimated from ``n`` documents, drawn ``towards`` a steadier estimate."""
+    share = n / (n + STEADY)
+    return share * np.asarray(own) + (1 - share) * np.asarray(towards)
+
+
+def _inverse(covariance: np.ndarray) -> list[float]:
+    """Inverse of a bulk's covariance scaled up to all rows, with variances of SPREADS squared at least."""
+    full = np.zeros((P, P))
+    for (i, j), c in zip(_PAIRS, covariance * _CONSISTENCY, strict=True):
+        full[i, j] = full[j, i] = c
+    full += np.diag(np.maximum(np.square(SPREADS) - np.diag(full), 0) + 1e-6)
+    inverse = np.linalg.inv(full)
+    return [float(inverse[i, j]) for i, j in _PAIRS]
+
+
+def _within(fits: DataFrame) -> np.ndarray:
+    """The average covariance within pools."""
+    sums = fits.agg(*[F.sum(F.col("n") * F.col("covariance")[k]) / F.sum("n")
+                      for k in range(len(_PAIRS))]).first()
+    return np.array([c or 0.0 for c in sums])
+
+
 def _inverted(fits: DataFrame) -> DataFrame:
-    """``pool, centre, inverse``: the covariance of pools under MIN_GROUP documents is drawn towards
-    the average one within pools, the more the fewer they have."""
-    total = F.sum("n")
-    within = fits.agg(*[F.sum(F.col("n") * F.col("covariance")[k]) / total
-                        for k in range(len(_PAIRS))]).first()
-    within = np.array([c or 0.0 for c in within])
+    """``pool, centre, inverse``: covariances are drawn towards the average one within pools."""
+    within = _within(fits)
 
     def run(frames):
         for frame in frames:
-            inverses = []
-            for n, own in zip(frame["n"], frame["covariance"], strict=True):
-                share = min(1.0, n / MIN_GROUP)
-                cov = np.zeros((P, P))
-                for (i, j), c in zip(_PAIRS, share * np.asarray(own) + (1 - share) * within, strict=True):
-                    cov[i, j] = cov[j, i] = c
-                inverse = np.linalg.inv(cov * _CONSISTENCY + np.diag(np.square(SPREADS)))
-                inverses.append([float(inverse[i, j]) for i, j in _PAIRS])
-            yield frame[["pool", "centre"]].assign(inverse=inverses)
+            yield frame[["pool", "centre"]].assign(inverse=[
+                _inverse(_drawn(n, own, within))
+                for n, own in zip(frame["n"], frame["covariance"], strict=True)])
 
     return fits.mapInPandas(run, "pool string, centre array<double>, inverse array<double>")
 
 
+def _settled(fits: DataFrame, groups: DataFrame) -> DataFrame:
+    """``pool, centre, inverse`` of each of ``groups`` (``pool, language``), drawn towards its language."""
+    within = _within(fits)
+    languages = fits.select(*[F.col(c).alias(f"language_{c}") for c in fits.columns])
+
+    def run(frames):
+        for frame in frames:
+            centres, inverses = [], []
+            for row in frame.itertuples():
+                language = _drawn(row.language_n, row.language_covariance, within)
+                centres.append(_drawn(row.n, row.centre, row.language_centre).tolist())
+                inverses.append(_inverse(_drawn(row.n, row.covariance, language)))
+            yield frame[["pool"]].assign(centre=centres, inverse=inverses)
+
+    return (groups.join(fits, "pool").join(languages, F.col("language") == F.col("language_pool"))
+            .mapInPandas(run, "pool string, centre array<double>, inverse array<double>"))
+
+
 def _estimates(rows: DataFrame) -> DataFrame:
-    """``pool, centre, inverse``: the bulk of each pool of ``rows`` (``pool, x``)."""
+    """``pool, n, centre, covariance``: the bulk of each pool of ``rows`` (``pool, x``)."""
     start = rows.groupBy("pool").agg(*[
         F.percentile_approx(F.col("x")[i], F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), 1000)
         .alias(f"m{i}") for i in range(P)])
@@ -199,16 +231,18 @@ def _estimates(rows: DataFrame) -> DataFrame:
         "pool", F.array(*[F.col(f"m{i}")[1] for i in range(P)]).alias("centre"),
         F.array(*[1 / spread[i] if i == j else F.lit(0.0) for i, j in _PAIRS]).alias("inverse")),
         "estimates")
-    for _ in range(STEPS):
+    for step in range(STEPS):
         near = rows.join(estimates, "pool").select(
             "pool", "x", F.floor(16 * F.log2(_distance() + 1e-3)).alias("bin"))
         x = F.col("x")
         sums = near.groupBy("pool", "bin").agg(
             F.count(F.lit(1)).alias("n"), *[F.sum(x[i]).alias(f"s{i}") for i in range(P)],
             *[F.sum(x[i] * x[j]).alias(f"q{i}_{j}") for i, j in _PAIRS])
-        estimates = _inverted(stored(sums.groupBy("pool").applyInPandas(
-            _fit, "pool string, n long, centre array<double>, covariance array<double>"), "estimates"))
-    return estimates
+        fits = stored(sums.groupBy("pool").applyInPandas(
+            _fit, "pool string, n long, centre array<double>, covariance array<double>"), "estimates")
+        if step < STEPS - 1:
+            estimates = _inverted(fits)
+    return fits
 
 
 def quality(docs: DataFrame, min_words: int = 50, max_repeated: int = 50) -> DataFrame:
@@ -220,32 +254,23 @@ def quality(docs: DataFrame, min_words: int = 50, max_repeated: int = 50) -> Dat
     Mahalanobis distance from the bulk of the document's language and source; ``kept`` is false beyond
     ``CUTOFF`` and where ``base_failed``.  ``version`` is the xxhash64 of the text.
 
-    Null and empty texts have no words and fail.  Null languages or sources are groups like others.  Groups
-    with too few documents are judged with others of their language: with its other small groups or, if
-    those are few too, with its largest.  Equal rows get equal results.
+    Null and empty texts have no words and fail.  Null languages or sources are groups like others.  The
+    estimate of each group is drawn towards that of its whole language, the more the fewer documents
+    it has.  Equal rows get equal results.
     """
     failed = (F.col("n_words") < min_words) | \
         (100 * F.col("n_repeat_words") > max_repeated * F.col("n_words"))
+    def named(*columns):
+        return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
+
     rows = stored(text_statistics(docs).withColumn("base_failed", failed)
-                  .withColumn("x", F.array(*_vector())), "statistics")
-    sizes = rows.filter("NOT base_failed").groupBy("lang", "source").count()
-    small = F.col("count") < MIN_GROUP
-    rest = sizes.groupBy("lang").agg(
-        F.sum(F.when(small, F.col("count"))).alias("rest"),
-        F.max(F.when(~small, F.struct("count", "source"))).alias("largest"))
-    s, r = sizes.alias("s"), rest.alias("r")
-    pools = stored(s.join(r, F.col("s.lang").eqNullSafe(F.col("r.lang")), "left").select(
-        "s.lang", "s.source",
-        F.when(~small, F.to_json(F.struct("s.lang", "s.source")))
-        .when((F.col("rest") < MIN_GROUP) & F.col("largest").isNotNull(),
-              F.to_json(F.struct("s.lang", F.col("largest.source").alias("source"))))
-        .otherwise(F.to_json(F.struct("s.lang"))).alias("pool")), "pools")
-    d, p = rows.alias("d"), pools.alias("p")
-    placed = d.join(p, F.col("d.lang").eqNullSafe(F.col("p.lang"))
-                    & F.col("d.source").eqNullSafe(F.col("p.source")), "left") \
-        .select("d.*", F.coalesce("p.pool", F.lit("")).alias("pool"))
-    estimates = _estimates(placed.filter("NOT base_failed").select("pool", "x"))
-    return (placed.join(estimates, "pool", "left").withColumn("distance", _distance())
+                  .withColumn("x", F.array(*_vector()))
+                  .withColumn("pool", named("lang", "source")).withColumn("language", named("lang")),
+                  "statistics")
+    usable = rows.filter("NOT base_failed")
+    fits = _estimates(usable.select(F.explode(F.array("pool", "language")).alias("pool"), "x"))
+    estimates = stored(_settled(fits, usable.select("pool", "language").distinct()), "estimates")
+    return (rows.join(estimates, "pool", "left").withColumn("distance", _distance())
             .withColumn("kept", ~F.col("base_failed")
                         & (F.coalesce("distance", F.lit(0.0)) <= CUTOFF))
             .select("doc_id", "version", *COUNTS, "base_failed", "distance", "kept"))
