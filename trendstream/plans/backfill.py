@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendstream.functions.text import DEFAULT_KEYWORD, mentions_keyword
-from trendstream.operators import counts
+from trendstream.operators import bursts, candidates, counts, influence
 from trendstream.operators.heavy_hitters import window_heavy_hitters
 from trendstream.operators.ranking import rank_within, top_k_per_group
 from trendstream.operators.threads import reply_threads as threads_of
@@ -133,3 +133,21 @@ def reply_threads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts assembled into reply threads of any length:
     ``thread_id, posts, authors, first_at, last_at``."""
     return threads_of(_posts(spark, data_dir))
+
+
+def hashtag_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The span of minutes in which each hashtag stood out most from the overall flow:
+    ``hashtag, burst_start, burst_end, num, total, score``."""
+    return bursts.hashtag_bursts(post_hashtags(_posts(spark, data_dir)))
+
+
+def keyword_candidates(spark: SparkSession, data_dir: str, keyword: str = DEFAULT_KEYWORD) -> DataFrame:
+    """Words that go with the keyword but also stand in posts that it misses:
+    ``word, tracked, missed, lift``."""
+    return candidates.keyword_candidates(_posts(spark, data_dir), keyword)
+
+
+def mention_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts by how much of the conversation points to them, also through others:
+    ``user_id, mentioned_by, influence``."""
+    return influence.mention_influence(_posts(spark, data_dir))
