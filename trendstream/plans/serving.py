@@ -242,16 +242,31 @@ def _answer(chosen: DataFrame, refreshes: DataFrame, panel: str, per_window: Dat
                     F.timestamp_seconds("end").alias("window_end")))
 
 
-def _ranked_per_window(counts: DataFrame, key: str, chosen: DataFrame, k: int | None) -> DataFrame:
-    """Per chosen window, its keys ranked by count (ties by key, NULL last)."""
-    starts = chosen.select(F.col("start").alias("_start")).distinct()
-    window_counts = counts.select(F.unix_seconds("window_start").alias("_start"),
-                                  F.col(key).alias("label"), F.col("num").alias("value"))
-    wanted = window_counts.join(starts, "_start", "left_semi")
-    order = [F.desc("value"), F.asc_nulls_last("label")]
-    if k:
-        return top_k_per_group(wanted, ["_start"], order, k)
-    return rank_within(wanted, ["_start"], order)
+def _shown_minutes(chosen: DataFrame) -> DataFrame:
+    """``_start, _bucket``: each chosen window once per minute in it."""
+    last = F.col("start") + WINDOW_SECONDS - MINUTE_SECONDS
+    return chosen.select("start").distinct().select(F.col("start").alias("_start"), F.explode(
+        F.sequence("start", last, F.lit(MINUTE_SECONDS).cast("long"))).alias(BUCKET))
+
+
+def _shown_counts(per_minute: DataFrame, minutes: DataFrame, keys: list[str]) -> DataFrame:
+    """``_start, keys, value``: minute counts summed over the chosen windows only."""
+    return (per_minute.join(minutes, BUCKET).groupBy("_start", *keys)
+            .agg(F.sum(PARTIAL).alias("value")))
+
+
+def _shown_hashtags(posts: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Hashtags of the chosen windows, ranked by use: ``_start, rank, label, value``.
+
+    Only posts of minutes that lie in a chosen window are counted.
+    """
+    minutes = _shown_minutes(chosen)
+    near = posts.withColumn(BUCKET, floor_to("sec", MINUTE_SECONDS)) \
+        .join(minutes.select(BUCKET).distinct(), BUCKET, "left_semi")
+    per_minute = bucket_counts(backfill_counts.hashtag_occurrences(near), "sec", ["hashtag"],
+                               MINUTE_SECONDS).withColumnRenamed("hashtag", "label")
+    return rank_within(_shown_counts(per_minute, minutes, ["label"]), ["_start"],
+                       [F.desc("value"), F.asc_nulls_last("label")])
 
 
 def dashboard_refresh_panels(spark: SparkSession, data_dir: str,
@@ -265,8 +280,8 @@ def dashboard_refresh_panels(spark: SparkSession, data_dir: str,
     ``country_hashtags`` every tag ranked; ``time`` is the issue time.  A
     ``per_minute`` refresh gets the minute counts of its own range (``time`` is
     the minute).  Each refresh's window comes from as-of maxima over
-    per-second summaries, and rankings are computed only for windows that
-    some refresh shows.
+    per-second summaries, and only windows that
+    some refresh shows are counted.
     """
     posts = _posts(spark, data_dir)
     gazetteer = read_table(spark, data_dir, "gazetteer")
@@ -278,12 +293,13 @@ def dashboard_refresh_panels(spark: SparkSession, data_dir: str,
     # Every as-of lookup below reads these small summaries, so they are materialized.
     per_location = (tagged.filter(F.col("sec").isNotNull())
                     .groupBy("location", "sec")
-                    .agg(F.coalesce(F.max(F.size("hashtags") > 0), F.lit(False)).alias("qualifies"))
+                    .agg(F.coalesce(F.max(F.size("hashtags") > 0), F.lit(False)).alias("qualifies"),
+                         F.count(F.lit(1)).alias("posts"))
                     .checkpoint())
     with_tag = (per_location.groupBy("sec").agg(F.max("qualifies").alias("qualifies"))
                 .checkpoint())
-    ukraine = (attach_country(per_location, gazetteer)
-               .filter(F.col("country") == country)
+    placed = attach_country(per_location, gazetteer).checkpoint()
+    ukraine = (placed.filter(F.col("country") == country)
                .groupBy("sec").agg(F.max("qualifies").alias("qualifies"))
                .checkpoint())
 
@@ -307,22 +323,22 @@ def dashboard_refresh_panels(spark: SparkSession, data_dir: str,
         mine = log.filter(F.col("panel") == panel).select("refresh_id")
         return all_chosen.join(mine, "refresh_id", "left_semi")
 
-    totals = backfill_counts.total_counts(post_times(posts)).select(
-        F.unix_seconds("window_start").alias("_start"), F.lit(None).alias("rank"),
-        F.lit(None).alias("label"), F.col("num").alias("value"))
-    answers = [_answer(chosen_for("total"), log, "total", totals)]
+    per_country = bucket_counts(placed, "sec", ["country"], MINUTE_SECONDS, weight="posts") \
+        .withColumnRenamed("country", "label")
+    chosen = chosen_for("total")
+    totals = _shown_counts(per_country, _shown_minutes(chosen), []).select(
+        "_start", F.lit(None).alias("rank"), F.lit(None).alias("label"), "value")
+    answers = [_answer(chosen, log, "total", totals)]
     chosen = chosen_for("top_countries")
-    countries = backfill_counts.country_counts(post_locations(posts), gazetteer)
-    answers.append(_answer(chosen, log, "top_countries",
-                           _ranked_per_window(countries, "country", chosen, TOP_COUNTRIES)))
+    countries = _shown_counts(per_country, _shown_minutes(chosen), ["label"])
+    answers.append(_answer(chosen, log, "top_countries", top_k_per_group(
+        countries, ["_start"], [F.desc("value"), F.asc("label")], TOP_COUNTRIES)))
     chosen = chosen_for("hashtags")
-    answers.append(_answer(chosen, log, "hashtags",
-                           _ranked_per_window(backfill_counts.hashtag_counts(tagged), "hashtag",
-                                              chosen, None)))
+    answers.append(_answer(chosen, log, "hashtags", _shown_hashtags(tagged, chosen)))
     chosen = chosen_for("country_hashtags")
-    answers.append(_answer(chosen, log, "country_hashtags",
-                           _ranked_per_window(backfill_counts.country_hashtag_counts(
-                               tagged, gazetteer, country), "hashtag", chosen, None)))
+    home = placed.filter(F.col("country") == country).select(F.col("location").alias("_home")).distinct()
+    answers.append(_answer(chosen, log, "country_hashtags", _shown_hashtags(
+        tagged.join(home, F.col("location").eqNullSafe(F.col("_home")), "left_semi"), chosen)))
     series = refresh_minute_series(spark, data_dir).select(
         "refresh_id", F.lit("per_minute").alias("panel"), "time",
         F.lit(None).cast("int").alias("rank"), F.lit(None).cast("string").alias("label"),
